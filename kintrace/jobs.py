@@ -226,7 +226,7 @@ def index_case_report(spark: SparkSession, root: str, params: ReportParams = DEF
     """The consolidated line list in the published 40-column layout."""
     t = _t(spark, root)
     rows = ll.report_rows(t, ll.site_contact_line_list(t, params))
-    return ll.conform(with_sync_date(with_row_id(rows, "us", ["conviventePersonId"]), now))
+    return ll.conform(with_sync_date(with_row_id(rows, ["us", "conviventePersonId"]), now))
 
 
 def followup_positive_not_on_treatment(spark: SparkSession, root: str,
@@ -275,3 +275,66 @@ def referential_check(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return mo.extract_row_counts(_t(spark, root))
+
+
+# -- loads and streams --------------------------------------------------------------
+
+def _obs_path(root: str) -> str:
+    return f"{root.rstrip('/')}/obs.parquet"
+
+
+def obs_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Loads the obs extract into a site-partitioned table (a new folder under the
+    checkpoint folder unless `target` is given) and reads it back."""
+    from kintrace.session import scratch_path
+    from kintrace.sources.ingest import ingest, read_loaded
+    target = target or scratch_path(spark, "obs_ingest")
+    rejected = ingest(spark, [_obs_path(root)], "obs", target)
+    if rejected:
+        raise ValueError(f"rejected extracts: {rejected}")
+    return read_loaded(spark, target, "obs")
+
+
+def obs_stream_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Streams the obs files under `root` into a deduplicated table until caught up."""
+    from kintrace.session import scratch_path
+    from kintrace.streaming import obs_stream as st
+    base = target or scratch_path(spark, "obs_stream_ingest")
+    q = st.start_obs_ingest(st.obs_stream(spark, root, "obs.parquet"), f"{base}/table", f"{base}/_checkpoint")
+    q.awaitTermination()
+    return st.read_ingested(spark, f"{base}/table")
+
+
+def obs_stream_latest_test(spark: SparkSession, root: str, target: str | None = None,
+                           params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    from kintrace.session import scratch_path
+    from kintrace.streaming import obs_stream as st
+    base = target or scratch_path(spark, "obs_stream_latest_test")
+    q = st.start_latest_test(st.obs_stream(spark, root, "obs.parquet"), f"{base}/changes", f"{base}/_checkpoint",
+                             params)
+    q.awaitTermination()
+    return st.latest_test_view(spark, f"{base}/changes")
+
+
+def allocation_stream_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    from kintrace.session import scratch_path
+    from kintrace.streaming import obs_stream as st
+    base = target or scratch_path(spark, "allocation_stream_counts")
+    q = st.start_allocation_counts(st.obs_stream(spark, root, "obs.parquet"), f"{base}/changes",
+                                   f"{base}/_checkpoint")
+    q.awaitTermination()
+    return st.allocation_counts_view(spark, f"{base}/changes")
+
+
+def index_case_incremental_refresh(spark: SparkSession, root: str, target: str | None = None,
+                                   params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Merges the current report into the versioned table `target` and returns the table."""
+    from kintrace.schemas import INDEX_CASE
+    from kintrace.session import scratch_path
+    from kintrace.sources.sinks import refresh
+    target = target or scratch_path(spark, "index_case")
+    t = _t(spark, root)
+    rows = ll.report_rows(t, ll.site_contact_line_list(t, params))
+    rows = rows.select(*[c for c in INDEX_CASE.fieldNames() if c not in ("id", "sync_date")])
+    table, _ = refresh(rows, target, ["us", "conviventePersonId"], "us", ["conviventePersonId"])
+    return ll.conform(table)

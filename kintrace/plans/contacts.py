@@ -20,7 +20,8 @@ def relationship_neighbours(t: Extracts) -> DataFrame:
     the neighbour is to the person; NULL label for a type without a dictionary row."""
     rel = (t.relationship.select("site", "person_a", "person_b", "relationship")
            .join(small(relationship_labels(t.site_meta)), ["site", "relationship"], "left"))
-    return oriented_edges(rel).dropDuplicates(["site", "person_id", "neighbour_id", "relationship", "label"])
+    key = ["site", "person_id", "neighbour_id", "relationship", "label"]
+    return oriented_edges(rel).select(*key).dropDuplicates(key)
 
 
 def distinct_edges(t: Extracts) -> DataFrame:

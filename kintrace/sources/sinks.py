@@ -20,23 +20,25 @@ from pyspark.sql import functions as F
 from kintrace.session import checkpoint_dir
 
 
-def with_row_id(df: DataFrame, partition: str, order: Sequence[str], out: str = "id", buckets: int = 64,
-                start: int = 1) -> DataFrame:
-    """Adds a dense, distinct BIGINT id from `start`, the same on every rerun over the same rows.
-
-    Rows are spread over (partition, hash bucket) groups, numbered within each
-    group, and offset by the counts of the groups before it.  Only the group
-    counts (at most partitions x buckets rows) pass through a single-task
-    window, never the rows themselves; `order` must be unique within `partition`.
+def with_row_id(df: DataFrame, order: Sequence[str], out: str = "id", start: int = 1) -> DataFrame:
+    """Adds ids start, start+1, ... in the order of the unique key `order`; a rerun over
+    the same rows gives the same ids.
+
+    The rows are range-partitioned and sorted on `order` (a distributed sort) and
+    checkpointed, which fixes their partitions; each row's id is then the count
+    of rows in earlier partitions plus its position in its own.  Only one count
+    per partition passes through a single task, never the rows themselves.
     """
-    tagged = df.withColumn("_b", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    counts = tagged.groupBy(partition, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(partition, "_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(partition, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    rn = F.row_number().over(Window.partitionBy(partition, "_b").orderBy(*order))
-    return (tagged.join(F.broadcast(offsets), [partition, "_b"])
-            .withColumn(out, (F.col("_off") + rn + F.lit(start - 1)).cast("bigint"))
-            .drop("_b", "_off"))
+    checkpoint_dir(df.sparkSession)
+    ranked = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = (ranked.withColumn("_p", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    counts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (tagged.join(F.broadcast(offsets), "_p")
+            .withColumn(out, (F.col("_off") + F.col("_pos") + F.lit(start)).cast("bigint"))
+            .drop("_p", "_pos", "_off"))
 
 
 def with_sync_date(df: DataFrame, now: dt.datetime | None = None, out: str = "sync_date") -> DataFrame:
@@ -116,7 +118,7 @@ def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order:
     prev = read_published(spark, target)
     values = [c for c in rows.columns if c not in keys]
     if prev is None:
-        merged = with_row_id(rows, site, order).withColumn("sync_date", stamp).withColumn("_action", F.lit("insert"))
+        merged = with_row_id(rows, [site, *order]).withColumn("sync_date", stamp).withColumn("_action", F.lit("insert"))
     else:
         p = prev.select(*keys, *[F.col(c).alias(f"_p_{c}") for c in values], F.col("id").alias("_p_id"),
                         F.col("sync_date").alias("_p_sync"))
@@ -131,7 +133,7 @@ def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order:
         kept = (j.filter(F.col("_action").isin("keep", "update"))
                 .withColumn("id", F.col("_p_id"))
                 .withColumn("sync_date", F.when(F.col("_action") == "keep", F.col("_p_sync")).otherwise(stamp)))
-        new = with_row_id(j.filter(F.col("_action") == "insert"), site, order, start=max_id + 1) \
+        new = with_row_id(j.filter(F.col("_action") == "insert"), [site, *order], start=max_id + 1) \
             .withColumn("sync_date", stamp)
         gone = j.filter(F.col("_action") == "delete").select(*keys, "_action")
         merged = kept.unionByName(new).select(*rows.columns, "id", "sync_date", "_action") \
