@@ -54,6 +54,15 @@ def leaf_rows(rows: DataFrame, children: DataFrame, keys: Sequence[str], id_col:
     return rows.join(parents, [*keys, id_col], "left_anti")
 
 
+def mark_parents(rows: DataFrame, children: DataFrame, keys: Sequence[str], id_col: str, parent_col: str,
+                 out: str = "has_children") -> DataFrame:
+    """Adds a flag telling whether any row of `children` names the row as its parent."""
+    parents = (children.filter(F.col(parent_col).isNotNull())
+               .select(*keys, F.col(parent_col).alias(id_col)).distinct().withColumn(out, F.lit(True)))
+    return (rows.join(parents, [*keys, id_col], "left")
+            .withColumn(out, F.coalesce(F.col(out), F.lit(False))))
+
+
 def members_between(df: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of `df` with at least one row in `members` (EXISTS); filter members first."""
     return df.join(members.select(*keys), list(keys), "left_semi")

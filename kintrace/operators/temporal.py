@@ -111,11 +111,12 @@ def rows_on_latest_day(df: DataFrame, keys: Sequence[str], ts: str, day_source:
 
     `day_source`, when given, marks the rows that may define the last day; all
     rows of that day are returned, marked or not.  Keys with no marked row vanish.
+    One pass: the last day is a windowed maximum, not a join back.
     """
-    mark = F.lit(True) if day_source is None else F.coalesce(day_source, F.lit(False))
-    last = (df.filter(mark).groupBy(*keys).agg(F.max(F.to_date(ts)).alias("_last_day")))
-    return (df.join(last, list(keys), "inner")
-            .filter(F.to_date(ts) == F.col("_last_day")).drop("_last_day"))
+    day = F.to_date(ts)
+    mark = day if day_source is None else F.when(F.coalesce(day_source, F.lit(False)), day)
+    last = F.max(mark).over(Window.partitionBy(*keys))
+    return df.withColumn("_last_day", last).filter(day == F.col("_last_day")).drop("_last_day")
 
 
 def distinct_list(df: DataFrame, keys: Sequence[str], label: str, out: str, sep: str = ",") -> DataFrame:
@@ -136,18 +137,20 @@ def join_if_later(base: DataFrame, later: DataFrame, keys: Sequence[str], base_d
             .drop("_base_day"))
 
 
-def collect_in_range(rows: DataFrame, events: DataFrame, ids: Sequence[str], on: dict[str, str],
-                     lo: str, event_day: str, label: str, out: str) -> DataFrame:
-    """Adds to each row the distinct labels of its events on or after the row's day `lo`.
+def events_by_key(events: DataFrame, keys: Sequence[str], label: str, day: str, out: str = "_events") -> DataFrame:
+    """One row per key with the array of its distinct (label, latest day) events.
 
-    `ids` identify a row; `on` maps row columns to event columns.  `events` should
-    hold one row per (event key, label) with the label's latest day, so the range
-    test is an equi join plus one comparison and a busy person contributes at
-    most one row per label.  Rows with a NULL `lo` or no event get NULL.
+    Meant for event sets bounded per key (a handful of codes), so the array stays
+    small however many rows the key has.
     """
-    ev = events.select(*[F.col(b).alias(a) for a, b in on.items()],
-                       F.col(event_day).alias("_day"), F.col(label).alias("_label"))
-    cols = list(dict.fromkeys([*ids, *on, lo]))
-    hits = (rows.select(*cols).join(ev, list(on), "inner")
-            .filter(F.col("_day") >= F.col(lo)))
-    return rows.join(distinct_list(hits, ids, "_label", out), list(ids), "left")
+    per_label = events.groupBy(*keys, label).agg(F.max(day).alias("day"))
+    return per_label.groupBy(*keys).agg(
+        F.collect_list(F.struct(F.col(label).alias("label"), F.col("day"))).alias(out))
+
+
+def labels_since(events: Column, lo: Column, sep: str = ",") -> Column:
+    """Distinct labels of an `events_by_key` array whose day is on or after `lo`, sorted
+    in code-point order and joined by `sep`; NULL when none (or `lo` is NULL)."""
+    hits = F.array_sort(F.array_distinct(F.transform(F.filter(events, lambda e: e["day"] >= lo),
+                                                     lambda e: e["label"])))
+    return F.when(F.size(hits) > 0, F.array_join(hits, sep))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.functions import decode, full_name, in_days, reporting_period
-from kintrace.operators.relations import leaf_rows, resolve_text_key, text_key
-from kintrace.operators.temporal import collect_in_range, one_per_key, rows_on_latest_day
+from kintrace.operators.relations import leaf_rows, mark_parents, resolve_text_key, text_key
+from kintrace.operators.temporal import events_by_key, labels_since, one_per_key, rows_on_latest_day
 from kintrace.sources.extracts import Extracts
 from kintrace.sources.site_meta import small
 
@@ -60,9 +60,8 @@ def index_allocation(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes:
             .filter(F.col("encounter_id").isNull() & F.col("comments").isNull()
                     & in_days("obs_datetime", params.start, params.monitoring))
             .select(*ALLOCATION_COLUMNS))
-    leaves = leaf_rows(cand.select("site", "obs_id"), t.obs, ["site"], "obs_id", "obs_group_id")
-    marked = cand.join(leaves.withColumn("_leaf", F.lit(True)), ["site", "obs_id"], "left")
-    day_rows = rows_on_latest_day(marked, ["site", "person_id"], "obs_datetime", F.col("_leaf")).drop("_leaf")
+    marked = mark_parents(cand, t.obs, ["site"], "obs_id", "obs_group_id", "_parent")
+    day_rows = rows_on_latest_day(marked, ["site", "person_id"], "obs_datetime", ~F.col("_parent")).drop("_parent")
     users = _users(t)
     names = (t.person_name.select("site", F.col("person_id").alias("user_person_id"), "person_name_id",
                                   "given_name", "middle_name", "family_name", "voided")
@@ -90,20 +89,30 @@ def worker_allocation_load(allocation: DataFrame) -> DataFrame:
             .agg(F.count_distinct("person_id").alias("n_patients")))
 
 
+def not_found_events(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
+    """(site, person_id, _events): each not-found reason of a person, under any question,
+    with the last day it was recorded up to the monitoring date."""
+    reasons = (t.obs.filter((F.col("voided") == 0) & F.col("value_coded").isin(*codes.not_found_labels)
+                            & in_days("obs_datetime", end=params.monitoring))
+               .select("site", "person_id", decode("value_coded", codes.not_found_labels).alias("label"),
+                       F.to_date("obs_datetime").alias("day")))
+    return events_by_key(reasons, ["site", "person_id"], "label", "day")
+
+
+def with_not_found_reasons(rows: DataFrame, events: DataFrame, contact: str = "conviventePersonId",
+                           since: str = "allocationDate") -> DataFrame:
+    """Adds notFoundReason: the contact's distinct reasons recorded from `since` on."""
+    ev = events.select("site", F.col("person_id").alias(contact), "_events")
+    return (rows.join(ev, ["site", contact], "left")
+            .withColumn("notFoundReason", labels_since(F.col("_events"), F.col(since))).drop("_events"))
+
+
 def not_found_reasons(contacts: DataFrame, allocation: DataFrame, t: Extracts,
                       params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
     """Per index-contact pair: the contact's distinct not-found reasons since the index
     patient's allocation day, whatever the question; NULL without allocation or reason."""
-    codes_ = list(codes.not_found_labels)
-    reasons = (t.obs.filter((F.col("voided") == 0) & F.col("value_coded").isin(*codes_)
-                            & in_days("obs_datetime", end=params.monitoring))
-               .groupBy("site", "person_id", "value_coded")
-               .agg(F.max(F.to_date("obs_datetime")).alias("last_day"))
-               .withColumn("label", decode("value_coded", codes.not_found_labels)))
     pairs = (contacts.select("site", "patient_id", "conviventePersonId").distinct()
              .join(allocation.select("site", F.col("person_id").alias("patient_id"), "allocationDate"),
                    ["site", "patient_id"], "left"))
-    out = collect_in_range(pairs, reasons, ["site", "patient_id", "conviventePersonId"],
-                           {"site": "site", "conviventePersonId": "person_id"},
-                           "allocationDate", "last_day", "label", "notFoundReason")
+    out = with_not_found_reasons(pairs, not_found_events(t, params, codes))
     return out.select("site", "patient_id", "conviventePersonId", "notFoundReason")

@@ -47,9 +47,10 @@ def index_contacts(cases: DataFrame, t: Extracts, codes: Codes = CODES) -> DataF
              .select("site", F.col("person_id").alias("patient_id"),
                      F.col("neighbour_id").alias("conviventePersonId"), "relationship",
                      F.col("label").alias("relacionamentoComIndice")))
-    linked = edges.join(cases.select("site", "patient_id"), ["site", "patient_id"], "left_semi").distinct()
-    return linked.join(cases.select(*INDEX_COLUMNS), ["site", "patient_id"]).select(
-        *INDEX_COLUMNS, "conviventePersonId", "relationship", "relacionamentoComIndice")
+    # cases has one row per (site, patient_id), so its columns follow from the key.
+    return (edges.join(cases.select(*INDEX_COLUMNS), ["site", "patient_id"])
+            .dropDuplicates(list(CONTACT_KEY))
+            .select(*INDEX_COLUMNS, "conviventePersonId", "relationship", "relacionamentoComIndice"))
 
 
 def index_cases_without_contacts(cases: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.functions import reporting_period
 from kintrace.operators.temporal import one_per_key
-from kintrace.plans.allocation import index_allocation, not_found_reasons
+from kintrace.plans.allocation import index_allocation, not_found_events, with_not_found_reasons
 from kintrace.plans.contacts import index_contacts
 from kintrace.plans.demographics import DEMOGRAPHIC_COLUMNS, contact_demographics, eligibility_rule
 from kintrace.plans.index_cases import enrolled_index_patients, index_cases
@@ -73,13 +73,12 @@ def report_stages(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Cod
     chosen = one_per_key(rows, ["site", "conviventePersonId"], [
         F.col("data_aceita").desc(), F.col("patient_id").asc(), F.col("relationship").asc(),
         F.col("relacionamentoComIndice").asc()])
-    reasons = not_found_reasons(chosen, allocation, t, params, codes)
     alloc = allocation.select("site", F.col("person_id").alias("patient_id"), "allocationDate",
                               "allocatedToUserName", "allocatedToPersonName")
-    line = (chosen
-            .join(alloc, ["site", "patient_id"], "left")
-            .join(by_index, ["site", "patient_id"], "left")
-            .join(reasons, ["site", "patient_id", "conviventePersonId"], "left")
+    attached = (chosen
+                .join(alloc, ["site", "patient_id"], "left")
+                .join(by_index, ["site", "patient_id"], "left"))
+    line = (with_not_found_reasons(attached, not_found_events(t, params, codes))
             .withColumn("hivTestResultAfter", F.coalesce("hivTestResultAfter", F.lit("")))
             .select(*LINE_LIST_COLUMNS))
     return ReportStages(cases, contacts, allocation, line)
