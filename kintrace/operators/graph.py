@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kintrace.session import checkpoint_dir
+from kintrace.session import checkpoint_dir, reliable
 
 
 def _both_ways(e: DataFrame, g: list[str]) -> DataFrame:
@@ -46,11 +46,13 @@ def connected_components(edges: DataFrame, group: Sequence[str] = ("site",), u:
     g = list(group)
     raw = edges.select(*g, F.col(u).alias("src"), F.col(v).alias("dst"))
     nodes = _both_ways(raw, g).select(*g, F.col("src").alias("node")).distinct()
-    e = _both_ways(raw.filter(F.col("src") != F.col("dst")), g).distinct().checkpoint()
+    e = reliable(_both_ways(raw.filter(F.col("src") != F.col("dst")), g).distinct())
     for _ in range(max_rounds):
-        nxt = _both_ways(_small_star(_both_ways(_large_star(e, g), g).distinct(), g), g).distinct().checkpoint()
-        stable = (nxt.join(e, [*g, "src", "dst"], "left_anti").isEmpty()
-                  and e.join(nxt, [*g, "src", "dst"], "left_anti").isEmpty())
+        nxt = reliable(_both_ways(_small_star(_both_ways(_large_star(e, g), g).distinct(), g), g).distinct())
+        diff = (nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), [*g, "src", "dst"],
+                                                         "full_outer")
+                .filter(F.col("_new").isNull() | F.col("_old").isNull()))
+        stable = diff.isEmpty()
         e = nxt
         if stable:
             break

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans are written for.  AQE re-plans joins and coalesces shuffle
 # partitions at run time and splits skewed join partitions; NTZ timestamps keep
@@ -37,3 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable(df: DataFrame) -> DataFrame:
+    """Checkpoints `df` to the shared checkpoint folder, computing it only once.
+
+    The rows are kept (memory, then disk) while the checkpoint is written, since
+    writing a checkpoint otherwise recomputes its input.  The result no longer
+    depends on its lineage, so a lost executor rereads the checkpoint.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kintrace.session import checkpoint_dir
+from kintrace.session import checkpoint_dir, reliable
 
 
 def with_row_id(df: DataFrame, order: Sequence[str], out: str = "id", start: int = 1) -> DataFrame:
@@ -30,7 +30,7 @@ def with_row_id(df: DataFrame, order: Sequence[str], out: str = "id", start: int
     per partition passes through a single task, never the rows themselves.
     """
     checkpoint_dir(df.sparkSession)
-    ranked = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranked = reliable(df.repartitionByRange(*order).sortWithinPartitions(*order))
     tagged = (ranked.withColumn("_p", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
     counts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
@@ -50,7 +50,7 @@ def replace_table(df: DataFrame, path: str | None = None, jdbc: Mapping[str, str
                   column_types: str | None = None) -> bool:
     """Replaces the target with `df` in one write; returns False and writes nothing when
     `df` has no rows.  `jdbc` holds url, dbtable and connection options."""
-    staged = df.checkpoint(eager=True)
+    staged = reliable(df)
     if staged.isEmpty():
         return False
     if jdbc is not None:
@@ -128,7 +128,7 @@ def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order:
             same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
         action = (F.when(F.col("_new").isNull(), F.lit("delete")).when(F.col("_p_id").isNull(), F.lit("insert"))
                   .when(same, F.lit("keep")).otherwise(F.lit("update")))
-        j = j.withColumn("_action", action).checkpoint(eager=True)
+        j = reliable(j.withColumn("_action", action))
         max_id = prev.agg(F.max("id")).first()[0] or 0
         kept = (j.filter(F.col("_action").isin("keep", "update"))
                 .withColumn("id", F.col("_p_id"))
@@ -138,7 +138,7 @@ def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order:
         gone = j.filter(F.col("_action") == "delete").select(*keys, "_action")
         merged = kept.unionByName(new).select(*rows.columns, "id", "sync_date", "_action") \
             .unionByName(gone, allowMissingColumns=True)
-    merged = merged.checkpoint(eager=True)
+    merged = reliable(merged)
     table = merged.filter(F.col("_action") != "delete").drop("_action")
     version, _ = publish(table, target)
     changes = (merged.groupBy(site).pivot("_action", ["insert", "update", "delete", "keep"]).count()

@@ -21,9 +21,14 @@ from kintrace.schemas import EXTRACTS
 
 
 def obs_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streams obs files arriving in `folder` with the declared schema."""
+               max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Streams obs files arriving in `folder` with the declared schema.
+
+    `recursive` also picks up files inside sub-folders (one folder per delivery).
+    """
     reader = spark.readStream.schema(EXTRACTS["obs"])
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
