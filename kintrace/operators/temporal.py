@@ -8,6 +8,7 @@ person, one busy site) costs one partial row per map task, never one huge task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -111,12 +112,53 @@ def rows_on_latest_day(df: DataFrame, keys: Sequence[str], ts: str, day_source:
 
     `day_source`, when given, marks the rows that may define the last day; all
     rows of that day are returned, marked or not.  Keys with no marked row vanish.
-    One pass: the last day is a windowed maximum, not a join back.
+    The last day is a partial aggregate joined back on the key, so a large key
+    is split by the adaptive skew-join handling rather than sorted in one task.
     """
     day = F.to_date(ts)
     mark = day if day_source is None else F.when(F.coalesce(day_source, F.lit(False)), day)
-    last = F.max(mark).over(Window.partitionBy(*keys))
-    return df.withColumn("_last_day", last).filter(day == F.col("_last_day")).drop("_last_day")
+    last = df.groupBy(*keys).agg(F.max(mark).alias("_last_day")).filter(F.col("_last_day").isNotNull())
+    return df.join(last, list(keys)).filter(day == F.col("_last_day")).drop("_last_day")
+
+
+_FAR_FUTURE = dt.datetime(9999, 12, 31)
+
+
+def descending(c: Column | str) -> Column:
+    """A key that sorts ascending in the reverse order of a numeric, date or timestamp column.
+
+    For use in min-structs: `F.min(F.struct(descending("ts"), ...))` picks the
+    latest `ts`.  Timestamps become microseconds to a far date, which needs no
+    time zone for NTZ values.  NULL stays NULL.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_diff("MICROSECOND", c, F.lit(_FAR_FUTURE))
+
+
+def nulls_last(c: Column | str) -> Column:
+    """Leading flag that puts NULLs after values in a min-struct."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c.isNull()
+
+
+def pick_on_last_day(df: DataFrame, keys: Sequence[str], ts: str, day_source: Column, candidate: Column,
+                     order: Sequence[Column], values: Sequence[str]) -> DataFrame:
+    """Per key: D = the last day of a row marked by `day_source`; then, among rows of day D
+    passing `candidate`, the first under `order` (ascending keys, see `descending`).
+
+    Two grouped aggregates (per key and day, then per key), both partial on the
+    map side, so no group is ever gathered whole in one task.  Keys whose day D
+    has no candidate row vanish.  Returns keys, `day` and `values`.
+    """
+    day = F.to_date(ts)
+    best = F.min(F.when(F.coalesce(candidate, F.lit(False)),
+                        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                                 *[F.col(v).alias(v) for v in values])))
+    per_day = df.groupBy(*keys, day.alias("day")).agg(
+        F.max(F.coalesce(day_source, F.lit(False))).alias("_marked"), best.alias("_best"))
+    last = per_day.groupBy(*keys).agg(F.max(F.when(F.col("_marked"), F.struct("day", "_best"))).alias("_z"))
+    return (last.filter(F.col("_z._best").isNotNull())
+            .select(*keys, F.col("_z.day").alias("day"), *[F.col(f"_z._best.{v}").alias(v) for v in values]))
 
 
 def distinct_list(df: DataFrame, keys: Sequence[str], label: str, out: str, sep: str = ",") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.functions import decode, full_name, in_days, reporting_period
 from kintrace.operators.relations import leaf_rows, mark_parents, resolve_text_key, text_key
-from kintrace.operators.temporal import events_by_key, labels_since, one_per_key, rows_on_latest_day
+from kintrace.operators.temporal import descending, events_by_key, labels_since, nulls_last, pick_on_last_day
 from kintrace.sources.extracts import Extracts
 from kintrace.sources.site_meta import small
 
@@ -55,23 +55,27 @@ def index_allocation(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes:
     Standalone allocations (no encounter, no comment) are candidates.  The last
     day is that of a candidate without child obs; every candidate of that day
     may name the worker.  No user or name for that day means no allocation.
+    Ties: latest (obs_datetime, obs_id), then lowest username, a live name
+    before a voided one, then the highest name id.
     """
     cand = (_live_allocations(t, codes)
             .filter(F.col("encounter_id").isNull() & F.col("comments").isNull()
                     & in_days("obs_datetime", params.start, params.monitoring))
             .select(*ALLOCATION_COLUMNS))
     marked = mark_parents(cand, t.obs, ["site"], "obs_id", "obs_group_id", "_parent")
-    day_rows = rows_on_latest_day(marked, ["site", "person_id"], "obs_datetime", ~F.col("_parent")).drop("_parent")
     users = _users(t)
     names = (t.person_name.select("site", F.col("person_id").alias("user_person_id"), "person_name_id",
-                                  "given_name", "middle_name", "family_name", "voided")
+                                  "given_name", "middle_name", "family_name", F.col("voided").alias("name_voided"))
              .join(users.select("site", "user_person_id"), ["site", "user_person_id"], "left_semi"))
-    named = (resolve_text_key(day_rows, "value_text", users, "system_id")
-             .join(names, ["site", "user_person_id"], "inner"))
-    best = one_per_key(named, ["site", "person_id"], [
-        F.col("obs_datetime").desc(), F.col("obs_id").desc(), F.col("username").asc_nulls_last(),
-        F.col("voided").asc(), F.col("person_name_id").desc()])
-    return best.select("site", "person_id", F.to_date("obs_datetime").alias("allocationDate"),
+    rows = (marked.withColumn("_tk", text_key("value_text"))
+            .join(users.withColumn("_tk", text_key("system_id")).drop("system_id"), ["site", "_tk"], "left")
+            .join(names, ["site", "user_person_id"], "left"))
+    best = pick_on_last_day(
+        rows, ["site", "person_id"], "obs_datetime", ~F.col("_parent"), F.col("person_name_id").isNotNull(),
+        [descending("obs_datetime"), -F.col("obs_id"), nulls_last("username"), F.col("username"),
+         F.col("name_voided"), -F.col("person_name_id")],
+        ["username", "given_name", "middle_name", "family_name"])
+    return best.select("site", "person_id", F.col("day").alias("allocationDate"),
                        F.col("username").alias("allocatedToUserName"),
                        full_name("given_name", "middle_name", "family_name").alias("allocatedToPersonName"))
 
