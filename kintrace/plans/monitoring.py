@@ -109,23 +109,33 @@ REFERENCES = (
 
 
 def referential_check(t: Extracts) -> DataFrame:
-    """Per (table, column, site): distinct rows with a reference, and those pointing at no row."""
+    """Per (table, column, site): distinct rows with a reference, and those pointing at no row.
+
+    Each table is deduplicated once on its key; references are then counted per
+    distinct (site, value) before meeting the target ids, so a value referenced by
+    a large share of the rows (one busy person) is one row in the join.
+    """
     parts = []
+    by_table: dict[str, list[tuple[str, str, str]]] = {}
     for table, col, target, target_col in REFERENCES:
+        by_table.setdefault(table, []).append((col, target, target_col))
+    for table, refs in by_table.items():
         key = list(KEYS[table])
-        rows = t.table(table).select(*key, col).dropDuplicates(key)
-        ids = t.table(target).select("site", F.col(target_col).alias("_ref")).distinct()
-        checked = (rows.filter(F.col(col).isNotNull())
-                   .join(ids.withColumn("_hit", F.lit(True)), (rows["site"] == ids["site"]) & (rows[col] == ids["_ref"]),
-                         "left")
-                   .select(rows["site"], "_hit"))
-        per_site = checked.groupBy("site").agg(F.count(F.lit(1)).alias("n_checked"),
-                                               F.count(F.when(F.col("_hit").isNull(), 1)).alias("n_dangling"))
+        cols = list(dict.fromkeys(c for c, _, _ in refs))
+        rows = t.table(table).select(*key, *[c for c in cols if c not in key]).dropDuplicates(key)
         present = t.table(table).select("site").distinct()
-        parts.append(present.join(per_site, "site", "left").select(
-            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "site",
-            F.coalesce("n_checked", F.lit(0)).cast("bigint").alias("n_checked"),
-            F.coalesce("n_dangling", F.lit(0)).cast("bigint").alias("n_dangling")))
+        for col, target, target_col in refs:
+            per_value = (rows.filter(F.col(col).isNotNull()).groupBy("site", F.col(col).alias("_ref"))
+                         .agg(F.count(F.lit(1)).alias("_n")))
+            ids = t.table(target).select("site", F.col(target_col).alias("_ref")).distinct() \
+                .withColumn("_hit", F.lit(True))
+            per_site = (per_value.join(ids, ["site", "_ref"], "left").groupBy("site")
+                        .agg(F.sum("_n").alias("n_checked"),
+                             F.sum(F.when(F.col("_hit").isNull(), F.col("_n")).otherwise(0)).alias("n_dangling")))
+            parts.append(present.join(per_site, "site", "left").select(
+                F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "site",
+                F.coalesce("n_checked", F.lit(0)).cast("bigint").alias("n_checked"),
+                F.coalesce("n_dangling", F.lit(0)).cast("bigint").alias("n_dangling")))
     return reduce(DataFrame.unionByName, parts)
 
 
