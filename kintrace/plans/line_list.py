@@ -84,19 +84,30 @@ def report_stages(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Cod
     return ReportStages(cases, contacts, allocation, line)
 
 
-def site_run_status(t: Extracts, line_list: DataFrame, codes: Codes = CODES) -> DataFrame:
-    """Per site: 'ok', or 'skipped' / 'empty' with the first failing check.  Counts only."""
+def site_run_status(t: Extracts, line_list: DataFrame, codes: Codes = CODES,
+                    unreadable: dict[str, str] | None = None) -> DataFrame:
+    """Per site: 'ok', or 'skipped' / 'empty' with the first failing check.  Counts only.
+
+    `unreadable` names sites whose extracts could not be opened (see `open_sites`);
+    they are skipped with reason 'unreadable extract'.
+    """
     counts = line_list.groupBy("site").agg(F.count(F.lit(1)).alias("_n"))
     loc = default_location(t.site_meta, codes).select("site", F.lit(True).alias("_loc"))
     dist = site_district(t.site_meta).select("site", F.lit(True).alias("_dist"))
-    s = (sites(t.site_meta).join(small(loc), "site", "left").join(small(dist), "site", "left")
+    known = sites(t.site_meta)
+    spark = t.site_meta.sparkSession
+    bad = spark.createDataFrame([(k, True) for k in (unreadable or {})], "site string, _bad boolean")
+    s = (known.unionByName(bad.select("site")).distinct()
+         .join(small(bad), "site", "left").join(small(loc), "site", "left").join(small(dist), "site", "left")
          .join(counts, "site", "left"))
-    reason = (F.when(F.col("_loc").isNull(), F.lit("no default location"))
+    reason = (F.when(F.col("_bad").isNotNull(), F.lit("unreadable extract"))
+              .when(F.col("_loc").isNull(), F.lit("no default location"))
               .when(F.col("_dist").isNull(), F.lit("no district"))
               .when(F.coalesce("_n", F.lit(0)) == 0, F.lit("no rows")))
     status = (F.when(reason.isNull(), F.lit("ok"))
               .when(reason == "no rows", F.lit("empty")).otherwise(F.lit("skipped")))
-    n = F.when(F.col("_loc").isNull() | F.col("_dist").isNull(), F.lit(0)).otherwise(F.coalesce("_n", F.lit(0)))
+    skipped = F.col("_bad").isNotNull() | F.col("_loc").isNull() | F.col("_dist").isNull()
+    n = F.when(skipped, F.lit(0)).otherwise(F.coalesce("_n", F.lit(0)))
     return s.select("site", status.alias("status"), reason.alias("reason"), n.cast("bigint").alias("n_rows"))
 
 

@@ -15,10 +15,12 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> tuple[list[str], dict[str, str]]:
+def check_files(spark: SparkSession, paths: Sequence[str], table: str,
+                with_site: bool = True) -> tuple[list[str], dict[str, str]]:
     """Splits extract paths into those whose stored schema is the declared one and the
-    rejected ones with the reason.  Only file footers are read."""
-    want = _shape(EXTRACTS[table])
+    rejected ones with the reason.  Only file footers are read.  `with_site=False`
+    checks per-site extracts, which carry no `site` column."""
+    want = [f for f in _shape(EXTRACTS[table]) if with_site or f[0] != "site"]
     accepted, rejected = [], {}
     for p in paths:
         try:

@@ -150,3 +150,44 @@ def test_report_has_forty_columns_in_order(spark):
     df = jobs.index_case_report(spark, str(data_dir() / "sf0.001"))
     assert df.columns == INDEX_CASE.fieldNames()
     assert df.filter(F.col("id").isNull() | F.col("sync_date").isNull()).count() == 0
+
+
+def _site_folders(spark, base, root, sites):
+    """Per-site extract folders cut from the all-sites tables (no site column)."""
+    out = {}
+    for site in sites:
+        folder = f"{base}/{site}"
+        for table in EXTRACTS:
+            (spark.read.parquet(f"{root}/{table}.parquet").filter(F.col("site") == site).drop("site")
+             .write.parquet(f"{folder}/{table}.parquet"))
+        out[site] = folder
+    return out
+
+
+def test_publish_skips_unreadable_sites_and_keeps_table_when_empty(spark):
+    root = str(data_dir() / "sf0.001")
+    base = scratch()
+    sites = [r["site"] for r in spark.read.parquet(f"{root}/site_meta.parquet").select("site").distinct()
+             .orderBy("site").limit(3).collect()]
+    folders = _site_folders(spark, base, root, sites)
+    # Deliberately malformed extract for the third site: obs with a column of the wrong type.
+    bad = folders[sites[2]] + "_bad"
+    for table in EXTRACTS:
+        src = spark.read.parquet(f"{folders[sites[2]]}/{table}.parquet")
+        if table == "obs":
+            src = src.withColumn("concept_id", F.col("concept_id").cast("string"))
+        src.write.parquet(f"{bad}/{table}.parquet")
+    folders[sites[2]] = bad
+    target = f"{base}/index_case"
+    status, written = jobs.publish_index_case(spark, folders, target=target)
+    st_rows = {r["site"]: (r["status"], r["reason"]) for r in status.collect()}
+    assert st_rows[sites[2]] == ("skipped", "unreadable extract")
+    published = spark.read.parquet(target)
+    assert set(r["us"] for r in published.select("us").distinct().collect()) <= set(sites[:2])
+    assert written == (published.count() > 0)
+    before = published.count()
+    # A run in which no site yields rows (here: its extract folder is missing) keeps the table.
+    status2, written2 = jobs.publish_index_case(spark, {sites[0]: f"{base}/missing"}, target=target)
+    assert not written2
+    assert [r["reason"] for r in status2.collect()] == ["unreadable extract"]
+    assert spark.read.parquet(target).count() == before
