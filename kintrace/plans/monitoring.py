@@ -24,9 +24,16 @@ def _lag_micros() -> F.Column:
 
 
 def last_visit_per_patient(t: Extracts) -> DataFrame:
-    return (t.encounter.filter(F.col("voided") == 0).groupBy("site", "patient_id")
-            .agg(F.max("encounter_datetime").alias("last_visit"),
-                 F.count_distinct("encounter_id").alias("n_visits")))
+    """Latest live visit and number of live visits per patient.
+
+    Copies are dropped on the row key first (evenly spread), so the count is a
+    partial aggregate even for a patient with a large share of the visits.
+    """
+    visits = (t.encounter.filter(F.col("voided") == 0)
+              .select("site", "encounter_id", "patient_id", "encounter_datetime")
+              .dropDuplicates(["site", "encounter_id"]))
+    return (visits.groupBy("site", "patient_id")
+            .agg(F.max("encounter_datetime").alias("last_visit"), F.count(F.lit(1)).alias("n_visits")))
 
 
 def testing_cascade_by_month(t: Extracts, year: int = 2024, codes: Codes = CODES) -> DataFrame:
