@@ -34,18 +34,27 @@ def latest_index_encounter(t: Extracts, params: ReportParams = DEFAULT_PARAMS, c
 
 
 def _form_facts(t: Extracts, codes: Codes) -> DataFrame:
-    """Per (site, encounter_id): the index-form answers, one grouped pass over the form's obs."""
+    """Per (site, encounter_id): the index-form answers, one grouped pass over the form's obs.
+
+    Each coded answer is the value of the obs with the highest obs_id; `max_by`
+    over two fixed-width columns keeps the aggregate hash-based.
+    """
     concepts = (codes.test_place, codes.index_test_date, codes.origin)
     obs = t.obs.filter((F.col("voided") == 0) & F.col("concept_id").isin(*concepts)
                        & F.col("encounter_id").isNotNull())
     concept = F.col("concept_id")
-    coded = F.struct("obs_id", "value_coded")
+    is_place = concept == codes.test_place
+    qualifies = is_place & F.col("value_coded").isin(*codes.index_places)
+
+    def latest_answer(cond):
+        return F.max_by(F.when(cond, F.col("value_coded")), F.when(cond, F.col("obs_id")))
+
     return obs.groupBy("site", "encounter_id").agg(
-        F.max(F.when(concept == codes.test_place, coded)).alias("place"),
-        F.max(F.when((concept == codes.test_place) & F.col("value_coded").isin(*codes.index_places), coded))
-        .alias("qualifying_place"),
+        latest_answer(is_place).alias("place_code"),
+        latest_answer(qualifies).alias("qualifying_place"),
+        F.max(F.when(qualifies, F.col("obs_id"))).alias("qualifying_obs"),
         F.max(F.when(concept == codes.index_test_date, F.col("value_datetime"))).alias("test_date"),
-        F.max(F.when(concept == codes.origin, coded)).alias("origin"),
+        latest_answer(concept == codes.origin).alias("origin_code"),
     )
 
 
@@ -53,8 +62,7 @@ def index_form_pivot(t: Extracts, codes: Codes = CODES) -> DataFrame:
     """One row per live index form with its test place, test date and originating service codes."""
     forms = index_forms(t, codes).select(*FORM_COLUMNS).dropDuplicates(["site", "encounter_id"])
     return (forms.join(_form_facts(t, codes), ["site", "encounter_id"], "left")
-            .select(*FORM_COLUMNS, F.col("place.value_coded").alias("place_code"),
-                    "test_date", F.col("origin.value_coded").alias("origin_code")))
+            .select(*FORM_COLUMNS, "place_code", "test_date", "origin_code"))
 
 
 def index_cases(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
@@ -65,13 +73,12 @@ def index_cases(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes
     """
     latest = latest_index_encounter(t, params, codes)
     qualifying = (latest.join(_form_facts(t, codes), ["site", "encounter_id"], "inner")
-                  .filter(F.col("qualifying_place").isNotNull()))
+                  .filter(F.col("qualifying_obs").isNotNull()))
     picked = qualifying.groupBy("site", "patient_id").agg(
         F.max("encounter_datetime").alias("data_aceita"),
         F.max("test_date").alias("data_testagem"),
-        F.max(F.struct("encounter_id", F.col("qualifying_place.obs_id").alias("place_obs"),
-                       F.col("qualifying_place.value_coded").alias("place"),
-                       F.col("origin.value_coded").alias("origin"))).alias("_pick"),
+        F.max(F.struct("encounter_id", F.col("qualifying_place").alias("place"),
+                       F.col("origin_code").alias("origin"))).alias("_pick"),
     )
     return picked.select(
         "site", "patient_id", "data_aceita", "data_testagem",

@@ -114,3 +114,24 @@ def test_obs_scans_push_question_filters(spark):
         assert "PushedFilters: [" in line
         pushed = line.split("PushedFilters: [")[1].split("]")[0]
         assert "concept_id" in pushed or "value_coded" in pushed or "obs_group_id" in pushed, line
+
+
+def test_lag_quantiles_are_within_one_percent_of_rank(spark, sf001):
+    import bisect
+
+    est = {r["site"]: r for r in jobs.approx_entry_lag_quantiles(spark, sf001).collect()}
+    obs = (spark.read.parquet(f"{sf001}/obs.parquet").filter("voided = 0")
+           .select("site", "obs_id", "obs_datetime", "date_created").dropDuplicates(["site", "obs_id"]))
+    lags = {}
+    for r in obs.collect():
+        lags.setdefault(r["site"], []).append((r["date_created"] - r["obs_datetime"]).total_seconds() / 3600)
+    assert set(est) == set(lags)
+    for site, values in lags.items():
+        values.sort()
+        n = len(values)
+        assert est[site]["n_obs"] == n
+        for q, col in ((0.5, "p50_hours"), (0.9, "p90_hours")):
+            v = est[site][col]
+            lo, hi = bisect.bisect_left(values, v - 1e-9), bisect.bisect_right(values, v + 1e-9)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (site, q)
