@@ -91,6 +91,11 @@ def reporting_period(d: ColumnOrName, cutoff_day: int = 21, calendar: bool = Fal
     return F.date_format(F.when(F.dayofmonth(c) >= cutoff_day, later).otherwise(c), "yyyyMM")
 
 
+def live(voided: ColumnOrName = "voided") -> Column:
+    """Not soft-deleted (voided = 0)."""
+    return _col(voided) == 0
+
+
 def present(c: ColumnOrName) -> Column:
     """Not NULL and not blank once trailing spaces are removed."""
     c = _col(c)

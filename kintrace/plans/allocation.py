@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
-from kintrace.functions import decode, full_name, in_days, reporting_period
+from kintrace.functions import decode, full_name, in_days, live, reporting_period
 from kintrace.operators.relations import leaf_rows, mark_parents, resolve_text_key, text_key
 from kintrace.operators.temporal import descending, events_by_key, labels_since, nulls_last, pick_on_last_day
 from kintrace.sources.extracts import Extracts
@@ -16,7 +16,7 @@ ALLOCATION_COLUMNS = ("site", "obs_id", "person_id", "obs_datetime", "value_text
 
 
 def _live_allocations(t: Extracts, codes: Codes) -> DataFrame:
-    return t.obs.filter((F.col("concept_id") == codes.allocation) & (F.col("voided") == 0))
+    return t.obs.filter((F.col("concept_id") == codes.allocation) & live())
 
 
 def _users(t: Extracts) -> DataFrame:
@@ -96,7 +96,7 @@ def worker_allocation_load(allocation: DataFrame) -> DataFrame:
 def not_found_events(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
     """(site, person_id, _events): each not-found reason of a person, under any question,
     with the last day it was recorded up to the monitoring date."""
-    reasons = (t.obs.filter((F.col("voided") == 0) & F.col("value_coded").isin(*codes.not_found_labels)
+    reasons = (t.obs.filter(live() & F.col("value_coded").isin(*codes.not_found_labels)
                             & in_days("obs_datetime", end=params.monitoring))
                .select("site", "person_id", decode("value_coded", codes.not_found_labels).alias("label"),
                        F.to_date("obs_datetime").alias("day")))

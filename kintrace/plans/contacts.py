@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kintrace.functions import live
+
 from kintrace.config import CODES, Codes
 from kintrace.operators.graph import connected_components, two_step_reach
 from kintrace.operators.relations import oriented_edges
@@ -30,7 +32,7 @@ def distinct_edges(t: Extracts) -> DataFrame:
     return (r.groupBy("site", F.least("person_a", "person_b").alias("person_low"),
                       F.greatest("person_a", "person_b").alias("person_high"), "relationship")
             .agg(F.count(F.lit(1)).alias("n_stored"),
-                 F.count_distinct(F.when(F.col("voided") == 0, F.col("relationship_id"))).alias("n_live")))
+                 F.count_distinct(F.when(live(), F.col("relationship_id"))).alias("n_live")))
 
 
 def index_contacts(cases: DataFrame, t: Extracts, codes: Codes = CODES) -> DataFrame:
@@ -91,8 +93,8 @@ def second_degree_contacts(cases: DataFrame, contacts: DataFrame, t: Extracts, c
 
 def contact_network_clusters(t: Extracts) -> DataFrame:
     """Connected components of the live relationship graph, per site."""
-    live = t.relationship.filter(F.col("voided") == 0).select("site", "person_a", "person_b")
-    labels = connected_components(live, ["site"], "person_a", "person_b")
+    links = t.relationship.filter(live()).select("site", "person_a", "person_b")
+    labels = connected_components(links, ["site"], "person_a", "person_b")
     sizes = labels.groupBy("site", "label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, ["site", "label"])
             .select("site", F.col("node").alias("person_id"), F.col("label").alias("component_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
-from kintrace.functions import address, age_years, full_name, matches_any, present
+from kintrace.functions import address, age_years, full_name, live, matches_any, present
 from kintrace.operators.temporal import current_row
 from kintrace.sources.extracts import Extracts
 
@@ -15,19 +15,19 @@ NO_NAME = "  "
 
 
 def current_person_name(t: Extracts) -> DataFrame:
-    names = t.person_name.filter(F.col("voided") == 0)
+    names = t.person_name.filter(live())
     cur = current_row(names, ["site", "person_id"], "person_name_id", ["given_name", "middle_name", "family_name"])
     return cur.select("site", "person_id", "person_name_id",
                       full_name("given_name", "middle_name", "family_name").alias("full_name"))
 
 
 def current_patient_identifier(t: Extracts) -> DataFrame:
-    ids = t.patient_identifier.filter(F.col("voided") == 0)
+    ids = t.patient_identifier.filter(live())
     return current_row(ids, ["site", "patient_id"], "patient_identifier_id", ["identifier"])
 
 
 def current_person_address(t: Extracts) -> DataFrame:
-    rows = t.person_address.filter(F.col("voided") == 0)
+    rows = t.person_address.filter(live())
     cur = current_row(rows, ["site", "person_id"], "person_address_id", ["address6", "address5", "address1"])
     return cur.select("site", "person_id", "person_address_id",
                       address("address6", "address5", "address1").alias("indexAddress"))
@@ -37,7 +37,7 @@ def phones(t: Extracts, codes: Codes = CODES) -> DataFrame:
     """Distinct qualifying phone values per person: live, typed phone, not blank."""
     a = t.person_attribute
     return (a.filter((F.col("person_attribute_type_id") == codes.phone_attribute_type)
-                     & (F.col("voided") == 0) & present("value"))
+                     & live() & present("value"))
             .select("site", "person_id", F.col("value").alias("telefone")).distinct())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
-from kintrace.functions import decode
+from kintrace.functions import decode, live
 from kintrace.operators.temporal import rows_at_latest
 from kintrace.sources.extracts import Extracts
 from kintrace.sources.site_meta import default_location, index_form_types, small
@@ -16,13 +16,13 @@ FORM_COLUMNS = ("site", "encounter_id", "patient_id", "encounter_datetime")
 
 def index_forms(t: Extracts, codes: Codes = CODES) -> DataFrame:
     """Live encounters of each site's index-testing form type."""
-    return (t.encounter.filter(F.col("voided") == 0)
+    return (t.encounter.filter(live())
             .join(small(index_form_types(t.site_meta, codes)), ["site", "encounter_type"], "left_semi"))
 
 
 def latest_index_encounter(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
     """Each live patient's index forms at the default location at its latest time (ties kept)."""
-    live_patients = t.patient.filter(F.col("voided") == 0).select("site", "patient_id")
+    live_patients = t.patient.filter(live()).select("site", "patient_id")
     forms = (index_forms(t, codes)
              .filter(F.to_date("encounter_datetime") <= F.lit(params.cutoff))
              .join(small(default_location(t.site_meta, codes)), ["site", "location_id"], "left_semi")
@@ -40,7 +40,7 @@ def _form_facts(t: Extracts, codes: Codes) -> DataFrame:
     over two fixed-width columns keeps the aggregate hash-based.
     """
     concepts = (codes.test_place, codes.index_test_date, codes.origin)
-    obs = t.obs.filter((F.col("voided") == 0) & F.col("concept_id").isin(*concepts)
+    obs = t.obs.filter(live() & F.col("concept_id").isin(*concepts)
                        & F.col("encounter_id").isNotNull())
     concept = F.col("concept_id")
     is_place = concept == codes.test_place

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
-from kintrace.functions import reporting_period
+from kintrace.functions import live, reporting_period
 from kintrace.operators.temporal import one_per_key
 from kintrace.plans.allocation import index_allocation, not_found_events, with_not_found_reasons
 from kintrace.plans.contacts import index_contacts
@@ -139,7 +139,7 @@ def overdue_followup_contacts(report: DataFrame, params: ReportParams = DEFAULT_
 def followup_positive_not_on_treatment(line_list: DataFrame, t: Extracts, params: ReportParams = DEFAULT_PARAMS,
                                        codes: Codes = CODES) -> DataFrame:
     """Listed contacts with a positive follow-up test and no treatment start recorded."""
-    treated = (t.obs.filter((F.col("concept_id") == codes.art_start) & (F.col("voided") == 0)
+    treated = (t.obs.filter((F.col("concept_id") == codes.art_start) & live()
                             & (F.to_date("obs_datetime") <= F.lit(params.monitoring)))
                .select("site", F.col("person_id").alias("conviventePersonId")))
     return (line_list.filter(F.col("hivTestResultIdAfter") == codes.positive)

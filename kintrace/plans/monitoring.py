@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kintrace.functions import live
+
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.schemas import EXTRACTS, KEYS
 from kintrace.sources.extracts import Extracts
@@ -29,7 +31,7 @@ def last_visit_per_patient(t: Extracts) -> DataFrame:
     Copies are dropped on the row key first (evenly spread), so the count is a
     partial aggregate even for a patient with a large share of the visits.
     """
-    visits = (t.encounter.filter(F.col("voided") == 0)
+    visits = (t.encounter.filter(live())
               .select("site", "encounter_id", "patient_id", "encounter_datetime")
               .dropDuplicates(["site", "encounter_id"]))
     return (visits.groupBy("site", "patient_id")
@@ -40,7 +42,7 @@ def testing_cascade_by_month(t: Extracts, year: int = 2024, codes: Codes = CODES
     """Distinct persons offered, accepting, tested and positive per site and month."""
     c, v = F.col("concept_id"), F.col("value_coded")
     tested = c.isin(*codes.hiv_result) & v.isin(*codes.valid_results)
-    obs = (t.obs.filter((F.col("voided") == 0) & (F.year("obs_datetime") == year)
+    obs = (t.obs.filter(live() & (F.year("obs_datetime") == year)
                         & c.isin(codes.test_offered, codes.test_accepted, *codes.hiv_result))
            .select("site", _month("obs_datetime").alias("month"), "person_id",
                    ((c == codes.test_offered) & (v == codes.yes)).alias("o"),
@@ -55,7 +57,7 @@ def testing_cascade_by_month(t: Extracts, year: int = 2024, codes: Codes = CODES
 
 
 def obs_entry_lag(t: Extracts, late_days: int = 30) -> DataFrame:
-    obs = (t.obs.filter(F.col("voided") == 0).select("site", "obs_id", "obs_datetime", "date_created")
+    obs = (t.obs.filter(live()).select("site", "obs_id", "obs_datetime", "date_created")
            .dropDuplicates(["site", "obs_id"]))
     lag = _lag_micros()
     return (obs.groupBy("site", _month("obs_datetime").alias("month"))
@@ -67,10 +69,10 @@ def obs_entry_lag(t: Extracts, late_days: int = 30) -> DataFrame:
 def obs_monthly_volume(t: Extracts) -> DataFrame:
     obs = (t.obs.select("site", "obs_id", "concept_id", "obs_datetime", "person_id", "voided")
            .dropDuplicates(["site", "obs_id"]))
-    live = F.col("voided") == 0
+    is_live = live()
     return (obs.groupBy("site", "concept_id", _month("obs_datetime").alias("month"))
-            .agg(F.count(F.when(live, 1)).alias("n_live"), F.count(F.when(F.col("voided") == 1, 1)).alias("n_voided"),
-                 F.count_distinct(F.when(live, F.col("person_id"))).alias("n_persons"))
+            .agg(F.count(F.when(is_live, 1)).alias("n_live"), F.count(F.when(F.col("voided") == 1, 1)).alias("n_voided"),
+                 F.count_distinct(F.when(is_live, F.col("person_id"))).alias("n_persons"))
             .filter((F.col("n_live") + F.col("n_voided")) > 0))
 
 
@@ -82,7 +84,7 @@ def index_cases_by_origin(cases: DataFrame) -> DataFrame:
 def approx_tested_persons_by_month(t: Extracts, years: tuple[int, ...] = (2023, 2024), rsd: float = 0.01,
                                    codes: Codes = CODES) -> DataFrame:
     """HyperLogLog++ estimate of distinct tested persons per site and month."""
-    obs = t.obs.filter((F.col("voided") == 0) & F.col("concept_id").isin(*codes.hiv_result)
+    obs = t.obs.filter(live() & F.col("concept_id").isin(*codes.hiv_result)
                        & F.year("obs_datetime").isin(*years))
     return (obs.groupBy("site", _month("obs_datetime").alias("month"))
             .agg(F.approx_count_distinct("person_id", rsd).cast("double").alias("est_persons")))
@@ -90,7 +92,7 @@ def approx_tested_persons_by_month(t: Extracts, years: tuple[int, ...] = (2023,
 
 def approx_entry_lag_quantiles(t: Extracts, accuracy: int = 10000) -> DataFrame:
     """Greenwald-Khanna quantile sketches of entry delay in hours per site."""
-    obs = (t.obs.filter(F.col("voided") == 0).select("site", "obs_id", "obs_datetime", "date_created")
+    obs = (t.obs.filter(live()).select("site", "obs_id", "obs_datetime", "date_created")
            .dropDuplicates(["site", "obs_id"]))
     hours = _lag_micros() / F.lit(3.6e9)
     q = F.percentile_approx(hours, [0.5, 0.9], accuracy)
@@ -157,8 +159,8 @@ def extract_row_counts(t: Extracts) -> DataFrame:
     for table in EXTRACTS:
         df = t.table(table)
         key = list(KEYS[table] or df.columns)
-        live = (F.col("voided") == 0) if "voided" in df.columns else F.lit(True)
-        per_row = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"), F.max(live).alias("_live"))
+        is_live = live() if "voided" in df.columns else F.lit(True)
+        per_row = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"), F.max(is_live).alias("_live"))
         agg = per_row.groupBy("site").agg(F.sum("_copies").cast("bigint").alias("rows_read"),
                                           F.count(F.lit(1)).alias("rows_distinct"),
                                           F.count(F.when(F.col("_live"), 1)).alias("rows_live"))

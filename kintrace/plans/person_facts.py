@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
-from kintrace.functions import decode, in_days, yes_no
+from kintrace.functions import decode, in_days, live, yes_no
 from kintrace.operators.temporal import LatestSpec, latest_facts
 from kintrace.sources.extracts import Extracts
 
@@ -90,7 +90,7 @@ def person_facts(t: Extracts, names: Sequence[str], params: ReportParams = DEFAU
     """
     specs = fact_specs(params, codes)
     chosen = [specs[n] for n in names]
-    obs = t.obs.filter((F.col("voided") == 0) & F.col("concept_id").isin(*_questions(names, codes)))
+    obs = t.obs.filter(live() & F.col("concept_id").isin(*_questions(names, codes)))
     wide = latest_facts(obs, KEY, chosen)
     flags = {n: F.coalesce(specs[n].present(), F.lit(False)) for n in names}
     if "followup" in names and "baseline" in names:
@@ -128,10 +128,10 @@ def latest_observation(t: Extracts, params: ReportParams = DEFAULT_PARAMS) -> Da
     a large share of all rows.
     """
     values = ("value_coded", "value_numeric", "value_text", "value_datetime")
-    live = (t.obs.filter((F.col("voided") == 0) & (F.to_date("obs_datetime") <= F.lit(params.monitoring)))
+    rows = (t.obs.filter(live() & (F.to_date("obs_datetime") <= F.lit(params.monitoring)))
             .select("site", "obs_id", "person_id", "concept_id", "obs_datetime", *values)
             .dropDuplicates(["site", "obs_id"]))
-    per_day = (live.groupBy("site", "person_id", "concept_id", F.to_date("obs_datetime").alias("day"))
+    per_day = (rows.groupBy("site", "person_id", "concept_id", F.to_date("obs_datetime").alias("day"))
                .agg(F.max(F.struct("obs_datetime", "obs_id", *values)).alias("w"),
                     F.count(F.lit(1)).alias("n")))
     last = (per_day.groupBy("site", "person_id", "concept_id")
@@ -144,7 +144,7 @@ def latest_observation(t: Extracts, params: ReportParams = DEFAULT_PARAMS) -> Da
 
 def contact_test_history(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
     """Every valid HIV result per person and day, up to the monitoring date."""
-    obs = (t.obs.filter((F.col("voided") == 0) & F.col("concept_id").isin(*codes.hiv_result)
+    obs = (t.obs.filter(live() & F.col("concept_id").isin(*codes.hiv_result)
                         & F.col("value_coded").isin(*codes.valid_results)
                         & in_days("obs_datetime", end=params.monitoring))
            .select("site", "person_id", "obs_id", "obs_datetime", "value_coded")

@@ -36,13 +36,28 @@ def default_location(site_meta: DataFrame, codes: Codes = CODES) -> DataFrame:
             .agg(F.min("location_id").alias("location_id")))
 
 
-def site_district(site_meta: DataFrame) -> DataFrame:
-    """(site, distrito): a site with no district or with two different ones has no row."""
-    units = kind(site_meta, "org_unit").select("site", F.col("name").alias("distrito")).distinct()
-    return (units.groupBy("site").agg(F.count("*").alias("_n"), F.min("distrito").alias("distrito"))
+def one_district(units: DataFrame) -> DataFrame:
+    """(site, distrito) from (site, distrito) pairs: a site with no district or with two
+    different ones has no row, so it is skipped rather than duplicated."""
+    u = units.select("site", "distrito").distinct()
+    return (u.groupBy("site").agg(F.count("*").alias("_n"), F.min("distrito").alias("distrito"))
             .filter(F.col("_n") == 1).select("site", "distrito"))
 
 
+def site_district(site_meta: DataFrame) -> DataFrame:
+    """The district of each site from its `org_unit` rows."""
+    return one_district(kind(site_meta, "org_unit").select("site", F.col("name").alias("distrito")))
+
+
+def read_org_units(spark, path: str, fmt: str = "parquet", site_col: str = "us_names",
+                   district_col: str = "orgunit_parent") -> DataFrame:
+    """Reads a facility-to-district file (Parquet or CSV with a header) as (site, distrito),
+    with the same one-district rule as `site_district`."""
+    reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+    units = reader.format(fmt).load(path)
+    return one_district(units.select(F.col(site_col).alias("site"), F.col(district_col).alias("distrito")))
+
+
 def index_form_types(site_meta: DataFrame, codes: Codes = CODES) -> DataFrame:
     """(site, encounter_type) of the index-testing form."""
     return (kind(site_meta, "encounter_type").filter(F.col("value") == codes.index_form_uuid)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
-from kintrace.functions import reporting_period
+from kintrace.functions import live, reporting_period
 from kintrace.schemas import EXTRACTS
 
 
@@ -66,7 +66,7 @@ def start_latest_test(stream: DataFrame, changelog: str, checkpoint: str, params
                       codes: Codes = CODES, once: bool = True) -> StreamingQuery:
     """Keeps per (site, person) the latest-day HIV result state and appends every
     updated state to `changelog`; `latest_test_view` reads the current result."""
-    hiv = (stream.filter((F.col("voided") == 0) & F.col("concept_id").isin(*codes.hiv_result)
+    hiv = (stream.filter(live() & F.col("concept_id").isin(*codes.hiv_result)
                          & (F.to_date("obs_datetime") <= F.lit(params.monitoring))))
     ok = F.coalesce(F.col("value_coded").isin(*codes.valid_results), F.lit(False))
     state = hiv.groupBy("site", "person_id").agg(
@@ -88,7 +88,7 @@ def start_allocation_counts(stream: DataFrame, changelog: str, checkpoint: str,
                             once: bool = True) -> StreamingQuery:
     """Counts distinct live allocation obs per site and reporting month; every updated
     count is appended to `changelog`."""
-    alloc = (stream.filter((F.col("concept_id") == codes.allocation) & (F.col("voided") == 0))
+    alloc = (stream.filter((F.col("concept_id") == codes.allocation) & live())
              .dropDuplicates(["site", "obs_id"])
              .withColumn("periodo_alocacao", reporting_period(F.to_date("obs_datetime"))))
     counts = alloc.groupBy("site", "periodo_alocacao").agg(F.count(F.lit(1)).alias("n_allocations"))
