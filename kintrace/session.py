@@ -19,8 +19,38 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    for key, value in RECOMMENDED_CONF.items():
+# Target size of one shuffle partition after adaptive coalescing.
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+# Beyond this the map-output bookkeeping on the driver costs more than larger partitions.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scale_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings sized for a run reading `input_bytes` on `cores` executor cores.
+
+    The initial shuffle partition count is generous (AQE coalesces small ones to
+    the advisory size) so that the largest shuffle, that of the observation table,
+    has partitions of about the advisory size and no task spills excessively.
+    """
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(cores * 2, -(-input_bytes // ADVISORY_PARTITION_BYTES)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * ADVISORY_PARTITION_BYTES),
+        # Stream de-duplication keeps every key seen; RocksDB keeps that state on local disk.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def configure(spark: SparkSession, input_bytes: int | None = None, cores: int | None = None) -> SparkSession:
+    """Applies the settings the plans are written for, and sizes shuffles when the input
+    size is known.  Set it before the first streaming query of a checkpoint folder."""
+    conf = dict(RECOMMENDED_CONF)
+    if input_bytes is not None:
+        conf.update(scale_conf(input_bytes, cores or spark.sparkContext.defaultParallelism))
+    for key, value in conf.items():
         spark.conf.set(key, value)
     return spark
 
