@@ -65,7 +65,7 @@ class Codes:
     place_labels: dict[int, str] = field(default_factory=lambda: _labels((
         (21154, "Unidade Sanitária"), (6403, "Comunidade"),
     )))
-    # Originating service labels, in the order the source lists them.
+    # Originating service labels.
     origin_labels: dict[int, str] = field(default_factory=lambda: _labels((
         (1597, "UATS"), (5271, "CPF"), (23876, "Enf. Cirurgia"), (23875, "Enf. Medicina"),
         (23874, "Enf. Pediatria"), (23873, "Triagem Adulto"), (23872, "Triagem Banco de Socorro"),
