@@ -260,6 +260,10 @@ def report_summary_by_district(spark: SparkSession, root: str, params: ReportPar
     return ll.report_summary_by_district(index_case_report(spark, root, params))
 
 
+def contact_cascade_by_worker(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    return ll.contact_cascade_by_worker(index_case_report(spark, root, params))
+
+
 # -- load checks and monitoring -----------------------------------------------------
 
 def last_visit_per_patient(spark: SparkSession, root: str) -> DataFrame:

@@ -155,3 +155,17 @@ def report_summary_by_district(report: DataFrame, codes: Codes = CODES) -> DataF
         F.count(F.when(F.col("testAccepted") == "Sim", 1)).alias("n_accepted"),
         F.count(after).alias("n_followup"),
         F.count(F.when(after == codes.positive, 1)).alias("n_positive"))
+
+
+def contact_cascade_by_worker(report: DataFrame, codes: Codes = CODES) -> DataFrame:
+    """Follow-up cascade of the listed contacts per field worker and reporting month:
+    contacts, offered, accepted, with a follow-up result, positive, and not found.
+    A contact without allocation forms the NULL worker and month group."""
+    after = F.col("hivTestResultIdAfter")
+    return report.groupBy("us", "allocatedToUserName", "periodo_alocacao").agg(
+        F.count(F.lit(1)).alias("n_contacts"),
+        F.count(F.when(F.col("testOferred") == "Sim", 1)).alias("n_offered"),
+        F.count(F.when(F.col("testAccepted") == "Sim", 1)).alias("n_accepted"),
+        F.count(after).alias("n_followup"),
+        F.count(F.when(after == codes.positive, 1)).alias("n_positive"),
+        F.count("notFoundReason").alias("n_not_found"))

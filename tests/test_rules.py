@@ -226,3 +226,18 @@ def test_sites_without_location_or_district_are_skipped(spark):
 
 def test_params_default_to_the_reporting_year():
     assert (DEFAULT_PARAMS.start, DEFAULT_PARAMS.monitoring) == (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+
+
+def test_contact_kept_from_older_eligible_link(spark):
+    # Contact 6 (a child) is linked to index 5 (an adult, eligible) and to index 8, whose form is newer
+    # but who is a child too, so that link fails the age rule and the older link supplies the row.
+    tables = _case_tables(links=[(6, 3, 5), (6, 3, 8)])
+    tables["patient"].append({"patient_id": 8, "site": "s1", "voided": 0})
+    tables["encounter"].append(_index_form(101, 8, D(2024, 3, 1, 9)))
+    tables["obs"].append(obs(2, 8, 21155, D(2024, 3, 1, 9), 6403, encounter_id=101))
+    tables["cohort_member"].append({"cohort_member_id": 2, "site": "s1", "cohort_id": 8, "patient_id": 8,
+                                    "date_created": D(2024, 3, 2), "voided": 0})
+    tables["person"].append(_person(8, dt.date(2015, 6, 1)))
+    t = extracts(spark, **tables)
+    line = report_stages(t).line_list
+    assert collect(line, "conviventePersonId", "patient_id") == [(6, 5)]

@@ -191,3 +191,34 @@ def test_publish_skips_unreadable_sites_and_keeps_table_when_empty(spark):
     assert not written2
     assert [r["reason"] for r in status2.collect()] == ["unreadable extract"]
     assert spark.read.parquet(target).count() == before
+
+
+def test_refresh_stopped_before_commit_leaves_previous_version(spark, monkeypatch):
+    import kintrace.sources.sinks as sinks
+
+    target = f"{scratch()}/t"
+    keys = ["us", "conviventePersonId"]
+    base = spark.createDataFrame([("s1", i, f"v{i}") for i in range(5)], "us string, conviventePersonId bigint, v string")
+    first, _ = refresh(base, target, keys, "us", ["conviventePersonId"])
+    ids = {r["conviventePersonId"]: r["id"] for r in first.collect()}
+
+    real = sinks.publish
+
+    def stop_after_data(df, tgt, partition_by=()):
+        spark_ = df.sparkSession
+        cur = sinks.current_version(spark_, tgt)
+        df.write.parquet(f"{tgt.rstrip('/')}/data/v{cur[0] + 1:06d}-stopped")
+        raise RuntimeError("stopped before the log entry")
+
+    monkeypatch.setattr(sinks, "publish", stop_after_data)
+    changed = base.withColumn("v", F.lit("x"))
+    try:
+        refresh(changed, target, keys, "us", ["conviventePersonId"])
+    except RuntimeError:
+        pass
+    assert rows(read_published(spark, target), "conviventePersonId", "v") == [(i, f"v{i}") for i in range(5)]
+    monkeypatch.setattr(sinks, "publish", real)
+    again, _ = refresh(changed, target, keys, "us", ["conviventePersonId"])
+    got = again.collect()
+    assert sorted((r["conviventePersonId"], r["v"]) for r in got) == [(i, "x") for i in range(5)]
+    assert {r["conviventePersonId"]: r["id"] for r in got} == ids
