@@ -16,6 +16,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Every join key starts with `site`; over `site=`-partitioned extracts, dynamic
+    # partition pruning would nest a pruning subquery into every scan of every join,
+    # and the plans grow without bound while pruning nothing (all sites are read).
+    # Filters on `site` itself still prune folders statically.
+    "spark.sql.optimizer.dynamicPartitionPruning.enabled": "false",
 }
 
 

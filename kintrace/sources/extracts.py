@@ -101,7 +101,9 @@ class Extracts:
     """The twelve extracts of all sites under one folder, read lazily.
 
     `layout` places each table: "{root}/{table}.parquet" by default; use
-    `partitioned=True` for "{root}/{table}/site=.../" folders.
+    `partitioned=True` for "{root}/{table}/site=.../" folders.  Partitioned
+    extracts turn off dynamic partition pruning in the session (see
+    `kintrace.session.RECOMMENDED_CONF`), since every join is on `site`.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: str = "{root}/{table}.parquet",
@@ -111,6 +113,8 @@ class Extracts:
         self.layout = layout
         self.partitioned = partitioned
         self._frames: dict[str, DataFrame] = {}
+        if partitioned:
+            spark.conf.set("spark.sql.optimizer.dynamicPartitionPruning.enabled", "false")
 
     def path(self, table: str) -> str:
         return self.layout.format(root=self.root, table=table)

@@ -222,3 +222,22 @@ def test_refresh_stopped_before_commit_leaves_previous_version(spark, monkeypatc
     got = again.collect()
     assert sorted((r["conviventePersonId"], r["v"]) for r in got) == [(i, "x") for i in range(5)]
     assert {r["conviventePersonId"]: r["id"] for r in got} == ids
+
+
+def test_site_partitioned_layout_gives_the_same_report(spark):
+    from kintrace.sources.extracts import Extracts
+
+    root = str(data_dir() / "sf0.001")
+    base = scratch()
+    for table in EXTRACTS:
+        spark.read.parquet(f"{root}/{table}.parquet").write.partitionBy("site").parquet(f"{base}/{table}")
+    parted = Extracts(spark, base, layout="{root}/{table}", partitioned=True)
+    flat = Extracts(spark, root)
+    assert parted.obs.columns == EXTRACTS["obs"].fieldNames()
+    a = ll.site_contact_line_list(parted)
+    b = ll.site_contact_line_list(flat)
+    from conftest import rows_of_spark
+    assert rows_of_spark(a) == rows_of_spark(b)
+    # A filter on site prunes partition folders.
+    plan = parted.obs.filter(F.col("site") == "cs_aurora")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(site" in plan
