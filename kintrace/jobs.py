@@ -264,6 +264,10 @@ def contact_cascade_by_worker(spark: SparkSession, root: str, params: ReportPara
     return ll.contact_cascade_by_worker(index_case_report(spark, root, params))
 
 
+def contact_testing_delay(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    return ll.contact_testing_delay(index_case_report(spark, root, params))
+
+
 # -- load checks and monitoring -----------------------------------------------------
 
 def last_visit_per_patient(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Latest-value and current-version operators.
 
-All "pick one row per key" operators here are grouped aggregates over a struct
+Most "pick one row per key" operators here are grouped aggregates over a struct
 whose leading fields are the ordering: Spark aggregates them partially on the map
 side before the shuffle, so a key holding a large share of the rows (one busy
 person, one busy site) costs one partial row per map task, never one huge task.
+The two window-based ones (`one_per_key`, `rows_at_latest`) filter on a rank of
+1, which Spark plans with a partial group limit before the shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +40,6 @@ class LatestSpec:
     valid: Column | None = None
     ts: str = "obs_datetime"
     tiebreak: str = "obs_id"
-    extra: dict = field(default_factory=dict)
 
     def aggregates(self) -> list[Column]:
         ok = F.coalesce(self.valid, F.lit(False)) if self.valid is not None else F.lit(True)
@@ -125,11 +126,12 @@ _FAR_FUTURE = dt.datetime(9999, 12, 31)
 
 
 def descending(c: Column | str) -> Column:
-    """A key that sorts ascending in the reverse order of a numeric, date or timestamp column.
+    """A key that sorts ascending in the reverse order of a timestamp column.
 
     For use in min-structs: `F.min(F.struct(descending("ts"), ...))` picks the
-    latest `ts`.  Timestamps become microseconds to a far date, which needs no
-    time zone for NTZ values.  NULL stays NULL.
+    latest `ts`.  The key is the number of microseconds to a far date, which
+    needs no time zone for NTZ values.  NULL stays NULL.  Negate numeric
+    columns instead.
     """
     c = F.col(c) if isinstance(c, str) else c
     return F.timestamp_diff("MICROSECOND", c, F.lit(_FAR_FUTURE))

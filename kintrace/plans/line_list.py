@@ -169,3 +169,14 @@ def contact_cascade_by_worker(report: DataFrame, codes: Codes = CODES) -> DataFr
         F.count(after).alias("n_followup"),
         F.count(F.when(after == codes.positive, 1)).alias("n_positive"),
         F.count("notFoundReason").alias("n_not_found"))
+
+
+def contact_testing_delay(report: DataFrame, within_days: int = 30) -> DataFrame:
+    """Days from the index case's form to each listed contact's follow-up test, per site
+    and reporting month: tested contacts, mean and longest delay, and those tested
+    within `within_days` (a test before the form has a negative delay)."""
+    delay = F.datediff(F.col("hivTestDateAfter"), F.to_date("data_aceita")).cast("bigint")
+    rows = report.filter(F.col("hivTestDateAfter").isNotNull()).select("us", "periodo_alocacao", delay.alias("d"))
+    return rows.groupBy("us", "periodo_alocacao").agg(
+        F.count(F.lit(1)).alias("n_tested"), F.avg("d").alias("mean_delay_days"), F.max("d").alias("max_delay_days"),
+        F.count(F.when(F.col("d").between(0, within_days), 1)).alias("n_within_30_days"))
