@@ -231,7 +231,7 @@ def index_case_report(spark: SparkSession, root: str, params: ReportParams = DEF
 
 def publish_index_case(spark: SparkSession, sources: dict[str, str], target: str | None = None,
                        jdbc: dict[str, str] | None = None, params: ReportParams = DEFAULT_PARAMS,
-                       now=None) -> tuple[DataFrame, bool]:
+                       now=None, versioned: bool = False) -> tuple[DataFrame, bool]:
     """The whole run: open every site's extracts (skipping unreadable ones), build the
     report over the good sites, and replace the published table in one write when
     it has rows.  Returns the per-site run status and whether the table was written.
@@ -242,7 +242,7 @@ def publish_index_case(spark: SparkSession, sources: dict[str, str], target: str
     t, unreadable = open_sites(spark, sources)
     line = ll.site_contact_line_list(t, params)
     report = ll.conform(with_sync_date(with_row_id(ll.report_rows(t, line), ["us", "conviventePersonId"]), now))
-    written = replace_table(report, path=target, jdbc=jdbc, column_types=INDEX_CASE_JDBC_TYPES)
+    written = replace_table(report, path=target, jdbc=jdbc, column_types=INDEX_CASE_JDBC_TYPES, versioned=versioned)
     return ll.site_run_status(t, line, unreadable=unreadable), written
 
 

@@ -47,13 +47,21 @@ def with_sync_date(df: DataFrame, now: dt.datetime | None = None, out: str = "sy
 
 
 def replace_table(df: DataFrame, path: str | None = None, jdbc: Mapping[str, str] | None = None,
-                  column_types: str | None = None) -> bool:
+                  column_types: str | None = None, versioned: bool = False) -> bool:
     """Replaces the target with `df` in one write; returns False and writes nothing when
-    `df` has no rows.  `jdbc` holds url, dbtable and connection options."""
+    `df` has no rows.  `jdbc` holds url, dbtable and connection options.
+
+    A plain Parquet or JDBC overwrite removes the old rows before the new ones are
+    in place, so a stop during the write leaves the target empty until the rerun.
+    With `versioned=True` the rows become a new version of `path` (see `publish`)
+    and readers switch to it only once it is complete (`read_published`).
+    """
     staged = reliable(df)
     if staged.isEmpty():
         return False
-    if jdbc is not None:
+    if versioned:
+        publish(staged, path)
+    elif jdbc is not None:
         w = staged.write.mode("overwrite").format("jdbc")
         if column_types:
             w = w.option("createTableColumnTypes", column_types)

@@ -34,6 +34,15 @@ def test_replace_table_keeps_old_table_when_empty(spark):
     assert rows(spark.read.parquet(target), "id") == [(2,)]
 
 
+def test_versioned_replace_switches_only_when_complete(spark):
+    target = f"{scratch()}/out"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    assert replace_table(first, path=target, versioned=True)
+    assert not replace_table(first.limit(0), path=target, versioned=True)
+    assert replace_table(first.filter("id = 2"), path=target, versioned=True)
+    assert rows(read_published(spark, target), "id") == [(2,)]
+
+
 def test_row_ids_are_dense_ordered_and_repeatable(spark):
     df = spark.range(0, 500).select((F.col("id") % 3).cast("string").alias("s"), (F.col("id") * 7).alias("k"))
     a = rows(with_row_id(df, ["s", "k"]), "s", "k", "id")
