@@ -268,6 +268,10 @@ def contact_testing_delay(spark: SparkSession, root: str, params: ReportParams =
     return ll.contact_testing_delay(index_case_report(spark, root, params))
 
 
+def index_yield_by_origin(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    return ll.index_yield_by_origin(index_case_report(spark, root, params))
+
+
 # -- load checks and monitoring -----------------------------------------------------
 
 def last_visit_per_patient(spark: SparkSession, root: str) -> DataFrame:

@@ -180,3 +180,15 @@ def contact_testing_delay(report: DataFrame, within_days: int = 30) -> DataFrame
     return rows.groupBy("us", "periodo_alocacao").agg(
         F.count(F.lit(1)).alias("n_tested"), F.avg("d").alias("mean_delay_days"), F.max("d").alias("max_delay_days"),
         F.count(F.when(F.col("d").between(0, within_days), 1)).alias("n_within_30_days"))
+
+
+def index_yield_by_origin(report: DataFrame, codes: Codes = CODES) -> DataFrame:
+    """Yield of contact testing per site, originating service and test place of the index
+    case: index patients, listed contacts, those with a follow-up result, those
+    positive, and the positive share of those followed up (NULL when none was)."""
+    after = F.col("hivTestResultIdAfter")
+    out = report.groupBy("us", "indexOrigemCi", "local_teste").agg(
+        F.count_distinct("patient_id").alias("n_index"), F.count(F.lit(1)).alias("n_contacts"),
+        F.count(after).alias("n_followup"), F.count(F.when(after == codes.positive, 1)).alias("n_positive"))
+    return out.withColumn("positive_share",
+                          F.when(F.col("n_followup") > 0, F.col("n_positive") / F.col("n_followup")))
