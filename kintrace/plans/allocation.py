@@ -22,7 +22,7 @@ def _live_allocations(t: Extracts, codes: Codes) -> DataFrame:
 def _users(t: Extracts) -> DataFrame:
     """Field-worker accounts; a fixed handful per site, so broadcast."""
     return small(t.users.select("site", "user_id", "system_id", "username",
-                                F.col("person_id").alias("user_person_id")).dropDuplicates(["site", "user_id"]))
+                                F.col("person_id").alias("user_person_id")))
 
 
 def leaf_allocations(t: Extracts, codes: Codes = CODES) -> DataFrame:

@@ -47,14 +47,13 @@ def person_phone(t: Extracts, codes: Codes = CODES) -> DataFrame:
 
 
 def person_age(t: Extracts, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    return (t.person.select("site", "person_id", age_years("birthdate", params.as_of).alias("age"))
-            .dropDuplicates(["site", "person_id"]))
+    # `person` holds each person once, so this is a projection, not a shuffle.
+    return t.person.select("site", "person_id", age_years("birthdate", params.as_of).alias("age"))
 
 
 def person_snapshot(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
     key = ["site", "person_id"]
-    people = (t.person.select("site", "person_id", "gender", age_years("birthdate", params.as_of).alias("age"))
-              .dropDuplicates(key))
+    people = t.person.select("site", "person_id", "gender", age_years("birthdate", params.as_of).alias("age"))
     ident = current_patient_identifier(t).select("site", F.col("patient_id").alias("person_id"), "identifier")
     return (people
             .join(current_person_name(t).select(*key, "full_name"), key, "left")
@@ -73,8 +72,7 @@ def _role(people: DataFrame, id_col: str, prefix: str) -> DataFrame:
 
 def pair_people(contacts: DataFrame, t: Extracts, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Index-contact rows whose two people both have a person row, with their gender and age."""
-    people = (t.person.select("site", "person_id", "gender", age_years("birthdate", params.as_of).alias("age"))
-              .dropDuplicates(["site", "person_id"]))
+    people = t.person.select("site", "person_id", "gender", age_years("birthdate", params.as_of).alias("age"))
     return (contacts.join(_role(people, "patient_id", "Index"), ["site", "patient_id"])
             .join(_role(people, "conviventePersonId", "Contact"), ["site", "conviventePersonId"]))
 

@@ -11,7 +11,7 @@ from kintrace.functions import live
 
 from kintrace.config import CODES, Codes
 from kintrace.schemas import EXTRACTS, KEYS
-from kintrace.sources.extracts import Extracts
+from kintrace.sources.extracts import Extracts, drop_copies
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -131,7 +131,7 @@ def referential_check(t: Extracts) -> DataFrame:
     for table, refs in by_table.items():
         key = list(KEYS[table])
         cols = list(dict.fromkeys(c for c, _, _ in refs))
-        rows = t.table(table).select(*key, *[c for c in cols if c not in key]).dropDuplicates(key)
+        rows = drop_copies(t.table(table).select(*key, *[c for c in cols if c not in key]), table)
         present = t.table(table).select("site").distinct()
         for col, target, target_col in refs:
             per_value = (rows.filter(F.col(col).isNotNull()).groupBy("site", F.col(col).alias("_ref"))

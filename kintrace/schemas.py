@@ -82,6 +82,10 @@ KEYS: dict[str, tuple[str, ...] | None] = {
     "site_meta": None,
 }
 
+# Extracts that may deliver the same record more than once (exact copies).  The
+# others hold each record once, so they need no de-duplication shuffle.
+MAY_REPEAT = frozenset({"obs", "encounter", "relationship"})
+
 # The published line list, in column order.
 INDEX_CASE = struct(
     "id bigint, patient_id bigint, data_aceita ntz, data_testagem ntz, local_teste string, "

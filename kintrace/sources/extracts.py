@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kintrace.schemas import EXTRACTS, KEYS
+from kintrace.schemas import EXTRACTS, KEYS, MAY_REPEAT
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -61,11 +61,13 @@ def read_jdbc(spark: SparkSession, url: str, table: str, site: str, properties:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACTS[table].fields])
 
 
-def distinct_rows(df: DataFrame, table: str) -> DataFrame:
-    """Drops copies of a record.  Rows equal in the table's key are copies, so only the
-    key is compared; a table without a key compares whole rows."""
-    key = KEYS[table]
-    return df.dropDuplicates(list(key)) if key else df.distinct()
+def drop_copies(df: DataFrame, table: str) -> DataFrame:
+    """Drops copies of a record, for extracts that may deliver one twice.  Rows equal
+    in the table's key are copies, so only the key is compared; other extracts are
+    returned as they are (no shuffle)."""
+    if table not in MAY_REPEAT:
+        return df
+    return df.dropDuplicates(list(KEYS[table]))
 
 
 def open_sites(spark: SparkSession, sources: Mapping[str, str], tables: tuple[str, ...] = tuple(EXTRACTS),
