@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kintrace.schemas import EXTRACTS, KEYS
+from kintrace.session import reliable
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
@@ -45,19 +49,45 @@ def load_extracts(spark: SparkSession, paths: Sequence[str], table: str) -> Data
     return df.dropDuplicates(list(key)) if key else df.distinct()
 
 
-def write_by_site(df: DataFrame, target: str) -> None:
-    """Replaces the partitions of the sites present in `df` and leaves other sites alone.
+def _load_log(target: str) -> str:
+    return f"{target.rstrip('/')}/_loads"
 
-    Dynamic partition overwrite stages the new files and swaps partitions at job
-    commit, so a stopped load leaves the previous rows, and reloading an extract
-    gives the same table.
+
+def write_by_site(df: DataFrame, target: str) -> str:
+    """Adds the rows as a new load of every site present in `df`; returns the load id.
+
+    The rows go to new `site=.../load_id=...` folders (append only, nothing is
+    removed), and the load becomes current for those sites only when its log
+    rows are written after the data.  A stopped load is therefore never read,
+    and reloading an extract makes a new, identical current load.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("site").parquet(target))
+    spark = df.sparkSession
+    load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    staged = reliable(df)
+    (staged.withColumn("load_id", F.lit(load_id)).write.mode("append")
+     .partitionBy("site", "load_id").parquet(f"{target.rstrip('/')}/data"))
+    log = staged.select("site").distinct().withColumn("load_id", F.lit(load_id))
+    log.coalesce(1).write.mode("append").parquet(_load_log(target))
+    return load_id
+
+
+def current_loads(spark: SparkSession, target: str) -> list[tuple[str, str]]:
+    """(site, load_id) of each site's latest committed load: one small row per site."""
+    log = spark.read.parquet(_load_log(target))
+    return [(r["site"], r["load_id"]) for r in log.groupBy("site").agg(F.max("load_id").alias("load_id")).collect()]
 
 
 def read_loaded(spark: SparkSession, target: str, table: str) -> DataFrame:
-    return spark.read.schema(EXTRACTS[table]).parquet(target).select(*EXTRACTS[table].fieldNames())
+    """The current rows of a loaded table.  The filter names each site's current load,
+    so only those partition folders are read."""
+    schema = EXTRACTS[table]
+    data = (spark.read.schema(T.StructType([*schema.fields, T.StructField("load_id", T.StringType())]))
+            .option("basePath", f"{target.rstrip('/')}/data").parquet(f"{target.rstrip('/')}/data"))
+    current = current_loads(spark, target)
+    if not current:
+        return spark.createDataFrame([], schema)
+    keep = reduce(lambda a, b: a | b, [(F.col("site") == s) & (F.col("load_id") == lid) for s, lid in current])
+    return data.filter(keep).select(*schema.fieldNames())
 
 
 def ingest(spark: SparkSession, paths: Sequence[str], table: str, target: str) -> dict[str, str]:

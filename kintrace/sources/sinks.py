@@ -2,10 +2,11 @@
 
 `replace_table` materializes the result in the shared checkpoint folder, checks
 that it has rows, and only then replaces the target, so an empty or failed run
-leaves the previous table in place.  `publish` and `refresh` keep the table as
-immutable versions plus an append-only log: a version becomes current only once
-its log row is written, so a stop at any point leaves the last complete version
-current and a rerun starts from it.
+leaves the previous table in place.  Parquet targets are kept as immutable
+versions plus an append-only log (`publish`, `refresh`): a version becomes
+current only once its log row is written, so a stop at any point leaves the last
+complete version current and a rerun starts from it.  Nothing is ever deleted;
+old versions stay until the operator removes them.
 """
 
 from __future__ import annotations
@@ -47,21 +48,20 @@ def with_sync_date(df: DataFrame, now: dt.datetime | None = None, out: str = "sy
 
 
 def replace_table(df: DataFrame, path: str | None = None, jdbc: Mapping[str, str] | None = None,
-                  column_types: str | None = None, versioned: bool = False) -> bool:
+                  column_types: str | None = None) -> bool:
     """Replaces the target with `df` in one write; returns False and writes nothing when
-    `df` has no rows.  `jdbc` holds url, dbtable and connection options.
+    `df` has no rows.
 
-    A plain Parquet or JDBC overwrite removes the old rows before the new ones are
-    in place, so a stop during the write leaves the target empty until the rerun.
-    With `versioned=True` the rows become a new version of `path` (see `publish`)
-    and readers switch to it only once it is complete (`read_published`).
+    A Parquet `path` gets the rows as its next version (see `publish`); readers
+    switch to it with `read_published` only once it is complete.  `jdbc` holds
+    url, dbtable and connection options; the database table is dropped and
+    recreated with `column_types`, so a stop during that write leaves it empty
+    until the rerun.
     """
     staged = reliable(df)
     if staged.isEmpty():
         return False
-    if versioned:
-        publish(staged, path)
-    elif jdbc is not None:
+    if jdbc is not None:
         w = staged.write.mode("overwrite").format("jdbc")
         if column_types:
             w = w.option("createTableColumnTypes", column_types)
@@ -69,7 +69,7 @@ def replace_table(df: DataFrame, path: str | None = None, jdbc: Mapping[str, str
             w = w.option(k, v)
         w.save()
     else:
-        staged.write.mode("overwrite").parquet(path)
+        publish(staged, path)
     return True
 
 

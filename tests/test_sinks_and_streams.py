@@ -29,17 +29,8 @@ def test_replace_table_keeps_old_table_when_empty(spark):
     first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
     assert replace_table(first, path=target)
     assert not replace_table(first.filter("id > 5"), path=target)
-    assert rows(spark.read.parquet(target), "id", "v") == [(1, "a"), (2, "b")]
+    assert rows(read_published(spark, target), "id", "v") == [(1, "a"), (2, "b")]
     assert replace_table(first.filter("id = 2"), path=target)
-    assert rows(spark.read.parquet(target), "id") == [(2,)]
-
-
-def test_versioned_replace_switches_only_when_complete(spark):
-    target = f"{scratch()}/out"
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
-    assert replace_table(first, path=target, versioned=True)
-    assert not replace_table(first.limit(0), path=target, versioned=True)
-    assert replace_table(first.filter("id = 2"), path=target, versioned=True)
     assert rows(read_published(spark, target), "id") == [(2,)]
 
 
@@ -71,6 +62,9 @@ def test_ingest_rejects_other_schemas_and_reload_is_idempotent(spark):
     ingest(spark, [f"{base}/a", f"{base}/bad"], "obs", target)
     ingest(spark, [f"{base}/a"], "obs", target)
     got = read_loaded(spark, target, "obs")
+    # Only the current load's folders are read.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "load_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert got.columns == EXTRACTS["obs"].fieldNames()
     assert got.count() == 10 and got.select("site", "obs_id").distinct().count() == 10
 
@@ -191,7 +185,7 @@ def test_publish_skips_unreadable_sites_and_keeps_table_when_empty(spark):
     status, written = jobs.publish_index_case(spark, folders, target=target)
     st_rows = {r["site"]: (r["status"], r["reason"]) for r in status.collect()}
     assert st_rows[sites[2]] == ("skipped", "unreadable extract")
-    published = spark.read.parquet(target)
+    published = read_published(spark, target)
     assert set(r["us"] for r in published.select("us").distinct().collect()) <= set(sites[:2])
     assert written == (published.count() > 0)
     before = published.count()
@@ -199,7 +193,7 @@ def test_publish_skips_unreadable_sites_and_keeps_table_when_empty(spark):
     status2, written2 = jobs.publish_index_case(spark, {sites[0]: f"{base}/missing"}, target=target)
     assert not written2
     assert [r["reason"] for r in status2.collect()] == ["unreadable extract"]
-    assert spark.read.parquet(target).count() == before
+    assert read_published(spark, target).count() == before
 
 
 def test_refresh_stopped_before_commit_leaves_previous_version(spark, monkeypatch):
