@@ -71,6 +71,7 @@ def test_voided_patient_is_not_an_index_case(spark):
 
 
 def _users():
+    # A made-up field-worker account and name.
     return [{"user_id": 1, "site": "s1", "system_id": "w-1", "username": "worker1", "person_id": 900, "retired": 0}]
 
 
