@@ -99,17 +99,11 @@ def person_facts(t: Extracts, names: Sequence[str], params: ReportParams = DEFAU
     cols: list[Column] = []
     for n in names:
         cols += [F.when(flags[n], c) for c in fact_columns(n, specs[n], codes)]
-    named = [c.alias(name) for c, name in zip(cols, _names(names, codes))]
+    named = [c.alias(name) for c, name in zip(cols, [c for n in names for c in FACT_COLUMNS[n]])]
     out = wide.select(*KEY, *[f.alias(f"has_{n}") for n, f in flags.items()], *named)
     return out.filter(reduce(lambda a, b: a | b, [F.col(f"has_{n}") for n in names]))
 
 
-def _names(names: Sequence[str], codes: Codes) -> list[str]:
-    return [c for n in names for c in FACT_COLUMNS[n]]
-
-
-
-
 def single_fact(t: Extracts, name: str, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
     """The persons having one fact, with its columns only."""
     needs = ["baseline", "followup"] if name == "followup" else [name]
