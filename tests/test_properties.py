@@ -135,3 +135,12 @@ def test_lag_quantiles_are_within_one_percent_of_rank(spark, sf001):
             lo, hi = bisect.bisect_left(values, v - 1e-9), bisect.bisect_right(values, v + 1e-9)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (site, q)
+
+
+def test_line_list_plan_has_no_duplicated_subplans(spark):
+    # Each shared stage (index cases, allocation, person facts) is planned once; duplicated
+    # subplans showed up as several times this many shuffles.
+    df = jobs.site_contact_line_list(spark, str(data_dir() / "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 32
+    assert plan.count("FileScan parquet") <= 32
