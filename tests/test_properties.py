@@ -144,3 +144,36 @@ def test_line_list_plan_has_no_duplicated_subplans(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 32
     assert plan.count("FileScan parquet") <= 32
+
+
+def brute_followup(rows, start=dt.date(2024, 1, 1)):
+    """rows: (obs_id, person, day, hour, answer); baseline and follow-up by hand."""
+    def latest(mine):
+        if not mine:
+            return None
+        last = max(r[2] for r in mine)
+        valid = [r for r in mine if r[2] == last and r[4] in VALID]
+        return (max(valid, key=lambda r: (r[3], r[0]))[4], last) if valid else None
+
+    out = {}
+    for person in {r[1] for r in rows}:
+        mine = [r for r in rows if r[1] == person]
+        base = latest([r for r in mine if r[2] < start])
+        fu = latest(mine)
+        if fu and (base is None or fu[1] > base[1]):
+            out[person] = fu
+    return out
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(-3, 3), st.integers(0, 3),
+                          st.sampled_from([703, 664, 1067, 9999, None])), min_size=1, max_size=20))
+def test_fused_followup_matches_brute_force(spark, raw):
+    from kintrace.plans.person_facts import single_fact
+
+    rows = [(i, p, dt.date(2024, 1, 1) + dt.timedelta(days=d), h, a) for i, (p, d, h, a) in enumerate(raw, start=1)]
+    data = [obs(i, p, 23780, dt.datetime.combine(d, dt.time(h)), a) for i, p, d, h, a in rows]
+    t = extracts(spark, obs=data)
+    got = single_fact(t, "followup")
+    assert {r["person_id"]: (r["hivTestResultIdAfter"], r["hivTestDateAfter"]) for r in got.collect()} == \
+        brute_followup(rows)
