@@ -30,8 +30,14 @@ def _small_star(e: DataFrame, g: list[str]) -> DataFrame:
     return spokes.unionByName(hubs).filter(F.col("src") != F.col("dst"))
 
 
+def _are_stars(e: DataFrame, g: list[str]) -> bool:
+    # Every node is a centre (all neighbours larger) or a leaf (one neighbour, smaller).
+    ends = e.groupBy(*g, "src").agg(F.min("dst").alias("lo"), F.max("dst").alias("hi"))
+    return ends.filter((F.col("lo") < F.col("src")) & (F.col("hi") != F.col("lo"))).isEmpty()
+
+
 def connected_components(edges: DataFrame, group: Sequence[str] = ("site",), u: str = "person_a",
-                         v: str = "person_b", max_rounds: int = 100) -> DataFrame:
+                         v: str = "person_b") -> DataFrame:
     """Labels every node with the smallest node id of its connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
@@ -39,7 +45,8 @@ def connected_components(edges: DataFrame, group: Sequence[str] = ("site",), u:
     equi joins; the number of rounds grows with the logarithm of the node count,
     not with the diameter.  Each round's edge set is checkpointed to the shared
     checkpoint folder, so lineage stays short and a lost executor recomputes one
-    round.  Only an emptiness test per round reaches the driver.  Graphs are
+    round.  Rounds go on until every component is a star; only that test's outcome
+    reaches the driver.  Graphs are
     separate per `group` value.  Returns (*group, node, label).
     """
     checkpoint_dir(edges.sparkSession)
@@ -47,17 +54,8 @@ def connected_components(edges: DataFrame, group: Sequence[str] = ("site",), u:
     raw = edges.select(*g, F.col(u).alias("src"), F.col(v).alias("dst"))
     nodes = _both_ways(raw, g).select(*g, F.col("src").alias("node")).distinct()
     e = reliable(_both_ways(raw.filter(F.col("src") != F.col("dst")), g).distinct())
-    for _ in range(max_rounds):
-        nxt = reliable(_both_ways(_small_star(_both_ways(_large_star(e, g), g).distinct(), g), g).distinct())
-        diff = (nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), [*g, "src", "dst"],
-                                                         "full_outer")
-                .filter(F.col("_new").isNull() | F.col("_old").isNull()))
-        stable = diff.isEmpty()
-        e = nxt
-        if stable:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    while not _are_stars(e, g):
+        e = reliable(_both_ways(_small_star(_both_ways(_large_star(e, g), g).distinct(), g), g).distinct())
     # The edges now form one star per component, centred on its smallest node.
     label = e.groupBy(*g, "src").agg(F.min("dst").alias("m")).withColumnRenamed("src", "node")
     return (nodes.join(label, [*g, "node"], "left")

@@ -61,10 +61,13 @@ def configure(spark: SparkSession, input_bytes: int | None = None, cores: int |
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`)."""
+    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+
+    Where none is set, a folder beside the warehouse's tables serves, since all
+    executors reach the warehouse too.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
+    path = path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
