@@ -142,4 +142,7 @@ def judge(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",
 def keep_good(docs: DataFrame, labels: DataFrame, **options: int) -> DataFrame:
     """The documents that `judge` keeps, with all their columns."""
     whole = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
-    return judge(whole, labels, ("_row",), **options).filter("kept").select("_row.*")
+    # The row number keeps the optimizer from moving the filter below the projections, where it
+    # would compute every statistic anew at each use.
+    judged = judge(whole, labels, ("_row",), **options).withColumn("_at", F.monotonically_increasing_id())
+    return judged.filter(F.col("kept") & (F.col("_at") >= 0)).select("_row.*")
