@@ -188,8 +188,8 @@ def _parse(raw: bytes) -> Iterator[dict]:
 def read_records(packages: DataFrame) -> DataFrame:
     """All records of the packages in column `path`, read by range.
 
-    The indexes are read first and their entries spread evenly, so a large package
-    is read by many tasks.  `intact` tells whether a payload still has its digest;
+    The indexes are read first and their entries spread over tasks by the bytes they
+    cover, so a large package is read by many tasks.  `intact` tells whether a payload still has its digest;
     a revisit has no payload of its own.
     """
     schema = pa.schema([("path", pa.string()), *((n, pa.string()) for n in ("record_type", "record_id", "url", "refers_to",
@@ -216,4 +216,5 @@ def read_records(packages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     places = stored(record_places(packages), "places")
-    return places.repartitionByRange("path", "start").sortWithinPartitions("path", "start").mapInArrow(run, RECORDS)
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // PACKAGE_BYTES
+    return places.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start").mapInArrow(run, RECORDS)
