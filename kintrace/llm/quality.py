@@ -121,16 +121,8 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
     return d.select(*base, covered.cast("long").alias("n_repeat_words"))
 
 
-def judge(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",), min_words: int = 50,
-          max_repeated: int = 50, limit: int = LABELLED) -> DataFrame:
-    """Keeps or rejects every document by base rules and by its log-likelihood ratio.
-
-    Base rules fail texts of fewer than `min_words` words and those with more than
-    `max_repeated` percent of their words in repeated three-word windows.  The
-    others stay if their n-grams fit trusted text (labels doc_id, quality, toxic)
-    at least as well as the learned threshold asks.  Columns `keep`, then the
-    counts, score, base_failed and kept.  Null and empty texts fail the base rules.
-    """
+def _judged(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",), min_words: int = 50,
+            max_repeated: int = 50, limit: int = LABELLED) -> DataFrame:
     model = fit_text_model(docs, labels, limit)
     threshold = fit_threshold(docs, model)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
@@ -139,10 +131,22 @@ def judge(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
 
 
+def judge(docs: DataFrame, labels: DataFrame, **options: int) -> DataFrame:
+    """Keeps or rejects every document by base rules and by its log-likelihood ratio.
+
+    Base rules fail texts of fewer than `min_words` (50) words and those with more than
+    `max_repeated` (50) percent of their words in repeated three-word windows.  The
+    others stay if their n-grams fit trusted text (labels doc_id, quality, toxic)
+    at least as well as the learned threshold asks.  Returns doc_id, the
+    counts, score, base_failed and kept.  Null and empty texts fail the base rules.
+    """
+    return stored(_judged(docs, labels, **options), "judged")
+
+
 def keep_good(docs: DataFrame, labels: DataFrame, **options: int) -> DataFrame:
     """The documents that `judge` keeps, with all their columns."""
     whole = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
     # The row number keeps the optimizer from moving the filter below the projections, where it
     # would compute every statistic anew at each use.
-    judged = judge(whole, labels, ("_row",), **options).withColumn("_at", F.monotonically_increasing_id())
+    judged = _judged(whole, labels, ("_row",), **options).withColumn("_at", F.monotonically_increasing_id())
     return judged.filter(F.col("kept") & (F.col("_at") >= 0)).select("_row.*")

@@ -1,0 +1,20 @@
+import pytest
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    """Documents made up for the tests: copies, near copies, blank, null and long ones."""
+    words = [f"w{i * 7919 % 997}" for i in range(4000)]
+    say = lambda a, n: " ".join(words[a:a + n])
+    rows = [(1, say(0, 80), "s1"), (2, say(0, 80), "s1"), (3, say(0, 79) + " other", None), (4, None, "s2"), (5, "", "s2"),
+            (6, " \t\n ", "s1"), (7, say(100, 3000), "s1"), (8, "one", "s3"), (9, say(500, 60) + "\n" + say(500, 60), "s3"),
+            (10, "É " + say(40, 70) + "\n\nÉ", "s1")]
+    rows += [(20 + i, say(200 + 11 * i, 60 + i), f"s{i % 3}") for i in range(20)]
+    return spark.createDataFrame([(i, t, "xx", s, "extra") for i, t, s in rows], "doc_id long, text string, lang string, source string, kept string")
+
+
+@pytest.fixture(scope="module")
+def labels(spark):
+    """Made-up verdicts on some of the documents above."""
+    return spark.createDataFrame([(1, 1, 0), (2, 1, None), (9, 0, 0), (20, 1, 0), (21, 1, 1), (22, None, 0), (None, 1, 0)],
+                                 "doc_id long, quality int, toxic int")
