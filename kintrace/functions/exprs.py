@@ -69,13 +69,14 @@ def _yyyymmdd(d: Column) -> Column:
 
 
 def age_years(birthdate: ColumnOrName, as_of: dt.date | Column) -> Column:
-    """Completed years on `as_of`; a birthday on `as_of` counts.  NULL birthdate gives NULL.
+    """Completed years on `as_of`; a birthday on `as_of` counts.  NULL birthdate gives NULL,
+    and a birthdate less than a year after `as_of` gives 0.
 
     Born 29 February, a person turns a year older on 1 March in other years.
     """
     b = _col(birthdate)
     a = _lit_date(as_of)
-    return F.floor((_yyyymmdd(a) - _yyyymmdd(b)) / F.lit(10000)).cast("bigint")
+    return ((_yyyymmdd(a) - _yyyymmdd(b)) / F.lit(10000)).cast("bigint")
 
 
 def reporting_period(d: ColumnOrName, cutoff_day: int = 21, calendar: bool = False) -> Column:

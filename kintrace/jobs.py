@@ -1,5 +1,6 @@
 """Runnable jobs: each takes a session and the folder holding the site extracts
-("{root}/{table}.parquet") and returns the result as a lazy DataFrame.
+("{root}/{table}.parquet") and returns the result as a DataFrame.  Jobs that publish,
+load or stream, and those that cut lineage, run Spark jobs when called.
 
 Report dates default to the 2024 reporting year (window 2024-01-01 to
 2024-12-31, ages on 2024-12-31); pass `params` for another run, for example
@@ -19,8 +20,10 @@ from kintrace.plans import line_list as ll
 from kintrace.plans import monitoring as mo
 from kintrace.plans import person_facts as pf
 from kintrace.sources import site_meta as sm
-from kintrace.sources.extracts import Extracts
-from kintrace.sources.sinks import with_row_id, with_sync_date
+from kintrace.schemas import INDEX_CASE, INDEX_CASE_JDBC_TYPES
+from kintrace.session import reliable, scratch_path
+from kintrace.sources.extracts import Extracts, open_sites
+from kintrace.sources.sinks import read_published, replace_table, with_row_id, with_sync_date
 
 
 def _t(spark: SparkSession, root: str) -> Extracts:
@@ -221,12 +224,27 @@ def site_run_status(spark: SparkSession, root: str, params: ReportParams = DEFAU
     return ll.site_run_status(t, ll.site_contact_line_list(t, params))
 
 
-def index_case_report(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS,
-                      now=None) -> DataFrame:
-    """The consolidated line list in the published 40-column layout."""
-    t = _t(spark, root)
-    rows = ll.report_rows(t, ll.site_contact_line_list(t, params))
-    return ll.conform(with_sync_date(with_row_id(rows, ["us", "conviventePersonId"]), now))
+def _report(t: Extracts, params: ReportParams) -> DataFrame:
+    """The report's rows, without the ids and load time that publishing adds."""
+    return ll.report_rows(t, ll.site_contact_line_list(t, params))
+
+
+def _publish(rows: DataFrame, now, **target) -> bool:
+    report = ll.conform(with_sync_date(with_row_id(rows, ["us", "conviventePersonId"]), now))
+    return replace_table(report, column_types=INDEX_CASE_JDBC_TYPES, **target)
+
+
+def index_case_report(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS, now=None,
+                      target: str | None = None) -> DataFrame:
+    """Publishes the consolidated line list in its 40-column layout and reads the table back.
+
+    The table at `target` (a new scratch folder unless given) is replaced in one
+    write, and only when the report has rows; else its last version stays.
+    """
+    target = target or scratch_path(spark, "index_case_report")
+    _publish(_report(_t(spark, root), params), now, path=target)
+    table = read_published(spark, target)
+    return table if table is not None else spark.createDataFrame([], INDEX_CASE)
 
 
 def publish_index_case(spark: SparkSession, sources: dict[str, str], target: str | None = None,
@@ -236,13 +254,9 @@ def publish_index_case(spark: SparkSession, sources: dict[str, str], target: str
     report over the good sites, and replace the published table in one write when
     it has rows.  Returns the per-site run status and whether the table was written.
     """
-    from kintrace.schemas import INDEX_CASE_JDBC_TYPES
-    from kintrace.sources.extracts import open_sites
-    from kintrace.sources.sinks import replace_table
     t, unreadable = open_sites(spark, sources)
-    line = ll.site_contact_line_list(t, params)
-    report = ll.conform(with_sync_date(with_row_id(ll.report_rows(t, line), ["us", "conviventePersonId"]), now))
-    written = replace_table(report, path=target, jdbc=jdbc, column_types=INDEX_CASE_JDBC_TYPES)
+    line = reliable(ll.site_contact_line_list(t, params))
+    written = _publish(ll.report_rows(t, line), now, **({"path": target} if jdbc is None else {"jdbc": jdbc}))
     return ll.site_run_status(t, line, unreadable=unreadable), written
 
 
@@ -253,23 +267,24 @@ def followup_positive_not_on_treatment(spark: SparkSession, root: str,
 
 
 def overdue_followup_contacts(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    return ll.overdue_followup_contacts(index_case_report(spark, root, params), params)
+    return ll.overdue_followup_contacts(_report(_t(spark, root), params), params)
 
 
 def report_summary_by_district(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    return ll.report_summary_by_district(index_case_report(spark, root, params))
+    return ll.report_summary_by_district(_report(_t(spark, root), params))
 
 
 def contact_cascade_by_worker(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    return ll.contact_cascade_by_worker(index_case_report(spark, root, params))
+    return ll.contact_cascade_by_worker(_report(_t(spark, root), params))
 
 
 def contact_testing_delay(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    return ll.contact_testing_delay(index_case_report(spark, root, params))
+    return ll.contact_testing_delay(_report(_t(spark, root), params))
 
 
 def index_yield_by_origin(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    return ll.index_yield_by_origin(index_case_report(spark, root, params))
+    t = _t(spark, root)
+    return ll.index_yield_by_origin(_report(t, params), ic.index_cases(t, params))
 
 
 # -- load checks and monitoring -----------------------------------------------------
@@ -315,7 +330,6 @@ def _obs_path(root: str) -> str:
 def obs_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Loads the obs extract into a site-partitioned table (a new folder under the
     checkpoint folder unless `target` is given) and reads it back."""
-    from kintrace.session import scratch_path
     from kintrace.sources.ingest import ingest, read_loaded
     target = target or scratch_path(spark, "obs_ingest")
     rejected = ingest(spark, [_obs_path(root)], "obs", target)
@@ -326,30 +340,27 @@ def obs_ingest(spark: SparkSession, root: str, target: str | None = None) -> Dat
 
 def obs_stream_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Streams the obs files under `root` into a deduplicated table until caught up."""
-    from kintrace.session import scratch_path
     from kintrace.streaming import obs_stream as st
     base = target or scratch_path(spark, "obs_stream_ingest")
-    q = st.start_obs_ingest(st.obs_stream(spark, root, "obs.parquet"), f"{base}/table", f"{base}/_checkpoint")
+    q = st.start_obs_ingest(st.obs_table_stream(spark, _obs_path(root)), f"{base}/table", f"{base}/_checkpoint")
     q.awaitTermination()
     return st.read_ingested(spark, f"{base}/table")
 
 
 def obs_stream_latest_test(spark: SparkSession, root: str, target: str | None = None,
                            params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    from kintrace.session import scratch_path
     from kintrace.streaming import obs_stream as st
     base = target or scratch_path(spark, "obs_stream_latest_test")
-    q = st.start_latest_test(st.obs_stream(spark, root, "obs.parquet"), f"{base}/changes", f"{base}/_checkpoint",
+    q = st.start_latest_test(st.obs_table_stream(spark, _obs_path(root)), f"{base}/changes", f"{base}/_checkpoint",
                              params)
     q.awaitTermination()
     return st.latest_test_view(spark, f"{base}/changes")
 
 
 def allocation_stream_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    from kintrace.session import scratch_path
     from kintrace.streaming import obs_stream as st
     base = target or scratch_path(spark, "allocation_stream_counts")
-    q = st.start_allocation_counts(st.obs_stream(spark, root, "obs.parquet"), f"{base}/changes",
+    q = st.start_allocation_counts(st.obs_table_stream(spark, _obs_path(root)), f"{base}/changes",
                                    f"{base}/_checkpoint")
     q.awaitTermination()
     return st.allocation_counts_view(spark, f"{base}/changes")
@@ -358,8 +369,6 @@ def allocation_stream_counts(spark: SparkSession, root: str, target: str | None
 def index_case_incremental_refresh(spark: SparkSession, root: str, target: str | None = None,
                                    params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Merges the current report into the versioned table `target` and returns the table."""
-    from kintrace.schemas import INDEX_CASE
-    from kintrace.session import scratch_path
     from kintrace.sources.sinks import refresh
     target = target or scratch_path(spark, "index_case")
     t = _t(spark, root)

@@ -67,9 +67,10 @@ def index_allocation(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes:
     names = (t.person_name.select("site", F.col("person_id").alias("user_person_id"), "person_name_id",
                                   "given_name", "middle_name", "family_name", F.col("voided").alias("name_voided"))
              .join(users.select("site", "user_person_id"), ["site", "user_person_id"], "left_semi"))
+    # Few accounts per site: with their names they are one small table, and no allocation is shuffled by worker.
+    named = small(users.join(names, ["site", "user_person_id"], "left").withColumn("_tk", text_key("system_id")).drop("system_id"))
     rows = (marked.withColumn("_tk", text_key("value_text"))
-            .join(users.withColumn("_tk", text_key("system_id")).drop("system_id"), ["site", "_tk"], "left")
-            .join(names, ["site", "user_person_id"], "left"))
+            .join(named, ["site", "_tk"], "left"))
     best = pick_on_last_day(
         rows, ["site", "person_id"], "obs_datetime", ~F.col("_parent"), F.col("person_name_id").isNotNull(),
         [descending("obs_datetime"), -F.col("obs_id"), nulls_last("username"), F.col("username"),
@@ -87,17 +88,16 @@ def allocation_reporting_period(allocation: DataFrame) -> DataFrame:
 
 def worker_allocation_load(allocation: DataFrame) -> DataFrame:
     """Distinct allocated persons per worker and reporting month (NULL username is a group)."""
-    return (allocation_reporting_period(allocation.select("site", "person_id", "allocationDate"))
-            .join(allocation.select("site", "person_id", "allocatedToUserName"), ["site", "person_id"])
+    return (allocation.withColumn("periodo_alocacao", reporting_period("allocationDate"))
             .groupBy("site", "allocatedToUserName", "periodo_alocacao")
             .agg(F.count_distinct("person_id").alias("n_patients")))
 
 
 def not_found_events(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
     """(site, person_id, _events): each not-found reason of a person, under any question,
-    with the last day it was recorded up to the monitoring date."""
+    with the last day it was recorded in the window (no allocation is earlier)."""
     reasons = (t.obs.filter(live() & F.col("value_coded").isin(*codes.not_found_labels)
-                            & in_days("obs_datetime", end=params.monitoring))
+                            & in_days("obs_datetime", params.start, params.monitoring))
                .select("site", "person_id", decode("value_coded", codes.not_found_labels).alias("label"),
                        F.to_date("obs_datetime").alias("day")))
     return events_by_key(reasons, ["site", "person_id"], "label", "day")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kintrace.functions import live
+from kintrace.functions import in_days, live
 
 from kintrace.config import CODES, Codes
 from kintrace.schemas import EXTRACTS, KEYS
@@ -42,7 +43,7 @@ def testing_cascade_by_month(t: Extracts, year: int = 2024, codes: Codes = CODES
     """Distinct persons offered, accepting, tested and positive per site and month."""
     c, v = F.col("concept_id"), F.col("value_coded")
     tested = c.isin(*codes.hiv_result) & v.isin(*codes.valid_results)
-    obs = (t.obs.filter(live() & (F.year("obs_datetime") == year)
+    obs = (t.obs.filter(live() & in_days("obs_datetime", dt.date(year, 1, 1), dt.date(year, 12, 31))
                         & c.isin(codes.test_offered, codes.test_accepted, *codes.hiv_result))
            .select("site", _month("obs_datetime").alias("month"), "person_id",
                    ((c == codes.test_offered) & (v == codes.yes)).alias("o"),
@@ -85,6 +86,7 @@ def approx_tested_persons_by_month(t: Extracts, years: tuple[int, ...] = (2023,
                                    codes: Codes = CODES) -> DataFrame:
     """HyperLogLog++ estimate of distinct tested persons per site and month."""
     obs = t.obs.filter(live() & F.col("concept_id").isin(*codes.hiv_result)
+                       & in_days("obs_datetime", dt.date(min(years), 1, 1), dt.date(max(years), 12, 31))
                        & F.year("obs_datetime").isin(*years))
     return (obs.groupBy("site", _month("obs_datetime").alias("month"))
             .agg(F.approx_count_distinct("person_id", rsd).cast("double").alias("est_persons")))

@@ -90,7 +90,9 @@ def person_facts(t: Extracts, names: Sequence[str], params: ReportParams = DEFAU
     """
     specs = fact_specs(params, codes)
     chosen = [specs[n] for n in names]
-    obs = t.obs.filter(live() & F.col("concept_id").isin(*_questions(names, codes)))
+    # Each fact's own questions and dates, so that the scan skips other years too.
+    wanted = reduce(lambda a, b: a | b, [s.where for s in chosen])
+    obs = t.obs.filter(live() & F.col("concept_id").isin(*_questions(names, codes)) & wanted)
     wide = latest_facts(obs, KEY, chosen)
     flags = {n: F.coalesce(specs[n].present(), F.lit(False)) for n in names}
     if "followup" in names and "baseline" in names:

@@ -99,17 +99,17 @@ INDEX_CASE = struct(
     "personIndexGender string, personIndexAge bigint, nidIndex string, indexAddress string, "
     "telefone string, us string, periodo_alocacao string, sync_date timestamp, distrito string")
 
-# Column widths of the published table at a JDBC sink.
+# Column widths of the published table at a JDBC sink; long texts take the database's own text type.
 INDEX_CASE_JDBC_TYPES = (
     "id BIGINT, patient_id BIGINT, data_aceita TIMESTAMP, data_testagem TIMESTAMP, "
     "local_teste VARCHAR(255), indexOrigemCi VARCHAR(255), conviventePersonId BIGINT, relationship INT, "
     "relacionamentoComIndice VARCHAR(50), hivTestResultId INT, hivTestResult VARCHAR(50), "
     "hivTestDate DATE, allocationDate DATE, allocatedToUserName VARCHAR(255), "
     "allocatedToPersonName VARCHAR(152), testOferred VARCHAR(3), obsTesteOferedDate TIMESTAMP, "
-    "testAccepted VARCHAR(3), obsTesteAcceptedDate TIMESTAMP, nidContact CLOB, "
+    "testAccepted VARCHAR(3), obsTesteAcceptedDate TIMESTAMP, "
     "hivTestResultIdAfter INT, hivTestResultAfter VARCHAR(125), hivTestDateAfter DATE, "
-    "artStartDate DATE, notFoundReason VARCHAR(256), referredHFName CLOB, personContactAge BIGINT, "
+    "artStartDate DATE, notFoundReason VARCHAR(256), personContactAge BIGINT, "
     "personContactName VARCHAR(152), personIndexName VARCHAR(152), personContactId BIGINT, "
     "personContactGender VARCHAR(50), personIndexGender VARCHAR(50), personIndexAge BIGINT, "
-    "nidIndex VARCHAR(50), indexAddress CLOB, telefone VARCHAR(50), us VARCHAR(255), "
+    "nidIndex VARCHAR(50), telefone VARCHAR(50), us VARCHAR(255), "
     "periodo_alocacao VARCHAR(255), sync_date TIMESTAMP, distrito VARCHAR(255)")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans are written for.  AQE re-plans joins and coalesces shuffle
@@ -21,13 +20,14 @@ RECOMMENDED_CONF = {
     # and the plans grow without bound while pruning nothing (all sites are read).
     # Filters on `site` itself still prune folders statically.
     "spark.sql.optimizer.dynamicPartitionPruning.enabled": "false",
+    # Stream de-duplication keeps every key seen; RocksDB keeps that state on local disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 # Target size of one shuffle partition after adaptive coalescing.
 ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
-# Beyond this the map-output bookkeeping on the driver costs more than larger partitions.
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def scale_conf(input_bytes: int, cores: int) -> dict[str, str]:
@@ -37,15 +37,12 @@ def scale_conf(input_bytes: int, cores: int) -> dict[str, str]:
     the advisory size) so that the largest shuffle, that of the observation table,
     has partitions of about the advisory size and no task spills excessively.
     """
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(cores * 2, -(-input_bytes // ADVISORY_PARTITION_BYTES)))
+    partitions = max(cores * 2, -(-input_bytes // ADVISORY_PARTITION_BYTES))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
         "spark.sql.files.maxPartitionBytes": str(ADVISORY_PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * ADVISORY_PARTITION_BYTES),
-        # Stream de-duplication keeps every key seen; RocksDB keeps that state on local disk.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
@@ -79,13 +76,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def reliable(df: DataFrame) -> DataFrame:
-    """Checkpoints `df` to the shared checkpoint folder, computing it only once.
+    """Checkpoints `df` to the shared checkpoint folder, computing it once.
 
-    The rows are kept (memory, then disk) while the checkpoint is written, since
-    writing a checkpoint otherwise recomputes its input.  The result no longer
-    depends on its lineage, so a lost executor rereads the checkpoint.
+    The result no longer depends on its lineage, so a lost executor rereads the
+    checkpoint.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

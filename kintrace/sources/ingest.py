@@ -7,12 +7,12 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kintrace.schemas import EXTRACTS, KEYS
-from kintrace.session import reliable
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
@@ -53,46 +53,52 @@ def _load_log(target: str) -> str:
     return f"{target.rstrip('/')}/_loads"
 
 
-def write_by_site(df: DataFrame, target: str) -> str:
-    """Adds the rows as a new load of every site present in `df`; returns the load id.
+def committed_loads(spark: SparkSession, target: str) -> list[str]:
+    """Ids of the finished loads, one small row each; none for a new table."""
+    try:
+        return sorted(r[0] for r in spark.read.parquet(_load_log(target)).select("load_id").distinct().collect())
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
-    The rows go to new `site=.../load_id=...` folders (append only, nothing is
-    removed), and the load becomes current for those sites only when its log
-    rows are written after the data.  A stopped load is therefore never read,
-    and reloading an extract makes a new, identical current load.
+
+def add_load(df: DataFrame, target: str, table: str) -> str:
+    """Adds the rows of `df` that the table lacks; returns the load's id.
+
+    Rows whose key is already there are copies and stay out, so deliveries may be
+    split, repeated or come in any order.  The new rows go to `site=.../load_id=...`
+    folders (append only, nothing is removed), range-partitioned so that a task
+    writes to few sites.  They count once the log names the load, after its data:
+    a stopped load is never read, and its rerun adds the rows anew.
     """
-    spark = df.sparkSession
+    spark, key = df.sparkSession, list(KEYS[table] or df.columns)
     load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    staged = reliable(df)
-    (staged.withColumn("load_id", F.lit(load_id)).write.mode("append")
+    if committed_loads(spark, target):
+        df = df.join(read_loaded(spark, target, table).select(*key), key, "left_anti")
+    (df.repartitionByRange(*key).withColumn("load_id", F.lit(load_id)).write.mode("append")
      .partitionBy("site", "load_id").parquet(f"{target.rstrip('/')}/data"))
-    log = staged.select("site").distinct().withColumn("load_id", F.lit(load_id))
-    log.coalesce(1).write.mode("append").parquet(_load_log(target))
+    spark.createDataFrame([(load_id,)], "load_id string").coalesce(1).write.mode("append").parquet(_load_log(target))
     return load_id
 
 
-def current_loads(spark: SparkSession, target: str) -> list[tuple[str, str]]:
-    """(site, load_id) of each site's latest committed load: one small row per site."""
-    log = spark.read.parquet(_load_log(target))
-    return [(r["site"], r["load_id"]) for r in log.groupBy("site").agg(F.max("load_id").alias("load_id")).collect()]
-
-
 def read_loaded(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """The current rows of a loaded table.  The filter names each site's current load,
-    so only those partition folders are read."""
-    schema = EXTRACTS[table]
+    """The rows of all finished loads.  The filter names the loads, so folders of
+    stopped ones are not read."""
+    schema, loads = EXTRACTS[table], committed_loads(spark, target)
+    if not loads:
+        return spark.createDataFrame([], schema)
     data = (spark.read.schema(T.StructType([*schema.fields, T.StructField("load_id", T.StringType())]))
             .option("basePath", f"{target.rstrip('/')}/data").parquet(f"{target.rstrip('/')}/data"))
-    current = current_loads(spark, target)
-    if not current:
-        return spark.createDataFrame([], schema)
-    keep = reduce(lambda a, b: a | b, [(F.col("site") == s) & (F.col("load_id") == lid) for s, lid in current])
-    return data.filter(keep).select(*schema.fieldNames())
+    return data.filter(F.col("load_id").isin(loads)).select(*schema.fieldNames())
 
 
 def ingest(spark: SparkSession, paths: Sequence[str], table: str, target: str) -> dict[str, str]:
-    """Loads extracts into `target`; returns the rejected paths with reasons."""
+    """Loads extracts into `target`; returns the rejected paths with reasons.
+
+    Rejected files change nothing: what was loaded before stays.
+    """
     accepted, rejected = check_files(spark, paths, table)
     if accepted:
-        write_by_site(load_extracts(spark, accepted, table), target)
+        add_load(load_extracts(spark, accepted, table), target, table)
     return rejected

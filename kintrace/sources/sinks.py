@@ -96,12 +96,23 @@ def read_published(spark: SparkSession, target: str) -> DataFrame | None:
     return None if cur is None else spark.read.parquet(cur[1])
 
 
-def publish(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> tuple[int, str]:
-    """Writes `df` as the next version of `target` and commits it in the log."""
-    spark = df.sparkSession
+def _next_version(spark: SparkSession, target: str) -> tuple[int, str]:
     cur = current_version(spark, target)
     version = 1 if cur is None else cur[0] + 1
-    path = f"{target.rstrip('/')}/data/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    return version, f"{target.rstrip('/')}/data/v{version:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def read_changes(spark: SparkSession, target: str) -> DataFrame:
+    """Changes per site of every committed refresh; those of stopped refreshes are left out."""
+    return (spark.read.parquet(f"{target.rstrip('/')}/_changes")
+            .join(spark.read.parquet(_log_path(target)).select("path"), "path", "left_semi").drop("path"))
+
+
+def publish(df: DataFrame, target: str, partition_by: Sequence[str] = (),
+            place: tuple[int, str] | None = None) -> tuple[int, str]:
+    """Writes `df` as the next version of `target` and commits it in the log."""
+    spark = df.sparkSession
+    version, path = place or _next_version(spark, target)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -118,7 +129,7 @@ def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order:
     New keys are inserted with new ids after the current maximum, changed rows are
     updated (same id, new sync_date), vanished keys are deleted, and unchanged rows
     keep id and sync_date.  Returns (table, changes); `changes` counts the actions
-    per `site` and is appended to `<target>/_changes` with the version.
+    per `site`; `read_changes` returns those of all refreshes with their version.
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
@@ -148,8 +159,10 @@ def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order:
             .unionByName(gone, allowMissingColumns=True)
     merged = reliable(merged)
     table = merged.filter(F.col("_action") != "delete").drop("_action")
-    version, _ = publish(table, target)
+    version, path = _next_version(spark, target)
     changes = (merged.groupBy(site).pivot("_action", ["insert", "update", "delete", "keep"]).count()
                .na.fill(0).withColumn("version", F.lit(version)))
-    changes.write.mode("append").parquet(f"{target.rstrip('/')}/_changes")
+    # The record comes first and names the version's path: it counts once that version is committed.
+    changes.withColumn("path", F.lit(path)).write.mode("append").parquet(f"{target.rstrip('/')}/_changes")
+    publish(table, target, place=(version, path))
     return spark.read.parquet(current_version(spark, target)[1]), changes

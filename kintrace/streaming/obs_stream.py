@@ -3,7 +3,7 @@ running allocation counts.
 
 Rows may arrive in any order, repeated, and long after their event time, so no
 watermark drops anything: deduplication state keeps every (site, obs_id) seen
-(use the RocksDB state store provider for state beyond memory), and the
+(in RocksDB, so on disk), and the
 aggregates are monotone (a maximum, a count of distinct rows), so replaying a
 micro-batch after a restart changes nothing.  Progress and state live in each
 query's checkpoint folder.
@@ -11,6 +11,7 @@ query's checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.functions import live, reporting_period
 from kintrace.schemas import EXTRACTS
+from kintrace.session import RECOMMENDED_CONF
+
+# Change logs of the two running results.
+LATEST_TEST = ("site string, person_id bigint, "
+               "w struct<day: date, ok: boolean, ts: timestamp_ntz, obs_id: bigint, value_coded: int>")
+ALLOCATION_COUNTS = "site string, periodo_alocacao string, n_allocations bigint"
 
 
 def obs_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -36,6 +43,12 @@ def obs_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
+def use_rocksdb(spark: SparkSession) -> None:
+    """State grows with every key seen, so it belongs on disk, not in executor memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+
+
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
 
@@ -47,6 +60,7 @@ def start_obs_ingest(stream: DataFrame, target: str, checkpoint: str, once: bool
     loses nor repeats rows; the dedup state remembers keys across batches.
     """
     dedup = stream.dropDuplicates(["site", "obs_id"])
+    use_rocksdb(stream.sparkSession)
     w = (dedup.writeStream.format("parquet").outputMode("append").partitionBy("site")
          .option("checkpointLocation", checkpoint).option("path", target))
     return _trigger(w, once).start()
@@ -56,6 +70,25 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(EXTRACTS["obs"]).parquet(target).select(*EXTRACTS["obs"].fieldNames())
 
 
+def obs_table_stream(spark: SparkSession, table: str) -> DataFrame:
+    """Streams an obs table, whether it is one Parquet file or a folder of part files.
+
+    The last letter is given as a pattern, since the file source takes a single
+    file only where a pattern matches it.
+    """
+    return obs_stream(spark, f"{table[:-1]}[{table[-1]}]")
+
+
+def _read_log(spark: SparkSession, changelog: str, schema: str) -> DataFrame:
+    """The change log; empty as long as no batch has written to it."""
+    try:
+        return spark.read.schema(schema).parquet(changelog)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _append_batches(changelog: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(changelog)
@@ -72,6 +105,7 @@ def start_latest_test(stream: DataFrame, changelog: str, checkpoint: str, params
     state = hiv.groupBy("site", "person_id").agg(
         F.max(F.struct(F.to_date("obs_datetime").alias("day"), ok.alias("ok"), F.col("obs_datetime").alias("ts"),
                        F.col("obs_id").alias("obs_id"), F.col("value_coded").alias("value_coded"))).alias("w"))
+    use_rocksdb(stream.sparkSession)
     w = (state.writeStream.outputMode("update").foreachBatch(_append_batches(changelog))
          .option("checkpointLocation", checkpoint))
     return _trigger(w, once).start()
@@ -79,7 +113,7 @@ def start_latest_test(stream: DataFrame, changelog: str, checkpoint: str, params
 
 def latest_test_view(spark: SparkSession, changelog: str) -> DataFrame:
     """Current result per person: the greatest state ever emitted (states only grow)."""
-    cur = spark.read.parquet(changelog).groupBy("site", "person_id").agg(F.max("w").alias("w"))
+    cur = _read_log(spark, changelog, LATEST_TEST).groupBy("site", "person_id").agg(F.max("w").alias("w"))
     return cur.filter(F.col("w.ok")).select("site", "person_id", F.col("w.value_coded").alias("result"),
                                             F.col("w.day").alias("result_day"))
 
@@ -92,6 +126,7 @@ def start_allocation_counts(stream: DataFrame, changelog: str, checkpoint: str,
              .dropDuplicates(["site", "obs_id"])
              .withColumn("periodo_alocacao", reporting_period(F.to_date("obs_datetime"))))
     counts = alloc.groupBy("site", "periodo_alocacao").agg(F.count(F.lit(1)).alias("n_allocations"))
+    use_rocksdb(stream.sparkSession)
     w = (counts.writeStream.outputMode("update").foreachBatch(_append_batches(changelog))
          .option("checkpointLocation", checkpoint))
     return _trigger(w, once).start()
@@ -99,5 +134,5 @@ def start_allocation_counts(stream: DataFrame, changelog: str, checkpoint: str,
 
 def allocation_counts_view(spark: SparkSession, changelog: str) -> DataFrame:
     """Current count per (site, month): the greatest count emitted (counts only grow)."""
-    return (spark.read.parquet(changelog).groupBy("site", "periodo_alocacao")
+    return (_read_log(spark, changelog, ALLOCATION_COUNTS).groupBy("site", "periodo_alocacao")
             .agg(F.max("n_allocations").alias("n_allocations")))

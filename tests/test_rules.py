@@ -118,6 +118,7 @@ def test_ages_count_a_birthday_on_the_day(spark):
     assert got == [15, 14, None, 16]
     feb = spark.createDataFrame([(dt.date(2008, 2, 29),)], "b date")
     assert feb.select(age_years("b", dt.date(2023, 2, 28))).first()[0] == 14
+    assert feb.select(age_years("b", dt.date(2008, 2, 1))).first()[0] == 0
 
 
 def test_blank_labels_names_and_addresses(spark):

@@ -62,13 +62,49 @@ def test_ingest_rejects_other_schemas_and_reload_is_idempotent(spark):
     ingest(spark, [f"{base}/a", f"{base}/bad"], "obs", target)
     ingest(spark, [f"{base}/a"], "obs", target)
     got = read_loaded(spark, target, "obs")
-    # Only the current load's folders are read.
+    # Only folders of finished loads are read.
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "load_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert got.columns == EXTRACTS["obs"].fieldNames()
     assert got.count() == 10 and got.select("site", "obs_id").distinct().count() == 10
 
 
+def test_split_repeated_and_partly_rejected_loads_lose_nothing(spark):
+    base = scratch()
+    _obs_file(spark, base, "a", _some_obs(1, 10) + _some_obs(1, 10, site="s2"))
+    _obs_file(spark, base, "b", _some_obs(8, 10))
+    spark.createDataFrame([(1, "s1")], "obs_id bigint, site string").write.parquet(f"{base}/bad")
+    for order in (("a", "b"), ("b", "a", "b"), ("a", "b", "bad", "a")):
+        target = f"{base}/{'-'.join(order)}"
+        for name in order:
+            ingest(spark, [f"{base}/{name}"], "obs", target)
+        got = [tuple(r) for r in read_loaded(spark, target, "obs").select("site", "obs_id").collect()]
+        assert sorted(got) == [("s1", i) for i in range(1, 18)] + [("s2", i) for i in range(1, 11)]
+
+
+def test_streams_read_single_files_and_folders_alike(spark):
+    rows = _some_obs(1, 30) + [obs(100 + i, i, 1912, D(2024, 2, 1 + i), value_text="w1") for i in range(5)]
+    found = []
+    for parts in (0, 3):
+        root = scratch()
+        df = frame(spark, "obs", rows)
+        if parts:
+            df.repartition(parts).write.parquet(f"{root}/obs.parquet")
+        else:
+            df.coalesce(1).write.parquet(f"{root}/part")
+            next(Path(f"{root}/part").glob("*.parquet")).rename(f"{root}/obs.parquet")
+        found.append([sorted(map(tuple, f(spark, root).collect()), key=repr) for f in (
+            jobs.obs_stream_ingest, jobs.obs_stream_latest_test, jobs.allocation_stream_counts)])
+    assert found[0] == found[1] and all(found[0])
+
+
+def test_streams_without_matching_rows_are_empty(spark):
+    root = scratch()
+    frame(spark, "obs", [obs(1, 1, 5089, D(2024, 1, 1), 1)]).write.parquet(f"{root}/obs.parquet")
+    assert jobs.obs_stream_latest_test(spark, root).count() == 0
+    assert jobs.allocation_stream_counts(spark, root).count() == 0
+
+
 def test_stream_ingest_dedups_across_batches_and_restarts(spark):
     base = scratch()
     src, out, ck = f"{base}/in", f"{base}/out", f"{base}/ck"
@@ -207,7 +243,7 @@ def test_refresh_stopped_before_commit_leaves_previous_version(spark, monkeypatc
 
     real = sinks.publish
 
-    def stop_after_data(df, tgt, partition_by=()):
+    def stop_after_data(df, tgt, partition_by=(), place=None):
         spark_ = df.sparkSession
         cur = sinks.current_version(spark_, tgt)
         df.write.parquet(f"{tgt.rstrip('/')}/data/v{cur[0] + 1:06d}-stopped")
@@ -225,6 +261,8 @@ def test_refresh_stopped_before_commit_leaves_previous_version(spark, monkeypatc
     got = again.collect()
     assert sorted((r["conviventePersonId"], r["v"]) for r in got) == [(i, "x") for i in range(5)]
     assert {r["conviventePersonId"]: r["id"] for r in got} == ids
+    # The stopped run's change record doesn't count; the rerun has one of its own.
+    assert rows(sinks.read_changes(spark, target), "version", "insert", "update") == [(1, 5, 0), (2, 0, 5)]
 
 
 def test_site_partitioned_layout_gives_the_same_report(spark):
