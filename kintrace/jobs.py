@@ -278,6 +278,14 @@ def contact_cascade_by_worker(spark: SparkSession, root: str, params: ReportPara
     return ll.contact_cascade_by_worker(_report(_t(spark, root), params))
 
 
+def contact_followup_by_relationship(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    return ll.contact_followup_by_relationship(_report(_t(spark, root), params))
+
+
+def index_case_load_check(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    return ll.index_case_load_check(_report(_t(spark, root), params))
+
+
 def contact_testing_delay(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     return ll.contact_testing_delay(_report(_t(spark, root), params))
 

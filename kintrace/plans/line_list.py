@@ -161,8 +161,18 @@ def contact_cascade_by_worker(report: DataFrame, codes: Codes = CODES) -> DataFr
     """Follow-up cascade of the listed contacts per field worker and reporting month:
     contacts, offered, accepted, with a follow-up result, positive, and not found.
     A contact without allocation forms the NULL worker and month group."""
+    return _cascade(report, ["us", "allocatedToUserName", "periodo_alocacao"], codes)
+
+
+def contact_followup_by_relationship(report: DataFrame, codes: Codes = CODES) -> DataFrame:
+    """The same cascade per site, reporting month, relationship type and label, such as
+    partners against children.  A missing month or label forms its own group."""
+    return _cascade(report, ["us", "periodo_alocacao", "relationship", "relacionamentoComIndice"], codes)
+
+
+def _cascade(report: DataFrame, by: list[str], codes: Codes) -> DataFrame:
     after = F.col("hivTestResultIdAfter")
-    return report.groupBy("us", "allocatedToUserName", "periodo_alocacao").agg(
+    return report.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_contacts"),
         F.count(F.when(F.col("testOferred") == "Sim", 1)).alias("n_offered"),
         F.count(F.when(F.col("testAccepted") == "Sim", 1)).alias("n_accepted"),
@@ -171,6 +181,30 @@ def contact_cascade_by_worker(report: DataFrame, codes: Codes = CODES) -> DataFr
         F.count("notFoundReason").alias("n_not_found"))
 
 
+# What a column of the published table holds: characters, bytes of long texts, or the largest number.
+TEXT_SIZES = {
+    "local_teste": 255, "indexOrigemCi": 255, "allocatedToUserName": 255, "us": 255, "periodo_alocacao": 255, "distrito": 255,
+    "notFoundReason": 256, "allocatedToPersonName": 152, "personContactName": 152, "personIndexName": 152,
+    "hivTestResultAfter": 125, "relacionamentoComIndice": 50, "hivTestResult": 50, "personContactGender": 50,
+    "personIndexGender": 50, "nidIndex": 50, "telefone": 50, "testOferred": 3, "testAccepted": 3,
+}
+BYTE_SIZES = {"nidContact": 65535, "referredHFName": 65535, "indexAddress": 65535}
+NUMBERS = {"patient_id": 2147483647, "conviventePersonId": 2147483647, "personContactId": 2147483647}
+
+
+def index_case_load_check(report: DataFrame) -> DataFrame:
+    """Whether every value of the report fits its column of the target table: per column
+    the limit, the largest size or number found (NULL without values), and the rows above
+    the limit.  One pass over the report; its single row is then turned into one per column."""
+    sizes = [(c, n, F.char_length(c)) for c, n in TEXT_SIZES.items()]
+    sizes += [(c, n, F.octet_length(c)) for c, n in BYTE_SIZES.items()]
+    sizes += [(c, n, F.col(c)) for c, n in NUMBERS.items()]
+    found = report.agg(*[F.struct(F.lit(c).alias("column_name"), F.lit(n).cast("bigint").alias("size_limit"),
+                                  F.max(v).cast("bigint").alias("largest"), F.count(F.when(v > n, 1)).alias("n_too_large")).alias(c)
+                         for c, n, v in sizes])
+    return found.select(F.inline(F.array(*[c for c, _, _ in sizes])))
+
+
 def contact_testing_delay(report: DataFrame, within_days: int = 30) -> DataFrame:
     """Days from the index case's form to each listed contact's follow-up test, per site
     and reporting month: tested contacts, mean and longest delay, and those tested
