@@ -9,13 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Hash buckets of character n-grams, and characters counted at a time.
 DIMS = 4096
 SLICE = 1 << 18
-# Texts per language that the centroids are fitted on.
+# About as many texts per language as the centroids are fitted on.
 PER_LANGUAGE = 400
 
 
@@ -68,8 +68,8 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, k: int = 4, rounds: int = 8) -> LanguageModel:
     """Learns from rows (doc_id, text, lang) whose text has a letter and whose lang is known.
 
-    Document frequencies count all rows.  Centroids are fitted on at most
-    `per_language` texts of each language, chosen by a hash of doc_id.  A centroid
+    Document frequencies count all rows.  Centroids are fitted on about
+    `per_language` texts of each language (all of a smaller one), chosen by a hash of doc_id.  A centroid
     accepts texts about as near as its own: down to 0.6 of the least cosine among them.
     The model has a few rows per language and no more.
     """
@@ -87,8 +87,10 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, k: int = 4,
           .groupBy("gram").agg(F.sum("docs").alias("docs")).collect()}
     idf = np.array([np.log((1 + df.get(-1, 0)) / (1 + df.get(i, 0))) + 1 for i in range(DIMS)])
 
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.withColumn("_at", F.row_number().over(by_hash)).filter(F.col("_at") <= per_language).select("doc_id"))
+    # Texts whose hash falls under their language's share: no language has to be ranked in one task.
+    n = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    chosen = known.join(F.broadcast(n), "lang").filter(draw < per_language / F.col("_n")).select("doc_id", "text", "lang")
 
     def centroids(rows: pd.DataFrame) -> pd.DataFrame:
         x = _vectors(list(rows.sort_values("doc_id")["text"]), idf)
@@ -97,7 +99,7 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, k: int = 4,
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": list(centres), "accept": [
             0.6 * near[own == i].min() if (own == i).any() else 0.0 for i in range(len(centres))]})
 
-    found = (known.join(F.broadcast(chosen.distinct()), "doc_id").groupBy("lang")
+    found = (chosen.groupBy("lang")
              .applyInPandas(centroids, "lang string, centre array<double>, accept double").orderBy("lang", "centre").collect())
     return LanguageModel(idf, np.array([r.centre for r in found]).reshape(-1, DIMS), [r.lang for r in found],
                          np.array([r.accept for r in found]))
