@@ -14,6 +14,8 @@ GRAM = 24
 # Bytes of text whose anchors are sought at a time, and stretches merged at a time (more where one anchor has more).
 SLICE = 1 << 20
 STRETCHES = 1 << 15
+# Documents that can repeat anything.
+COMPARED = "doc_id is not null and octet_length(text) >= 1"
 FAR = np.iinfo(np.int64).max
 
 
@@ -99,6 +101,11 @@ def merge(key: np.ndarray, doc: np.ndarray, place: np.ndarray, start: np.ndarray
     return doc[row], shift + a, shift + b + length - 1
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """The texts to compare.  Every join starts from this same plan, so Spark shuffles the texts only once."""
+    return docs.filter(COMPARED).select("doc_id", F.col("text").cast("binary").alias("text"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """doc_id and spans (array of first byte and end) of bytes in strings that occur earlier.
 
@@ -106,8 +113,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     meet by anchor; each task merges their suffixes.  Stretches are at most twice
     `length` long, so no text travels whole to the merge.
     """
-    text = docs.filter("doc_id is not null and octet_length(text) >= 1").select(
-        F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    text = _texts(docs)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -200,8 +206,10 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     is empty.  Rows with one doc_id and text count as one document.  Documents
     without a doc_id keep their text and make no other text a repeat.
     """
-    text = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return text.join(repeated_spans(docs, length), "doc_id", "left").select(
+    found = _texts(docs).join(repeated_spans(docs, length), "doc_id", "left")
+    others = docs.filter(f"not coalesce({COMPARED}, false)").select(
+        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return found.unionByName(others, allowMissingColumns=True).select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", _kept(F.col("text"), F.col("spans")).alias("kept"))
 
 
