@@ -14,6 +14,8 @@ GRAM = 24
 # Bytes of text whose anchors are sought at a time, and stretches merged at a time (more where one anchor has more).
 SLICE = 1 << 20
 STRETCHES = 1 << 15
+# Stretches that a task remembers to recognise copies of them.
+REMEMBERED = 1 << 16
 # Documents that can repeat anything.
 COMPARED = "doc_id is not null and octet_length(text) >= 1"
 FAR = np.iinfo(np.int64).max
@@ -101,6 +103,33 @@ def merge(key: np.ndarray, doc: np.ndarray, place: np.ndarray, start: np.ndarray
     return doc[row], shift + a, shift + b + length - 1
 
 
+def copies(seen: dict[bytes, tuple[int, int]], doc: list[int], run: list[int], parts: list[bytes]) -> np.ndarray:
+    """Marks stretches of which `seen` has an equal one at an earlier place, and remembers the others.
+
+    Every window of a marked stretch is a repeat, and the copy that stays speaks
+    for it, so it need not be merged.  `seen` forgets when it grows large; that
+    only leaves more to merge.
+    """
+    later = np.zeros(len(parts), bool)
+    for i, (part, *at) in enumerate(zip(parts, doc, run)):
+        at = tuple(at)
+        first = seen.setdefault(part, at)
+        later[i] = first < at
+        if at < first:
+            seen[part] = at
+    if len(seen) > REMEMBERED:
+        seen.clear()
+    return later
+
+
+def united(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans in order, those that touch or overlap as one."""
+    order = np.argsort(first)
+    first, end = first[order], np.maximum.accumulate(end[order])
+    new = np.flatnonzero(np.r_[True, first[1:] > end[:-1]])
+    return first[new], end[np.r_[new[1:] - 1, -1]]
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """The texts to compare.  Every join starts from this same plan, so Spark shuffles the texts only once."""
     return docs.filter(COMPARED).select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -111,7 +140,9 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Three steps: anchors that occur once drop out; the stretches around the others
     meet by anchor; each task merges their suffixes.  Stretches are at most twice
-    `length` long, so no text travels whole to the merge.
+    `length` long, so no text travels whole to the merge.  Of equal stretches only
+    the first goes on, both before and after they are dealt by anchor, so a passage
+    with very many copies is a few rows in the task that merges it.
     """
     text = _texts(docs)
 
@@ -141,24 +172,40 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     runs = shared.groupBy("doc_id").agg(F.collect_set(F.struct("key", "run")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {}
         for b in batches:
             for doc, t, found in zip(b["doc_id"], b["text"], b["runs"]):
                 key, run = (found.values.field(i).to_numpy() for i in (0, 1))
-                place, count = run >> 16, run & 255
-                start, raw = place - (run >> 8 & 255), t.as_py()
-                parts = [raw[s:s + c + length - 1] for s, c in zip(start.tolist(), count.tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.full(len(key), doc.as_py())), pa.array(run), pa.array(parts)],
-                                                 ["key", "doc_id", "run", "part"])
+                start, raw, doc = (run >> 16) - (run >> 8 & 255), t.as_py(), doc.as_py()
+                end = start + (run & 255) + length - 1
+                parts = [raw[a:z] for a, z in zip(start.tolist(), end.tolist())]
+                later = copies(seen, [doc] * len(run), run.tolist(), parts)
+                if later.any():  # repeats already; they travel along without text, dealt by document
+                    first, end = united(start[later], end[later])
+                    key, run = np.r_[key[~later], np.full(len(first), doc)], np.r_[run[~later], first << 32 | end]
+                    parts = [p for p, x in zip(parts, later) if not x] + [None] * len(first)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.full(len(key), doc)), pa.array(run),
+                                                  pa.array(parts, pa.binary())], ["key", "doc_id", "run", "part"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch(doc: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, first, end)], ["doc_id", "first", "end"])
+
         def spans(t: pa.Table) -> pa.RecordBatch:
             key, doc, run = (t[c].to_numpy() for c in ("key", "doc_id", "run"))
             place = run >> 16
-            out = merge(key, doc, place, place - (run >> 8 & 255), run & 255, t["part"].to_pylist(), length)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["doc_id", "first", "end"])
+            return batch(*merge(key, doc, place, place - (run >> 8 & 255), run & 255, t["part"].to_pylist(), length))
 
-        held, rows = [], 0
+        held, rows, seen = [], 0, {}
         for b in batches:
+            known = b["part"].is_null().to_numpy(zero_copy_only=False)
+            doc, run = (b[c].to_numpy() for c in ("doc_id", "run"))
+            yield batch(doc[known], run[known] >> 32, run[known] & 0xFFFFFFFF)
+            b, doc, run = b.filter(pa.array(~known)), doc[~known], run[~known]
+            later = copies(seen, doc.tolist(), run.tolist(), b["part"].to_pylist())
+            start = (run >> 16) - (run >> 8 & 255)
+            yield batch(doc[later], start[later], (start + (run & 255) + length - 1)[later])
+            b = b.filter(pa.array(~later))
             held.append(b)
             rows += b.num_rows
             if rows >= STRETCHES:
@@ -171,18 +218,15 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             yield spans(pa.Table.from_batches(held))
 
     stretches = text.join(runs, "doc_id").mapInArrow(cut, "key long, doc_id long, run long, part binary")
-    spans = (stretches.repartition("key").sortWithinPartitions("key").mapInArrow(search, "doc_id long, first long, end long")
+    spans = (stretches.repartition("key").sortWithinPartitions("key", "doc_id", "run").mapInArrow(search, "doc_id long, first long, end long")
              .groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("spans")))
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
             for found in b["spans"]:
-                first, end = (found.values.field(i).to_numpy() for i in (0, 1))
-                order = np.argsort(first)
-                first, end = first[order], np.maximum.accumulate(end[order])
-                new = np.flatnonzero(np.r_[True, first[1:] > end[:-1]])
-                out.append([{"first": f, "end": e} for f, e in zip(first[new].tolist(), end[np.r_[new[1:] - 1, -1]].tolist())])
+                first, end = united(*(found.values.field(i).to_numpy() for i in (0, 1)))
+                out.append([{"first": f, "end": e} for f, e in zip(first.tolist(), end.tolist())])
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(out, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))],
                                              ["doc_id", "spans"])
 

@@ -130,7 +130,11 @@ def test_repeats_match_brute_force(spark, docs):
     base = ["".join(rnd.choices("ab c", k=rnd.choice([90, 150, 400]))) for _ in range(6)]
     piece = lambda: rnd.choice([rnd.choice(base)[rnd.randrange(60):], "é" * rnd.randrange(150), "xyz" * rnd.randrange(80)])
     made = spark.createDataFrame([(i, "".join(piece() for _ in range(rnd.randrange(8)))) for i in range(50)], "doc_id long, text string")
-    for df in (made.repartition(5), docs):
+    # One passage with many copies, whole and between other words, in documents out of order.
+    line = "the same line again and again, " * 9
+    copied = spark.createDataFrame([(i * 37 % 101, (line if i % 3 else f"w{i} {line} x{i % 5}") + "é" * (i % 4)) for i in range(90)],
+                                   "doc_id long, text string")
+    for df in (made.repartition(5), copied.repartition(4), docs):
         texts = {r.doc_id: (r.text or "").encode() for r in df.collect()}
         got = {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(df).collect()}
         assert got == plain_repeats(texts, 100)
