@@ -14,11 +14,15 @@ GRAM = 24
 # Bytes of text whose anchors are sought at a time, and stretches merged at a time (more where one anchor has more).
 SLICE = 1 << 20
 STRETCHES = 1 << 15
+# Slots in which a task remembers anchors that it has sent.
+SLOTS = 1 << 20
 # Stretches that a task remembers to recognise copies of them.
 REMEMBERED = 1 << 16
 # Documents that can repeat anything.
 COMPARED = "doc_id is not null and octet_length(text) >= 1"
 FAR = np.iinfo(np.int64).max
+# Marks the place of an anchor that is known to recur.
+KNOWN = np.iinfo(np.int64).min
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -142,22 +146,36 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     meet by anchor; each task merges their suffixes.  Stretches are at most twice
     `length` long, so no text travels whole to the merge.  Of equal stretches only
     the first goes on, both before and after they are dealt by anchor, so a passage
-    with very many copies is a few rows in the task that merges it.
+    with very many copies is a few rows in the task that merges it.  Likewise an
+    anchor that a task has sent from two texts is known to recur: from then on its
+    rows are dealt by document, and a very common one fills no task.
     """
     text = _texts(docs)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, twice = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64)
         for b in batches:
             for doc, t in zip(b["doc_id"], b["text"]):
                 key, place, start, count = anchors(t.as_py(), length)
                 if len(key):
                     run = place << 16 | (place - start) << 8 | count
+                    slot = key & (SLOTS - 1)
+                    run[twice[slot] == key] |= KNOWN
+                    again = once[slot] == key
+                    twice[slot[again]] = key[again]
+                    once[slot] = key
                     yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.full(len(key), doc.as_py())), pa.array(run)],
                                                      ["key", "doc_id", "run"])
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, matched = None, False  # the last row waits for the next batch
         for b in batches:
+            known = b["run"].to_numpy() < 0
+            some = b.filter(pa.array(known))
+            yield pa.RecordBatch.from_arrays([some["key"], some["doc_id"], pa.array(some["run"].to_numpy() & ~KNOWN)], ["key", "doc_id", "run"])
+            b = b.filter(pa.array(~known))
+            if not len(b):
+                continue
             t = pa.Table.from_batches([b] if last is None else [last, b]).combine_chunks()
             key = t["key"].to_numpy()
             same = key[1:] == key[:-1]
@@ -168,7 +186,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             yield last
 
     found = text.mapInArrow(find, "key long, doc_id long, run long")
-    shared = found.repartition("key").sortWithinPartitions("key").mapInArrow(common, "key long, doc_id long, run long")
+    deal = F.when(F.col("run") < 0, F.col("doc_id")).otherwise(F.col("key"))
+    shared = found.repartition(deal).sortWithinPartitions("key").mapInArrow(common, "key long, doc_id long, run long")
     runs = shared.groupBy("doc_id").agg(F.collect_set(F.struct("key", "run")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
