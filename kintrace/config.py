@@ -47,6 +47,7 @@ class Codes:
     contact_types: tuple[int, ...] = (3, 6, 12, 13, 14, 21)
     age_gated_types: tuple[int, ...] = (3, 6, 12, 13, 14)
     any_age_types: tuple[int, ...] = (21, 9)
+    partner: int = 21
     age_limit: int = 15
 
     phone_attribute_type: int = 9

@@ -10,6 +10,7 @@ Report dates default to the 2024 reporting year (window 2024-01-01 to
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.plans import allocation as al
@@ -17,13 +18,16 @@ from kintrace.plans import contacts as ct
 from kintrace.plans import demographics as dm
 from kintrace.plans import index_cases as ic
 from kintrace.plans import line_list as ll
+from kintrace.plans import listing as ls
 from kintrace.plans import monitoring as mo
 from kintrace.plans import person_facts as pf
 from kintrace.sources import site_meta as sm
-from kintrace.schemas import INDEX_CASE, INDEX_CASE_JDBC_TYPES
+from kintrace.schemas import INDEX_CASE, INDEX_CASE_JDBC_TYPES, ORG_UNITS, SOURCE_TABLES
 from kintrace.session import reliable, scratch_path
+from kintrace.sources.changes import OBS_CHANGE, apply_versions, latest_versions
 from kintrace.sources.extracts import Extracts, open_sites
-from kintrace.sources.sinks import read_published, replace_table, with_row_id, with_sync_date
+from kintrace.sources.sinks import (current_version, read_changes, read_published, refresh, replace_table, with_row_id,
+                                    with_sync_date)
 
 
 def _t(spark: SparkSession, root: str) -> Extracts:
@@ -36,6 +40,12 @@ def default_location(spark: SparkSession, root: str, codes: Codes = CODES) -> Da
     return sm.default_location(_t(spark, root).site_meta, codes)
 
 
+def site_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """The per-site dictionary, `site_meta`, from the source databases' own tables and the organisation units in `root`."""
+    tables = {**SOURCE_TABLES, "org_units": ORG_UNITS}
+    return sm.site_dictionary(**{n: spark.read.schema(s).parquet(f"{root.rstrip('/')}/{n}.parquet") for n, s in tables.items()})
+
+
 def site_district(spark: SparkSession, root: str) -> DataFrame:
     return sm.site_district(_t(spark, root).site_meta)
 
@@ -213,6 +223,10 @@ def eligible_contacts(spark: SparkSession, root: str, params: ReportParams = DEF
     return dm.eligible_contacts(contacts, pf.single_fact(t, "baseline", params), t, params)
 
 
+def contact_listing_reasons(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    return ls.contact_listing_reasons(_t(spark, root), params)
+
+
 # -- line list and report -----------------------------------------------------------
 
 def site_contact_line_list(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
@@ -374,13 +388,47 @@ def allocation_stream_counts(spark: SparkSession, root: str, target: str | None
     return st.allocation_counts_view(spark, f"{base}/changes")
 
 
+def obs_stream_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Loads obs, streams the delivered changes (obs_change) until caught up, and returns the current observations."""
+    from kintrace.streaming import obs_stream as st
+    base = target or scratch_path(spark, "obs_stream_changes")
+    obs = obs_ingest(spark, root, f"{base}/table")
+    stream = st.obs_table_stream(spark, f"{root.rstrip('/')}/obs_change.parquet", OBS_CHANGE)
+    st.start_obs_changes(stream, f"{base}/changes", f"{base}/_checkpoint").awaitTermination()
+    return st.current_obs(obs, f"{base}/changes")
+
+
+def _refresh(t: Extracts, target: str, params: ReportParams) -> DataFrame:
+    rows = _report(t, params).select(*[c for c in INDEX_CASE.fieldNames() if c not in ("id", "sync_date")])
+    table, _ = refresh(rows, target, ["us", "conviventePersonId"], "us", ["conviventePersonId"])
+    return table
+
+
 def index_case_incremental_refresh(spark: SparkSession, root: str, target: str | None = None,
                                    params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Merges the current report into the versioned table `target` and returns the table."""
-    from kintrace.sources.sinks import refresh
-    target = target or scratch_path(spark, "index_case")
+    return ll.conform(_refresh(_t(spark, root), target or scratch_path(spark, "index_case"), params))
+
+
+def index_case_changes(spark: SparkSession, root: str, target: str | None = None,
+                       params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Refreshes the published list once for obs and once per later delivery of obs_change,
+    and returns how many rows each run inserted, updated and deleted per site.
+
+    A run counts once its version is committed, so a rerun over `target` goes on after
+    the last finished run.
+    """
+    target = target or scratch_path(spark, "index_case_changes")
     t = _t(spark, root)
-    rows = ll.report_rows(t, ll.site_contact_line_list(t, params))
-    rows = rows.select(*[c for c in INDEX_CASE.fieldNames() if c not in ("id", "sync_date")])
-    table, _ = refresh(rows, target, ["us", "conviventePersonId"], "us", ["conviventePersonId"])
-    return ll.conform(table)
+    changes = spark.read.schema(OBS_CHANGE).parquet(f"{t.root}/obs_change.parquet")
+    nights = [r[0] for r in changes.select("delivery").distinct().orderBy("delivery").collect()]
+    done = current_version(spark, target)
+    for run in range(done[0] if done else 0, len(nights) + 1):
+        if run:
+            versions = reliable(latest_versions(changes.filter(F.col("delivery") <= nights[run - 1])))
+            _refresh(t.using(obs=apply_versions(t.obs, versions)), target, params)
+        else:
+            _refresh(t, target, params)
+    counts = {"insert": "inserted", "update": "updated", "delete": "deleted"}
+    return (read_changes(spark, target).filter(" + ".join(counts) + " > 0")
+            .select((F.col("version") - 1).alias("run"), "us", *[F.col(a).alias(b) for a, b in counts.items()]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
@@ -45,6 +45,12 @@ def site_contact_line_list(t: Extracts, params: ReportParams = DEFAULT_PARAMS, c
     return report_stages(t, params, codes).line_list
 
 
+def listed_first() -> list[Column]:
+    """Order of a contact's links; the report lists the first that passes its rules."""
+    return [F.col("data_aceita").desc(), F.col("patient_id").asc(), F.col("relationship").asc(),
+            F.col("relacionamentoComIndice").asc()]
+
+
 def report_stages(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> ReportStages:
     """Builds the line list: one row per eligible contact of an index patient enrolled
     in the window, with every test, allocation and demographic fact.
@@ -70,9 +76,7 @@ def report_stages(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Cod
     rows = (demo.join(by_contact, ["site", "conviventePersonId"], "left")
             .filter(eligibility_rule(codes)))
     # One row per contact, chosen after filtering: the latest index form first.
-    chosen = one_per_key(rows, ["site", "conviventePersonId"], [
-        F.col("data_aceita").desc(), F.col("patient_id").asc(), F.col("relationship").asc(),
-        F.col("relacionamentoComIndice").asc()])
+    chosen = one_per_key(rows, ["site", "conviventePersonId"], listed_first())
     alloc = allocation.select("site", F.col("person_id").alias("patient_id"), "allocationDate",
                               "allocatedToUserName", "allocatedToPersonName")
     attached = (chosen

@@ -66,6 +66,15 @@ EXTRACTS: dict[str, T.StructType] = {
     "site_meta": struct("kind string, site string, ref_id bigint, name string, value string, value_b string"),
 }
 
+# Tables of a source database from which `site_meta` is built, and the list of organisation units.
+SOURCE_TABLES: dict[str, T.StructType] = {
+    "location": struct("site string, location_id bigint, name string"),
+    "global_property": struct("site string, property string, property_value string"),
+    "encounter_type": struct("site string, encounter_type_id bigint, name string, uuid string"),
+    "relationship_type": struct("site string, relationship_type_id bigint, a_is_to_b string, b_is_to_a string"),
+}
+ORG_UNITS = struct("us_names string, orgunit_parent string")
+
 # Row key of each extract (None: whole-row identity).
 KEYS: dict[str, tuple[str, ...] | None] = {
     "obs": ("site", "obs_id"),

@@ -134,6 +134,12 @@ class Extracts:
             raise AttributeError(name)
         return self.table(name)
 
+    def using(self, **frames: DataFrame) -> "Extracts":
+        """The same extracts with other frames for the named tables."""
+        t = Extracts(self.spark, self.root, self.layout, self.partitioned)
+        t._frames = {**self._frames, **frames}
+        return t
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Extracts":
         """Wraps DataFrames already in hand (tests, or tables staged by another job)."""

@@ -18,6 +18,25 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+def site_dictionary(location: DataFrame, global_property: DataFrame, encounter_type: DataFrame, relationship_type: DataFrame,
+                    org_units: DataFrame) -> DataFrame:
+    """`site_meta` from the source databases' own tables (with a `site` column) and the organisation units."""
+    def part(kind: str, df: DataFrame, site: str = "site", **columns) -> DataFrame:
+        values = [columns.get(c, F.lit(None)) for c in ("ref_id", "name", "value", "value_b")]
+        types = ("bigint", "string", "string", "string")
+        return df.select(F.lit(kind).alias("kind"), F.col(site).alias("site"),
+                         *[v.cast(t).alias(c) for v, t, c in zip(values, types, ("ref_id", "name", "value", "value_b"))])
+
+    both = F.concat(F.coalesce("a_is_to_b", F.lit("")), F.lit("/"), F.coalesce("b_is_to_a", F.lit("")))
+    return (part("location", location, ref_id=F.col("location_id"), name=F.col("name"))
+            .unionByName(part("global_property", global_property, name=F.col("property"), value=F.col("property_value")))
+            .unionByName(part("encounter_type", encounter_type, ref_id=F.col("encounter_type_id"), name=F.col("name"), value=F.col("uuid")))
+            .unionByName(part("relationship_type", relationship_type, ref_id=F.col("relationship_type_id"), name=both,
+                              value=F.col("a_is_to_b"), value_b=F.col("b_is_to_a")))
+            .unionByName(part("org_unit", org_units, site="us_names", name=F.col("orgunit_parent")))
+            .distinct())
+
+
 def kind(site_meta: DataFrame, name: str) -> DataFrame:
     return site_meta.filter(F.col("kind") == name)
 

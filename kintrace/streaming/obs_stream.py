@@ -15,11 +15,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.functions import live, reporting_period
 from kintrace.schemas import EXTRACTS
 from kintrace.session import RECOMMENDED_CONF
+from kintrace.sources.changes import OBS_CHANGE, apply_versions, latest_versions
 
 # Change logs of the two running results.
 LATEST_TEST = ("site string, person_id bigint, "
@@ -28,12 +30,13 @@ ALLOCATION_COUNTS = "site string, periodo_alocacao string, n_allocations bigint"
 
 
 def obs_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-               max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+               max_files_per_trigger: int | None = None, recursive: bool = False,
+               schema: StructType = EXTRACTS["obs"]) -> DataFrame:
     """Streams obs files arriving in `folder` with the declared schema.
 
     `recursive` also picks up files inside sub-folders (one folder per delivery).
     """
-    reader = spark.readStream.schema(EXTRACTS["obs"])
+    reader = spark.readStream.schema(schema)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
@@ -70,16 +73,16 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(EXTRACTS["obs"]).parquet(target).select(*EXTRACTS["obs"].fieldNames())
 
 
-def obs_table_stream(spark: SparkSession, table: str) -> DataFrame:
+def obs_table_stream(spark: SparkSession, table: str, schema: StructType = EXTRACTS["obs"]) -> DataFrame:
     """Streams an obs table, whether it is one Parquet file or a folder of part files.
 
     The last letter is given as a pattern, since the file source takes a single
     file only where a pattern matches it.
     """
-    return obs_stream(spark, f"{table[:-1]}[{table[-1]}]")
+    return obs_stream(spark, f"{table[:-1]}[{table[-1]}]", schema=schema)
 
 
-def _read_log(spark: SparkSession, changelog: str, schema: str) -> DataFrame:
+def _read_log(spark: SparkSession, changelog: str, schema: str | StructType) -> DataFrame:
     """The change log; empty as long as no batch has written to it."""
     try:
         return spark.read.schema(schema).parquet(changelog)
@@ -136,3 +139,19 @@ def allocation_counts_view(spark: SparkSession, changelog: str) -> DataFrame:
     """Current count per (site, month): the greatest count emitted (counts only grow)."""
     return (_read_log(spark, changelog, ALLOCATION_COUNTS).groupBy("site", "periodo_alocacao")
             .agg(F.max("n_allocations").alias("n_allocations")))
+
+
+def start_obs_changes(stream: DataFrame, changelog: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Adds arriving observation versions to `changelog`, beside the loaded table.
+
+    The table's own files stay as they are; `current_obs` puts the versions over them.
+    A batch that is written again after a stop adds copies, which count once, and no
+    state is kept, so a version may arrive however late.
+    """
+    w = stream.writeStream.foreachBatch(_append_batches(changelog)).option("checkpointLocation", checkpoint)
+    return _trigger(w, once).start()
+
+
+def current_obs(obs: DataFrame, changelog: str) -> DataFrame:
+    """The loaded table `obs` with the latest version of every changed or new observation."""
+    return apply_versions(obs, latest_versions(_read_log(obs.sparkSession, changelog, OBS_CHANGE)))

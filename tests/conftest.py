@@ -13,7 +13,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 from pyspark.sql import SparkSession  # noqa: E402
 
 TABLES = ("obs", "encounter", "person", "patient", "person_name", "patient_identifier", "person_address",
-          "person_attribute", "relationship", "cohort_member", "users", "site_meta")
+          "person_attribute", "relationship", "cohort_member", "users", "site_meta", "obs_change")
 
 
 def data_dir() -> Path:

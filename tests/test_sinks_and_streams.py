@@ -282,3 +282,49 @@ def test_site_partitioned_layout_gives_the_same_report(spark):
     # A filter on site prunes partition folders.
     plan = parted.obs.filter(F.col("site") == "cs_aurora")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(site" in plan
+
+
+def test_latest_version_counts_in_any_order(spark):
+    from kintrace.sources.changes import OBS_CHANGE
+    old = [obs(1, 7, 23779, D(2024, 3, 1), 664), obs(2, 7, 5089, D(2024, 3, 1))]
+    new = [(1, D(2024, 4, 2), {**old[0], "value_coded": None}), (3, D(2024, 4, 1), {**old[0], "value_coded": 703}),  # late, older
+           (2, D(2024, 4, 1), obs(3, 8, 5089, D(2023, 1, 1))), (2, D(2024, 4, 1), obs(3, 8, 5089, D(2023, 1, 1)))]
+    rows_ = [tuple({**r, "delivery": n, "changed_at": at}.get(f) for f in OBS_CHANGE.fieldNames()) for n, at, r in new]
+    found = []
+    for order in (rows_, rows_[::-1] + rows_):
+        root = scratch()
+        frame(spark, "obs", old).write.parquet(f"{root}/obs.parquet")
+        spark.createDataFrame(order, OBS_CHANGE).repartition(3).write.parquet(f"{root}/obs_change.parquet")
+        for _ in range(2):  # the second call goes on from the first one's checkpoint
+            found.append(rows(jobs.obs_stream_changes(spark, root, f"{root}/out").fillna(0), "obs_id", "person_id", "value_coded"))
+    assert found == [[(1, 7, 0), (2, 7, 0), (3, 8, 0)]] * 4
+
+
+def test_change_log_adds_up_to_the_report_of_the_current_observations(spark):
+    from conftest import duck, rows_of_duck, rows_of_spark
+
+    from kintrace import sqlspec
+    root, target = data_dir() / "sf0.001", f"{scratch()}/index_case"
+    log = rows_of_spark(jobs.index_case_changes(spark, str(root), target))
+    con = duck(root)
+    con.execute(f"CREATE TABLE now AS {sqlspec.statement('obs_stream_changes')}")
+    con.execute("CREATE OR REPLACE VIEW obs AS SELECT * FROM now")
+    want = rows_of_duck(con.sql(sqlspec.statement("index_case_report")), ("id", "sync_date"))
+    assert rows_of_spark(ll.conform(read_published(spark, target)), ("id", "sync_date")) == want
+    assert sum(r[2] - r[4] for r in log[1]) == len(want[1]) and {r[0] for r in log[1]} > {0}
+    # Nothing is left to do, so another call neither loses nor repeats a change.
+    assert rows_of_spark(jobs.index_case_changes(spark, str(root), target)) == log
+
+
+def test_report_runs_on_a_dictionary_from_source_tables(spark):
+    from kintrace.sources.site_meta import default_location, index_form_types, relationship_labels, site_dictionary, site_district
+    meta = site_dictionary(
+        spark.createDataFrame([("s1", 4, "Centro A"), ("s1", 5, "Centro B")], "site string, location_id long, name string"),
+        spark.createDataFrame([("s1", "default_location", "centro b ")], "site string, property string, property_value string"),
+        spark.createDataFrame([("s1", 35, "Form", "4f215536-f90d-4e0c-81e1-074047eecd68")], "site string, encounter_type_id long, name string, uuid string"),
+        spark.createDataFrame([("s1", 3, "Pai", None)], "site string, relationship_type_id long, a_is_to_b string, b_is_to_a string"),
+        spark.createDataFrame([("s1", "D1"), ("s1", "D1")], "us_names string, orgunit_parent string"))
+    assert meta.schema.simpleString() == EXTRACTS["site_meta"].simpleString() and meta.count() == 6
+    assert meta.filter("kind = 'relationship_type'").first()["name"] == "Pai/"
+    small = [tuple(f(meta).first()) for f in (default_location, site_district, index_form_types, relationship_labels)]
+    assert small == [("s1", 5), ("s1", "D1"), ("s1", 35), ("s1", 3, "Pai", None)]
