@@ -24,10 +24,10 @@ from kintrace.plans import person_facts as pf
 from kintrace.sources import site_meta as sm
 from kintrace.schemas import INDEX_CASE, INDEX_CASE_JDBC_TYPES, ORG_UNITS, SOURCE_TABLES
 from kintrace.session import reliable, scratch_path
-from kintrace.sources.changes import OBS_CHANGE, apply_versions, latest_versions
+from kintrace.sources.changes import OBS_CHANGE, apply_versions, latest_versions, site_fingerprints
 from kintrace.sources.extracts import Extracts, open_sites
-from kintrace.sources.sinks import (current_version, read_changes, read_published, refresh, replace_table, with_row_id,
-                                    with_sync_date)
+from kintrace.sources.sinks import (current_version, outdated_sites, read_changes, read_published, refresh, replace_table,
+                                    with_row_id, with_sync_date)
 
 
 def _t(spark: SparkSession, root: str) -> Extracts:
@@ -245,7 +245,7 @@ def _report(t: Extracts, params: ReportParams) -> DataFrame:
 
 def _publish(rows: DataFrame, now, **target) -> bool:
     report = ll.conform(with_sync_date(with_row_id(rows, ["us", "conviventePersonId"]), now))
-    return replace_table(report, column_types=INDEX_CASE_JDBC_TYPES, **target)
+    return replace_table(report, column_types=INDEX_CASE_JDBC_TYPES, site="us", **target)
 
 
 def index_case_report(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS, now=None,
@@ -398,16 +398,23 @@ def obs_stream_changes(spark: SparkSession, root: str, target: str | None = None
     return st.current_obs(obs, f"{base}/changes")
 
 
-def _refresh(t: Extracts, target: str, params: ReportParams) -> DataFrame:
-    rows = _report(t, params).select(*[c for c in INDEX_CASE.fieldNames() if c not in ("id", "sync_date")])
-    table, _ = refresh(rows, target, ["us", "conviventePersonId"], "us", ["conviventePersonId"])
+def _refresh(t: Extracts, target: str, params: ReportParams, inputs: dict[str, str]) -> DataFrame:
+    """Merges the report of the sites whose `inputs` or report dates differ from the last run's."""
+    inputs = {site: f"{params} {what}" for site, what in inputs.items()}
+    sites = outdated_sites(current_version(t.spark, target), inputs)
+    rows = _report(t.only(sites), params).select(*[c for c in INDEX_CASE.fieldNames() if c not in ("id", "sync_date")])
+    table, _ = refresh(rows, target, ["us", "conviventePersonId"], "us", ["conviventePersonId"], sites=sites, inputs=inputs)
     return table
 
 
 def index_case_incremental_refresh(spark: SparkSession, root: str, target: str | None = None,
                                    params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    """Merges the current report into the versioned table `target` and returns the table."""
-    return ll.conform(_refresh(_t(spark, root), target or scratch_path(spark, "index_case"), params))
+    """Merges the current report into the versioned table `target` and returns the table.
+
+    Only sites whose extracts changed since the last run are computed again.
+    """
+    t = _t(spark, root)
+    return ll.conform(_refresh(t, target or scratch_path(spark, "index_case"), params, site_fingerprints(t)))
 
 
 def index_case_changes(spark: SparkSession, root: str, target: str | None = None,
@@ -421,14 +428,18 @@ def index_case_changes(spark: SparkSession, root: str, target: str | None = None
     target = target or scratch_path(spark, "index_case_changes")
     t = _t(spark, root)
     changes = spark.read.schema(OBS_CHANGE).parquet(f"{t.root}/obs_change.parquet")
-    nights = [r[0] for r in changes.select("delivery").distinct().orderBy("delivery").collect()]
+    touched = sorted(map(tuple, changes.select("delivery", "site").distinct().collect()))
+    nights = sorted({night for night, _ in touched})
     done = current_version(spark, target)
-    for run in range(done[0] if done else 0, len(nights) + 1):
+    for run in range(done.number if done else 0, len(nights) + 1):
+        # What a site's rows derive from: the extracts and the last delivery that had changes for it.
+        inputs = {r.site: "extracts" for r in sm.sites(t.site_meta).collect()}
         if run:
+            inputs |= {site: f"delivery {night}" for night, site in touched if night <= nights[run - 1]}
             versions = reliable(latest_versions(changes.filter(F.col("delivery") <= nights[run - 1])))
-            _refresh(t.using(obs=apply_versions(t.obs, versions)), target, params)
+            _refresh(t.using(obs=apply_versions(t.obs, versions)), target, params, inputs)
         else:
-            _refresh(t, target, params)
+            _refresh(t, target, params, inputs)
     counts = {"insert": "inserted", "update": "updated", "delete": "deleted"}
     return (read_changes(spark, target).filter(" + ".join(counts) + " > 0")
             .select((F.col("version") - 1).alias("run"), "us", *[F.col(a).alias(b) for a, b in counts.items()]))

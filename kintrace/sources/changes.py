@@ -7,11 +7,14 @@ any delivered version.  So the order and number of deliveries make no difference
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kintrace.schemas import EXTRACTS, KEYS
+from kintrace.sources.extracts import Extracts
 
 OBS_CHANGE = T.StructType([T.StructField("delivery", T.IntegerType()), T.StructField("changed_at", T.TimestampNTZType()),
                            *EXTRACTS["obs"].fields])
@@ -36,3 +39,23 @@ def apply_versions(obs: DataFrame, versions: DataFrame) -> DataFrame:
     """
     key = list(KEYS["obs"])
     return obs.join(versions.select(*key), key, "left_anti").select(*versions.columns).unionByName(versions)
+
+
+def site_fingerprints(t: Extracts) -> dict[str, str]:
+    """A fingerprint of each site's rows in all extracts, whatever their order.
+
+    It counts and sums row hashes, in one scan per extract that sends one partial
+    sum per task and site.
+    """
+    parts = []
+    for name in EXTRACTS:
+        df = t.table(name)
+        # The numbers between the columns tell a value from the same one in the next column.
+        row = F.xxhash64(*[x for i, c in enumerate(df.columns) for x in (c, F.lit(i))])
+        parts.append(df.groupBy("site").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(row.bitwiseAND(0xFFFFFF)).alias("low"),
+            F.sum(F.shiftrightunsigned(row, 40)).alias("high")).withColumn("extract", F.lit(name)))
+    found: dict[str, list[str]] = {}
+    for r in reduce(DataFrame.unionByName, parts).filter("site is not null").orderBy("extract").collect():
+        found.setdefault(r.site, []).append(f"{r.extract}:{r.n}:{r.low}:{r.high}")
+    return {site: " ".join(parts) for site, parts in found.items()}

@@ -8,7 +8,7 @@ rows are tagged with the site as they are read.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +140,10 @@ class Extracts:
         t._frames = {**self._frames, **frames}
         return t
 
+    def only(self, sites: Collection[str]) -> "Extracts":
+        """The extracts of some sites; the filter reaches the scans."""
+        return self.using(**{n: self.table(n).filter(F.col("site").isin(list(sites))) for n in EXTRACTS})
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Extracts":
         """Wraps DataFrames already in hand (tests, or tables staged by another job)."""

@@ -12,11 +12,14 @@ old versions stay until the operator removes them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kintrace.session import checkpoint_dir, reliable
 
@@ -48,12 +51,13 @@ def with_sync_date(df: DataFrame, now: dt.datetime | None = None, out: str = "sy
 
 
 def replace_table(df: DataFrame, path: str | None = None, jdbc: Mapping[str, str] | None = None,
-                  column_types: str | None = None) -> bool:
+                  column_types: str | None = None, site: str | None = None) -> bool:
     """Replaces the target with `df` in one write; returns False and writes nothing when
     `df` has no rows.
 
     A Parquet `path` gets the rows as its next version (see `publish`); readers
-    switch to it with `read_published` only once it is complete.  `jdbc` holds
+    switch to it with `read_published` only once it is complete; with `site` it can
+    also be refreshed site by site.  `jdbc` holds
     url, dbtable and connection options; the database table is dropped and
     recreated with `column_types`, so a stop during that write leaves it empty
     until the rerun.
@@ -69,78 +73,129 @@ def replace_table(df: DataFrame, path: str | None = None, jdbc: Mapping[str, str
             w = w.option(k, v)
         w.save()
     else:
-        publish(staged, path)
+        publish(staged, path, site)
     return True
 
 
 # -- versioned tables ---------------------------------------------------------------
 
+@dataclass(frozen=True)
+class Version:
+    """A committed version of a table.
+
+    `folders` names the data of each site (or of the whole table, under an empty
+    name); a version shares the folders of sites that did not change with the
+    one before.  `inputs` tells what each site's rows were computed from.
+    """
+
+    number: int
+    run_id: str
+    folders: dict[str, str]
+    schema: str
+    inputs: dict[str, str]
+
+    def read(self, spark: SparkSession, sites: Collection[str] | None = None) -> DataFrame:
+        """The table, or only the rows of `sites`."""
+        schema = T.StructType.fromJson(json.loads(self.schema))
+        folders = [p for s, p in sorted(self.folders.items()) if sites is None or s in sites]
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+LOG = "version int, run_id string, folders map<string, string>, schema string, inputs map<string, string>, committed_at timestamp"
+
+
 def _log_path(target: str) -> str:
     return f"{target.rstrip('/')}/_log"
 
 
-def current_version(spark: SparkSession, target: str) -> tuple[int, str] | None:
-    """(version, data path) of the last committed version, or None for a new table."""
+def current_version(spark: SparkSession, target: str) -> Version | None:
+    """The last committed version, or None for a new table."""
     try:
-        log = spark.read.parquet(_log_path(target))
+        log = spark.read.schema(LOG).parquet(_log_path(target))
     except Exception as err:  # the log folder does not exist yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-    return None if row is None else (row["version"], row["path"])
+    row = log.orderBy(F.col("version").desc()).drop("committed_at").first()
+    return None if row is None else Version(*row)
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame | None:
     cur = current_version(spark, target)
-    return None if cur is None else spark.read.parquet(cur[1])
-
-
-def _next_version(spark: SparkSession, target: str) -> tuple[int, str]:
-    cur = current_version(spark, target)
-    version = 1 if cur is None else cur[0] + 1
-    return version, f"{target.rstrip('/')}/data/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    return None if cur is None else cur.read(spark)
 
 
 def read_changes(spark: SparkSession, target: str) -> DataFrame:
     """Changes per site of every committed refresh; those of stopped refreshes are left out."""
     return (spark.read.parquet(f"{target.rstrip('/')}/_changes")
-            .join(spark.read.parquet(_log_path(target)).select("path"), "path", "left_semi").drop("path"))
+            .join(spark.read.schema(LOG).parquet(_log_path(target)).select("run_id"), "run_id", "left_semi").drop("run_id"))
 
 
-def publish(df: DataFrame, target: str, partition_by: Sequence[str] = (),
-            place: tuple[int, str] | None = None) -> tuple[int, str]:
-    """Writes `df` as the next version of `target` and commits it in the log."""
-    spark = df.sparkSession
-    version, path = place or _next_version(spark, target)
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    entry = spark.createDataFrame([(version, path, dt.datetime.now())], "version int, path string, committed_at timestamp")
-    entry.coalesce(1).write.mode("append").parquet(_log_path(target))
-    return version, path
+def _write_sites(df: DataFrame, path: str, site: str) -> dict[str, str]:
+    """Writes `df` with one folder per site and returns the folders.
+
+    The folders carry the sites' numbers, so a site may have any name.
+    """
+    names = [r[0] for r in df.select(site).distinct().orderBy(site).collect()]
+    if names:
+        (df.withColumn("site_part", F.array_position(F.lit(names), F.col(site))).write.mode("errorifexists")
+         .partitionBy("site_part").parquet(path))
+    return {name: f"{path}/site_part={i}" for i, name in enumerate(names, 1)}
+
+
+def publish(df: DataFrame, target: str, site: str | None = None, run_id: str | None = None,
+            kept: Mapping[str, str] | None = None, inputs: Mapping[str, str] | None = None) -> Version:
+    """Writes `df` as the next version of `target` and commits it in the log.
+
+    With `site` every site gets a folder of its own, beside the `kept` folders of
+    other sites.
+    """
+    spark, run_id = df.sparkSession, run_id or uuid.uuid4().hex
+    cur = current_version(spark, target)
+    number = cur.number + 1 if cur else 1
+    path = f"{target.rstrip('/')}/data/v{number:06d}-{run_id}"
+    if site is None:
+        df.write.mode("errorifexists").parquet(path)
+        folders = {"": path}
+    else:
+        folders = {**(kept or {}), **_write_sites(df, path, site)}
+    version = Version(number, run_id, folders, df.schema.json(), dict(inputs or {}))
+    entry = (number, run_id, folders, version.schema, version.inputs, dt.datetime.now())
+    spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(_log_path(target))
+    return version
+
+
+def outdated_sites(cur: Version | None, inputs: Mapping[str, str]) -> list[str]:
+    """The sites whose rows in `cur` were not computed from `inputs`, those that `inputs` lacks included."""
+    known = {**cur.folders, **cur.inputs} if cur else {}
+    return sorted(s for s in {*known, *inputs} if s not in inputs or not cur or cur.inputs.get(s) != inputs[s])
 
 
 def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order: Sequence[str],
-            now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+            now: dt.datetime | None = None, sites: Collection[str] | None = None,
+            inputs: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Merges a fresh result into the versioned table `target`, keyed by `keys`.
 
-    New keys are inserted with new ids after the current maximum, changed rows are
-    updated (same id, new sync_date), vanished keys are deleted, and unchanged rows
-    keep id and sync_date.  Returns (table, changes); `changes` counts the actions
-    per `site`; `read_changes` returns those of all refreshes with their version.
+    `rows` is the whole result of `sites` (all sites unless given); other sites stay
+    as they are.  New keys are inserted with new ids after the current maximum,
+    changed rows are updated (same id, new sync_date), vanished keys are deleted, and
+    unchanged rows keep id and sync_date.  Only sites with a changed row are written
+    anew.  `inputs` is stored with the version, for `outdated_sites`.  Returns (table,
+    changes); `changes` counts the actions per `site`; `read_changes` returns those of
+    all refreshes with their version.
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    prev = read_published(spark, target)
+    cur = current_version(spark, target)
+    if cur and "" in cur.folders:
+        raise ValueError(f"{target} was published without site folders and can't be refreshed")
     values = [c for c in rows.columns if c not in keys]
-    if prev is None:
+    if cur is None:
         merged = with_row_id(rows, [site, *order]).withColumn("sync_date", stamp).withColumn("_action", F.lit("insert"))
     else:
-        p = prev.select(*keys, *[F.col(c).alias(f"_p_{c}") for c in values], F.col("id").alias("_p_id"),
-                        F.col("sync_date").alias("_p_sync"))
+        p = cur.read(spark, sites).select(*keys, *[F.col(c).alias(f"_p_{c}") for c in values], F.col("id").alias("_p_id"),
+                                          F.col("sync_date").alias("_p_sync"))
         j = rows.withColumn("_new", F.lit(True)).join(p, list(keys), "full_outer")
         same = F.lit(True)
         for c in values:
@@ -148,7 +203,7 @@ def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order:
         action = (F.when(F.col("_new").isNull(), F.lit("delete")).when(F.col("_p_id").isNull(), F.lit("insert"))
                   .when(same, F.lit("keep")).otherwise(F.lit("update")))
         j = reliable(j.withColumn("_action", action))
-        max_id = prev.agg(F.max("id")).first()[0] or 0
+        max_id = cur.read(spark).agg(F.max("id")).first()[0] or 0
         kept = (j.filter(F.col("_action").isin("keep", "update"))
                 .withColumn("id", F.col("_p_id"))
                 .withColumn("sync_date", F.when(F.col("_action") == "keep", F.col("_p_sync")).otherwise(stamp)))
@@ -158,11 +213,15 @@ def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order:
         merged = kept.unionByName(new).select(*rows.columns, "id", "sync_date", "_action") \
             .unionByName(gone, allowMissingColumns=True)
     merged = reliable(merged)
-    table = merged.filter(F.col("_action") != "delete").drop("_action")
-    version, path = _next_version(spark, target)
-    changes = (merged.groupBy(site).pivot("_action", ["insert", "update", "delete", "keep"]).count()
-               .na.fill(0).withColumn("version", F.lit(version)))
-    # The record comes first and names the version's path: it counts once that version is committed.
-    changes.withColumn("path", F.lit(path)).write.mode("append").parquet(f"{target.rstrip('/')}/_changes")
-    publish(table, target, place=(version, path))
-    return spark.read.parquet(current_version(spark, target)[1]), changes
+    actions = ["insert", "update", "delete", "keep"]
+    changes = reliable(merged.groupBy(site).pivot("_action", actions).count().na.fill(0)
+                       .withColumn("version", F.lit(cur.number + 1 if cur else 1)))
+    changed = [r[0] for r in changes.filter("insert + update + delete > 0").select(site).collect()]
+    run_id = uuid.uuid4().hex
+    # The record comes first and names the run: it counts once the run's version is committed.
+    changes.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{target.rstrip('/')}/_changes")
+    table = merged.filter((F.col("_action") != "delete") & F.col(site).isin(changed)).drop("_action")
+    unchanged = {s: p for s, p in cur.folders.items() if s not in changed} if cur else {}
+    # Sorted by site, so that a task writes to few folders.
+    done = publish(table.repartitionByRange(site, *order), target, site, run_id, unchanged, inputs)
+    return done.read(spark), changes

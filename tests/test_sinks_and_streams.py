@@ -243,10 +243,9 @@ def test_refresh_stopped_before_commit_leaves_previous_version(spark, monkeypatc
 
     real = sinks.publish
 
-    def stop_after_data(df, tgt, partition_by=(), place=None):
-        spark_ = df.sparkSession
-        cur = sinks.current_version(spark_, tgt)
-        df.write.parquet(f"{tgt.rstrip('/')}/data/v{cur[0] + 1:06d}-stopped")
+    def stop_after_data(df, tgt, *_):
+        cur = sinks.current_version(df.sparkSession, tgt)
+        df.write.parquet(f"{tgt.rstrip('/')}/data/v{cur.number + 1:06d}-stopped")
         raise RuntimeError("stopped before the log entry")
 
     monkeypatch.setattr(sinks, "publish", stop_after_data)
@@ -265,6 +264,29 @@ def test_refresh_stopped_before_commit_leaves_previous_version(spark, monkeypatc
     assert rows(sinks.read_changes(spark, target), "version", "insert", "update") == [(1, 5, 0), (2, 0, 5)]
 
 
+def test_refresh_rewrites_only_sites_that_changed(spark):
+    from kintrace.sources.sinks import current_version
+
+    source, root, target = data_dir() / "sf0.001", scratch(), f"{scratch()}/index_case"
+    for table in EXTRACTS:
+        Path(f"{root}/{table}.parquet").symlink_to(source / f"{table}.parquet")
+    before = {tuple(r) for r in jobs.index_case_incremental_refresh(spark, root, target).collect()}
+    first = current_version(spark, target)
+    # Nothing changed: every folder stays.
+    jobs.index_case_incremental_refresh(spark, root, target)
+    assert current_version(spark, target).folders == first.folders
+    # One listed contact gets another name.
+    us, person = sorted((r[36], r[6]) for r in before)[0]
+    names = spark.read.parquet(str(source / "person_name.parquet"))
+    given = F.when((F.col("site") == us) & (F.col("person_id") == person), "Invented").otherwise(F.col("given_name"))
+    Path(f"{root}/person_name.parquet").unlink()
+    names.withColumn("given_name", given).write.parquet(f"{root}/person_name.parquet")
+    after = {tuple(r) for r in jobs.index_case_incremental_refresh(spark, root, target).collect()}
+    assert {(r[36], r[6]) for r in after - before} == {(us, person)} and len(after) == len(before)
+    last = current_version(spark, target)
+    assert {s for s in first.folders if last.folders[s] != first.folders[s]} == {us}
+
+
 def test_site_partitioned_layout_gives_the_same_report(spark):
     from kintrace.sources.extracts import Extracts
 
