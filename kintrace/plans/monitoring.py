@@ -122,32 +122,26 @@ REFERENCES = (
 def referential_check(t: Extracts) -> DataFrame:
     """Per (table, column, site): distinct rows with a reference, and those pointing at no row.
 
-    Each table is deduplicated once on its key; references are then counted per
-    distinct (site, value) before meeting the target ids, so a value referenced by
-    a large share of the rows (one busy person) is one row in the join.
+    Each table is read once and gives one row per reference, so all columns share
+    one count and one join.  References are counted per value before they meet the
+    target ids, so a value referenced by a large share of the rows (one busy
+    person) is one row in the join; rows without a reference keep their site in
+    the result.
     """
-    parts = []
-    by_table: dict[str, list[tuple[str, str, str]]] = {}
-    for table, col, target, target_col in REFERENCES:
-        by_table.setdefault(table, []).append((col, target, target_col))
-    for table, refs in by_table.items():
-        key = list(KEYS[table])
-        cols = list(dict.fromkeys(c for c, _, _ in refs))
-        rows = drop_copies(t.table(table).select(*key, *[c for c in cols if c not in key]), table)
-        present = t.table(table).select("site").distinct()
-        for col, target, target_col in refs:
-            per_value = (rows.filter(F.col(col).isNotNull()).groupBy("site", F.col(col).alias("_ref"))
-                         .agg(F.count(F.lit(1)).alias("_n")))
-            ids = t.table(target).select("site", F.col(target_col).alias("_ref")).distinct() \
-                .withColumn("_hit", F.lit(True))
-            per_site = (per_value.join(ids, ["site", "_ref"], "left").groupBy("site")
-                        .agg(F.sum("_n").alias("n_checked"),
-                             F.sum(F.when(F.col("_hit").isNull(), F.col("_n")).otherwise(0)).alias("n_dangling")))
-            parts.append(present.join(per_site, "site", "left").select(
-                F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "site",
-                F.coalesce("n_checked", F.lit(0)).cast("bigint").alias("n_checked"),
-                F.coalesce("n_dangling", F.lit(0)).cast("bigint").alias("n_dangling")))
-    return reduce(DataFrame.unionByName, parts)
+    refs = []
+    for table in dict.fromkeys(r[0] for r in REFERENCES):
+        own = [(col, target) for name, col, target, _ in REFERENCES if name == table]
+        rows = drop_copies(t.table(table).select(*dict.fromkeys([*KEYS[table], *[c for c, _ in own]])), table)
+        each = [F.struct(F.lit(c).alias("column_name"), F.lit(target).alias("_target"), F.col(c).cast("bigint").alias("_ref"))
+                for c, target in own]
+        refs.append(rows.select("site", F.lit(table).alias("table_name"), F.inline(F.array(*each))))
+    per_value = (reduce(DataFrame.unionByName, refs).groupBy("table_name", "column_name", "site", "_target", "_ref")
+                 .agg(F.count("_ref").alias("_n")))
+    ids = [t.table(target).select(F.lit(target).alias("_target"), "site", F.col(col).alias("_ref"))
+           for target, col in dict.fromkeys(r[2:] for r in REFERENCES)]
+    known = reduce(DataFrame.unionByName, ids).distinct().withColumn("_hit", F.lit(True))
+    return (per_value.join(known, ["_target", "site", "_ref"], "left").groupBy("table_name", "column_name", "site")
+            .agg(F.sum("_n").alias("n_checked"), F.sum(F.when(F.col("_hit").isNull(), F.col("_n")).otherwise(0)).alias("n_dangling")))
 
 
 def extract_row_counts(t: Extracts) -> DataFrame:

@@ -119,23 +119,20 @@ def single_fact(t: Extracts, name: str, params: ReportParams = DEFAULT_PARAMS, c
 def latest_observation(t: Extracts, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """For every person and question: the value on the last day it was answered.
 
-    Copies are dropped first on the row key (evenly spread), so the per-day count
-    is a plain count with map-side partial aggregation even for a person holding
-    a large share of all rows.
+    The last answer is a partial maximum, which copies of a row don't change, so
+    the values are never shuffled row by row.  Only the ids are made distinct, to
+    count the answers of a day.
     """
     values = ("value_coded", "value_numeric", "value_text", "value_datetime")
-    rows = (t.obs.filter(live() & (F.to_date("obs_datetime") <= F.lit(params.monitoring)))
-            .select("site", "obs_id", "person_id", "concept_id", "obs_datetime", *values)
-            .dropDuplicates(["site", "obs_id"]))
-    per_day = (rows.groupBy("site", "person_id", "concept_id", F.to_date("obs_datetime").alias("day"))
-               .agg(F.max(F.struct("obs_datetime", "obs_id", *values)).alias("w"),
-                    F.count(F.lit(1)).alias("n")))
-    last = (per_day.groupBy("site", "person_id", "concept_id")
-            .agg(F.max(F.struct("day", "w", "n")).alias("z")))
-    return last.select("site", "person_id", "concept_id", F.col("z.day").alias("last_day"),
-                       F.col("z.w.obs_datetime").alias("last_time"),
-                       *[F.col(f"z.w.{v}").alias(v) for v in values],
-                       F.col("z.n").alias("n_on_day"))
+    key = ("site", "person_id", "concept_id")
+    rows = t.obs.filter(live() & in_days("obs_datetime", end=params.monitoring))
+    last = (rows.groupBy(*key).agg(F.max(F.struct("obs_datetime", "obs_id", *values)).alias("w"))
+            .withColumn("last_day", F.to_date("w.obs_datetime")))
+    per_day = (rows.select(*[F.col(c).alias(f"_{c}") for c in key], F.to_date("obs_datetime").alias("_last_day"), "obs_id").distinct()
+               .groupBy(*[f"_{c}" for c in (*key, "last_day")]).agg(F.count(F.lit(1)).alias("n_on_day")))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*key, "last_day")])
+    return last.join(per_day, same).select(
+        *key, "last_day", F.col("w.obs_datetime").alias("last_time"), *[F.col(f"w.{v}").alias(v) for v in values], "n_on_day")
 
 
 def contact_test_history(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
