@@ -14,6 +14,8 @@ from kintrace.llm.common import stored
 
 # Characters of benchmark text that one pass over the documents looks for; larger benchmarks take several passes.
 BLOCK_CHARS = 32 << 20
+# An n-gram in more documents than this is common, and leads to an alignment only where that can reach the score.
+COMMON = 1000
 # Alignments computed at a time.
 ALIGN = 512
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -52,19 +54,9 @@ class Seeds:
             key = key * np.uint64(0x9E3779B97F4A7C15) + words[i:len(key) + i].astype(np.uint64)
         return key
 
-    def keep_rare(self, docs: np.ndarray) -> None:
-        """Keeps each item's rarer half of seeds, and ties, by the number of documents that have them."""
-        seen = docs[np.repeat(np.arange(len(self.gram)), np.diff(self.place))]
-        for i in range(len(self.ids)):
-            own = np.flatnonzero(self.item == i) if len(self.ids) < 64 else self._of(i)
-            if len(own):
-                self.rare[own] = seen[own] <= np.sort(seen[own])[len(own) // 2]
-
-    def _of(self, i: int) -> np.ndarray:
-        if not hasattr(self, "_by_item"):
-            order = np.argsort(self.item, kind="stable")
-            self._by_item = np.split(order, np.searchsorted(self.item[order], np.arange(1, len(self.ids))))
-        return self._by_item[i]
+    def mark_common(self, docs: np.ndarray) -> None:
+        """Tells rare seeds from common ones by the number of documents that have them."""
+        self.rare = np.repeat(docs <= COMMON, np.diff(self.place))
 
     def find(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word numbers of a text, and where its n-grams match: text position and seed number."""
@@ -75,23 +67,28 @@ class Seeds:
         hit = np.flatnonzero(self.gram[slot] == key) if len(self.gram) else np.zeros(0, int)
         return words, hit, slot[hit]
 
-    def regions(self, text: str | None) -> list[tuple[int, int, np.ndarray]]:
-        """(item, start, words): stretches of the text that may hold a copy of the item."""
+    def regions(self, text: str | None, score: float) -> list[tuple[int, int, np.ndarray]]:
+        """(item, start, words): stretches of the text that may hold a copy of the item.
+
+        A rare seed is enough for a stretch.  Around a common one, the share of the
+        item's words that occur there at all must reach `score`, as no alignment
+        scores higher than that.
+        """
         words, hit, slot = self.find(text)
         n = self.place[slot + 1] - self.place[slot]
         seed = np.repeat(self.place[slot], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        place = np.repeat(hit, n)[self.rare[seed]]
-        seed = seed[self.rare[seed]]
         found = []
-        start = place - self.at[seed]
+        start = np.repeat(hit, n) - self.at[seed]
         order = np.lexsort((start, self.item[seed]))
         last = (-1, 0)
-        for item, first in zip(self.item[seed][order].tolist(), start[order].tolist()):
+        for item, first, rare in zip(*(x[order].tolist() for x in (self.item[seed], start, self.rare[seed]))):
             size = len(self.words[item])
             if item != last[0] or first > last[1] + size // 4:  # else the stretch before covers it
                 a = max(0, first - size // 4)
-                found.append((item, a, words[a:first + size + size // 2 + 1]))
-                last = (item, first)
+                near = words[a:first + size + size // 2 + 1]
+                if rare or np.isin(self.words[item], near).mean() >= score:
+                    found.append((item, a, near))
+                    last = (item, first)
         return found
 
 
@@ -133,10 +130,11 @@ def _blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[int, str]]]:
 def leaks(docs: DataFrame, benchmark: DataFrame, n: int = 4, score: float = 0.5, block: int = BLOCK_CHARS) -> DataFrame:
     """Which documents hold a copy, exact or edited, of which test items.
 
-    A first pass counts in how many documents each n-gram of the items occurs;
-    only the rarer half of an item's n-grams serve as seeds.  A second pass looks
-    for seeds in every document and aligns the stretch around them with the item.
-    The score is that of the alignment over that of a perfect copy.
+    A first pass counts in how many documents each n-gram of the items occurs.  A
+    second pass looks for them in every document and aligns the stretch around
+    rare ones with the item; around common ones only if its words can reach the
+    score, which loses no copy.  So a copy is found if it shares `n` words in a row
+    with the item.  The score is that of the alignment over that of a perfect copy.
 
     The benchmark is taken in blocks of bounded size, each sent to all tasks, so
     documents are never shuffled.  Returns doc_id, item_id, score and end_word of
@@ -159,7 +157,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, n: int = 4, score: float = 0.5,
         total = np.zeros(len(seeds.gram), np.int64)
         for r in text.select("text").mapInArrow(count, "seed long, docs long").groupBy("seed").agg(F.sum("docs")).toLocalIterator():
             total[r[0]] = r[1]
-        seeds.keep_rare(total)
+        seeds.mark_common(total)
 
         def search(batches: Iterator[pa.RecordBatch], s=seeds) -> Iterator[pa.RecordBatch]:
             todo = []
@@ -175,7 +173,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, n: int = 4, score: float = 0.5,
 
             for b in batches:
                 for doc, t in zip(b["doc_id"], b["text"]):
-                    todo += [(doc.as_py(), *r) for r in s.regions(t.as_py())]
+                    todo += [(doc.as_py(), *r) for r in s.regions(t.as_py(), score)]
                     if len(todo) >= ALIGN:
                         yield scored()
                         todo = []

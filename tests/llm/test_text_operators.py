@@ -176,6 +176,23 @@ def test_leaks_are_found_also_when_edited(spark):
     assert {r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()} == {3, 4, 5, 6}
 
 
+@pytest.mark.parametrize("common", [0, 1000])
+def test_heavily_edited_copies_are_found(spark, monkeypatch, common):
+    monkeypatch.setattr(decontaminate, "COMMON", common, raising=False)
+    rnd = random.Random(8)
+
+    def say(n):
+        return [f"word{rnd.randrange(3000)}" for _ in range(n)]
+
+    items = {i: say(40) for i in range(5, 9)}
+    docs = [(i, say(60) + [w if k % i else "changed" for k, w in enumerate(t)] + say(30)) for i, t in items.items() if i < 8]
+    docs += [(20, items[5]), (21, items[6]), (22, items[7][:15] + say(50))]  # exact copies, and too little of one
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, bench).collect()}
+    assert found == {(5, 5), (6, 6), (7, 7), (20, 5), (21, 6)}
+
+
 def test_alignment_matches_the_textbook_recurrence():
     rnd = np.random.default_rng(6)
     texts, items = ([rnd.integers(0, 4, rnd.integers(1, 12)) for _ in range(30)] for _ in range(2))
