@@ -34,11 +34,11 @@ class Seeds:
 
     def __init__(self, items: list[tuple[int, str]], n: int) -> None:
         self.ids = [i for i, _ in items]
-        self.n = n
         split = [_words(t) for _, t in items]
         self.number = {w: i + 1 for i, w in enumerate(sorted({w for ws in split for w in ws}))}
         self.words = [np.array([self.number[w] for w in ws], np.int64) for ws in split]
-        grams = [self.grams(ws) for ws in self.words]
+        self.sizes = sorted({min(n, len(ws)) for ws in self.words if len(ws)})  # items below n words are sought whole
+        grams = [self.grams(ws, min(n, len(ws))) for ws in self.words]
         flat = np.concatenate([np.zeros(0, np.uint64), *grams])
         item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
@@ -47,9 +47,9 @@ class Seeds:
         self.item, self.at, self.place = item[order], at[order], np.searchsorted(self.which[order], np.arange(len(self.gram) + 1))
         self.rare = np.ones(len(flat), bool)
 
-    def grams(self, words: np.ndarray) -> np.ndarray:
-        n = min(self.n, len(words)) if len(words) else self.n
-        key = np.zeros(max(0, len(words) - n + 1), np.uint64)
+    def grams(self, words: np.ndarray, n: int) -> np.ndarray:
+        """Keys of the `n`-grams; those of different lengths differ."""
+        key = np.full(max(0, len(words) - n + 1) if n else 0, n, np.uint64)
         for i in range(n):
             key = key * np.uint64(0x9E3779B97F4A7C15) + words[i:len(key) + i].astype(np.uint64)
         return key
@@ -62,10 +62,13 @@ class Seeds:
         """Word numbers of a text, and where its n-grams match: text position and seed number."""
         number = self.number.get
         words = np.array([number(w, 0) for w in _words(text)], np.int64)
-        key = self.grams(words)
-        slot = np.minimum(np.searchsorted(self.gram, key), len(self.gram) - 1)
-        hit = np.flatnonzero(self.gram[slot] == key) if len(self.gram) else np.zeros(0, int)
-        return words, hit, slot[hit]
+        hits, slots = [np.zeros(0, int)], [np.zeros(0, int)]
+        for n in self.sizes:
+            key = self.grams(words, n)
+            slot = np.minimum(np.searchsorted(self.gram, key), len(self.gram) - 1)
+            hits.append(np.flatnonzero(self.gram[slot] == key))
+            slots.append(slot[hits[-1]])
+        return words, np.concatenate(hits), np.concatenate(slots)
 
     def regions(self, text: str | None, score: float) -> list[tuple[int, int, np.ndarray]]:
         """(item, start, words): stretches of the text that may hold a copy of the item.

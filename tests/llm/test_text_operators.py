@@ -193,6 +193,15 @@ def test_heavily_edited_copies_are_found(spark, monkeypatch, common):
     assert found == {(5, 5), (6, 6), (7, 7), (20, 5), (21, 6)}
 
 
+def test_short_items_are_found_anywhere_in_a_text(spark):
+    items = [(1, "blue whale song"), (2, "zebra"), (3, "the old blue whale sings in a deep cold sea")]
+    texts = ["blue whale song the old", "the old blue whale song in a deep", "a zebra in the old sea", "the old whale song blue", "zebra", "sea"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, bench).collect() if r.item_id < 3}
+    assert found == {(0, 1), (1, 1), (2, 2), (4, 2)}
+
+
 def test_alignment_matches_the_textbook_recurrence():
     rnd = np.random.default_rng(6)
     texts, items = ([rnd.integers(0, 4, rnd.integers(1, 12)) for _ in range(30)] for _ in range(2))
