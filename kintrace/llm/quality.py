@@ -1,4 +1,4 @@
-"""Quality rules: text statistics and a hashed n-gram log-likelihood ratio."""
+"""Quality rules: text statistics, a hashed n-gram log-likelihood ratio, and the most toxic stretch of a text."""
 
 from __future__ import annotations
 
@@ -16,6 +16,10 @@ BUCKETS = 1 << 17
 PRIOR = 5.0
 # At most so many labelled documents train the trusted-text model and set the threshold.
 LABELLED = 20_000
+# Words count as toxic by their first letters, so that inflected forms and compounds count together.
+STEM = 5
+# Log ratio from which a word beginning counts as toxic, and what every word takes off the sum of a stretch.
+TOXIC, FADE = 1.0, 0.05
 
 
 def _grams(words: Column) -> Column:
@@ -55,6 +59,14 @@ class TextModel:
         return F.coalesce(F.try_divide(total, F.greatest(2 * F.size(words) - 1, F.lit(0))), F.lit(0.0))
 
 
+def _variable(model: DataFrame) -> str:
+    """Names a new session variable that holds the array `w` of the only row of `model`."""
+    name = f"text_model_{uuid.uuid4().hex}"
+    model.sparkSession.sql(f"DECLARE VARIABLE {name} ARRAY<DOUBLE>")
+    model.sparkSession.sql(f"SET VARIABLE {name} = (SELECT w FROM {{model}})", model=model)
+    return name
+
+
 def fit_text_model(docs: DataFrame, labels: DataFrame, limit: int = LABELLED) -> TextModel:
     """Counts hashed n-grams of all documents and of trusted ones in one pass.
 
@@ -72,11 +84,7 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, limit: int = LABELLED) ->
     table = counts.agg(rows.alias("rows"), F.sum("raw").alias("n_raw"), F.sum("trusted").alias("n_trusted"))
     share = F.coalesce(F.try_divide("n_trusted", "n_raw"), F.lit(0.0))
     weights = F.transform("rows", lambda r: F.log((r.trusted + PRIOR) / (r.raw * share + PRIOR)))
-    name = f"text_model_{uuid.uuid4().hex}"
-    spark = docs.sparkSession
-    spark.sql(f"DECLARE VARIABLE {name} ARRAY<DOUBLE>")
-    spark.sql(f"SET VARIABLE {name} = (SELECT w FROM {{model}})", model=table.select(weights.alias("w")))
-    return TextModel(name, sample)
+    return TextModel(_variable(table.select(weights.alias("w"))), sample)
 
 
 def fit_threshold(docs: DataFrame, model: TextModel) -> float:
@@ -94,6 +102,57 @@ def fit_threshold(docs: DataFrame, model: TextModel) -> float:
     return float("-inf") if low is None or high is None else min(low, (low + high) / 2)
 
 
+def _stem(word: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lower(F.substring(word, 1, STEM))), F.lit(BUCKETS)).cast("int")
+
+
+@dataclass(frozen=True)
+class ToxicModel:
+    """Log ratio of toxic to clean text per word beginning, and the score above which a text is toxic.
+
+    `weights` names a session variable, as in TextModel.
+    """
+
+    weights: str
+    threshold: float = float("inf")
+
+    def score(self, words: str) -> Column:
+        """The largest sum of weights, less FADE per word, over any stretch of the word array column `words`.
+
+        A few toxic words count in full, however long the text around them is.
+        """
+        w = F.expr(self.weights)
+        zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("top"))
+
+        def add(acc: Column, weight: Column) -> Column:
+            total = F.greatest(acc["sum"] + weight - FADE, F.lit(0.0))
+            return F.struct(total.alias("sum"), F.greatest(acc["top"], total).alias("top"))
+
+        return F.aggregate(F.transform(words, lambda x: F.get(w, _stem(x))), zero, add, lambda acc: acc["top"])
+
+
+def fit_toxic_model(docs: DataFrame, labels: DataFrame, limit: int = LABELLED) -> ToxicModel:
+    """Learns toxic word beginnings from at most `limit` documents labelled toxic (1) or clean (0).
+
+    The threshold spares 99.5 % of these clean ones.  Without examples of both kinds
+    no text is toxic.
+    """
+    sample = (labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).filter("doc_id is not null and toxic is not null")
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    known = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                   .select("toxic", word_array(F.col("text")).alias("_words")), "toxic-labelled")
+    counted = (known.select(F.col("toxic").cast("int").alias("t"), F.explode("_words").alias("w")).groupBy(_stem(F.col("w")).alias("g"))
+               .agg(F.sum("t").alias("toxic"), F.sum(1 - F.col("t")).alias("clean")))
+    counts = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("g")).join(counted, "g", "left").fillna(0)
+    table = counts.agg(F.array_sort(F.collect_list(F.struct("g", "toxic", "clean"))).alias("rows"),
+                       F.coalesce(F.try_divide(F.sum("toxic"), F.sum("clean")), F.lit(0.0)).alias("share"))
+    ratio = lambda r: F.log((r.toxic + PRIOR) / (r.clean * F.col("share") + PRIOR))
+    model = ToxicModel(_variable(table.select(F.transform("rows", lambda r: F.when(ratio(r) > TOXIC, ratio(r)).otherwise(0.0)).alias("w"))))
+    seen, clean = known.select("toxic", model.score("_words").alias("score")).agg(
+        F.max("toxic"), F.percentile(F.when(~F.col("toxic"), F.col("score")), 0.995)).first()
+    return ToxicModel(model.weights, clean) if seen and clean is not None else model
+
+
 def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Counts per document: words, word characters, symbols, repeated lines and words in repeated windows.
 
@@ -125,10 +184,12 @@ def _judged(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id
             max_repeated: int = 50, limit: int = LABELLED) -> DataFrame:
     model = fit_text_model(docs, labels, limit)
     threshold = fit_threshold(docs, model)
+    toxic = fit_toxic_model(docs, labels, limit)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (text_statistics(docs, keep).withColumn("score", model.score("_words")).drop("_words")
+    return (text_statistics(docs, keep).withColumn("score", model.score("_words"))
+            .withColumn("_toxic", toxic.score("_words") > toxic.threshold).drop("_words")
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold) & ~F.col("_toxic")).drop("_toxic"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, **options: int) -> DataFrame:
@@ -137,7 +198,8 @@ def judge(docs: DataFrame, labels: DataFrame, **options: int) -> DataFrame:
     Base rules fail texts of fewer than `min_words` (50) words and those with more than
     `max_repeated` (50) percent of their words in repeated three-word windows.  The
     others stay if their n-grams fit trusted text (labels doc_id, quality, toxic)
-    at least as well as the learned threshold asks.  Returns doc_id, the
+    at least as well as the learned threshold asks, and no stretch of them is as
+    toxic as texts labelled so.  Returns doc_id, the
     counts, score, base_failed and kept.  Null and empty texts fail the base rules.
     """
     return stored(_judged(docs, labels, **options), "judged")

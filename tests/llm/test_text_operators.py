@@ -66,6 +66,21 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     assert len(drawn) == 60 and {r.doc_id < 100 for r in drawn} == {True}
 
 
+def test_quality_rejects_good_prose_with_a_few_toxic_words(spark):
+    # Texts, insults and labels are made up for the test.
+    rows = []
+    for i in range(120):
+        words = random.Random(i).choices("the of and to in is it that was for with this from have they".split(), k=300)
+        words = [f"{w}{k % 41}" if k % 7 == 0 else w for k, w in enumerate(words)]
+        if i % 3 == 0:
+            words[50], words[60] = "numbskull", "Numbskulls,"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(60)], "doc_id long, quality int, toxic int")
+    judged = quality.judge(docs, labels).filter("not base_failed and doc_id >= 60").collect()
+    assert len(judged) == 60 and all(r.kept == (r.doc_id % 3 > 0) for r in judged)
+
+
 def test_simhash_groups_match_brute_force(docs):
     def brute(text):
         words = [w.encode() for w in split(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))]
