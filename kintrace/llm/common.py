@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_blocks(items: DataFrame, key: str, size: int) -> Iterator[list[tuple[int, str]]]:
+    """(key, text) of all rows that have a text, in blocks of about `size` characters, for queries that go to every task."""
+    block, held = [], 0
+    for r in items.select(key, "text").filter("text is not null").toLocalIterator():
+        block.append(tuple(r))
+        held += len(r.text)
+        if held > size:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block
+
+
 def running_total(df: DataFrame, order: Sequence[str], weight: str, total: str) -> DataFrame:
     """Adds `total`: the sum of `weight` over all rows up to and including this one in `order`.
 

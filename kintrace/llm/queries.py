@@ -6,10 +6,12 @@ its operator finds for every row of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kintrace.llm import archive, decontaminate, importance, language_id, mixing, quality, repeats, simhash, url_filter
+from kintrace.llm import archive, bpe, decontaminate, importance, language_id, mixing, quality, repeats, search, simhash, url_filter
 from kintrace.session import scratch_path
 
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
@@ -76,3 +78,19 @@ def importance_sample(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether it is good enough to keep."""
     return quality.judge(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that score highest for the words of each benchmark item."""
+    return search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def token_round_trip(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Encodes and decodes every document, and returns digests of its token ids and of the text that comes back.
+
+    `tokenizer` is a tokenizers file, by default the byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = bpe.decode_texts(bpe.encode_texts(table(spark, root, "documents"), tokenizer), tokenizer)
+    return bpe.id_digests(decoded.select("doc_id", "input_ids", F.sha2("text", 256).alias("decoded_sha256"))).select(
+        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
