@@ -55,3 +55,15 @@ def running_total(df: DataFrame, order: Sequence[str], weight: str, total: str)
     inside = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (ranged.withColumn("_inside", F.sum(weight).over(inside)).join(F.broadcast(offsets), "_slice")
             .withColumn(total, F.col("_before") + F.col("_inside")).drop("_slice", "_before", "_inside"))
+
+
+def numbered(df: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+    """Stores `df` sorted by `order` and adds `number`: 0, 1, 2, ... without gaps.
+
+    `order` should identify a row.  Only one count per partition meets in a single task.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    ranged = stored(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns({"_slice": F.spark_partition_id(), "_place": place}), "numbered")
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_slice").count().select("_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return ranged.join(F.broadcast(offsets), "_slice").withColumn(number, F.col("_before") + F.col("_place")).drop("_slice", "_place", "_before")
