@@ -15,8 +15,8 @@ from kintrace.sources.site_meta import small
 ALLOCATION_COLUMNS = ("site", "obs_id", "person_id", "obs_datetime", "value_text")
 
 
-def _live_allocations(t: Extracts, codes: Codes) -> DataFrame:
-    return t.obs.filter((F.col("concept_id") == codes.allocation) & live())
+def _live_allocations(t: Extracts, codes: Codes, obs: DataFrame | None = None) -> DataFrame:
+    return (t.obs if obs is None else obs).filter((F.col("concept_id") == codes.allocation) & live())
 
 
 def _users(t: Extracts) -> DataFrame:
@@ -49,16 +49,18 @@ def unmatched_allocations(t: Extracts, params: ReportParams = DEFAULT_PARAMS, co
             .select("site", "obs_id", "person_id", "obs_datetime", "value_text"))
 
 
-def index_allocation(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
+def index_allocation(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES,
+                     obs: DataFrame | None = None) -> DataFrame:
     """Each person's latest allocation day in the window, with the worker's username and name.
 
     Standalone allocations (no encounter, no comment) are candidates.  The last
     day is that of a candidate without child obs; every candidate of that day
     may name the worker.  No user or name for that day means no allocation.
     Ties: latest (obs_datetime, obs_id), then lowest username, a live name
-    before a voided one, then the highest name id.
+    before a voided one, then the highest name id.  `obs` may hold the observations
+    of the persons wanted; all are searched for child obs.
     """
-    cand = (_live_allocations(t, codes)
+    cand = (_live_allocations(t, codes, obs)
             .filter(F.col("encounter_id").isNull() & F.col("comments").isNull()
                     & in_days("obs_datetime", params.start, params.monitoring))
             .select(*ALLOCATION_COLUMNS))

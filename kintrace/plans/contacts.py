@@ -35,6 +35,15 @@ def distinct_edges(t: Extracts) -> DataFrame:
                  F.count_distinct(F.when(live(), F.col("relationship_id"))).alias("n_live")))
 
 
+def neighbours_of(people: DataFrame, t: Extracts, codes: Codes = CODES) -> DataFrame:
+    """Everyone whom a contact relationship links with `people` (site, person_id), either way round."""
+    rel = t.relationship.filter(F.col("relationship").isin(*codes.contact_types))
+    ends = F.explode(F.array(F.struct(F.col("person_a").alias("person_id"), F.col("person_b").alias("other")),
+                             F.struct(F.col("person_b").alias("person_id"), F.col("person_a").alias("other"))))
+    return (rel.select("site", ends.alias("_e")).select("site", "_e.person_id", "_e.other").join(people, ["site", "person_id"], "left_semi")
+            .select("site", F.col("other").alias("person_id")).distinct())
+
+
 def index_contacts(cases: DataFrame, t: Extracts, codes: Codes = CODES) -> DataFrame:
     """Contacts of each index patient through the contact relationship types.
 

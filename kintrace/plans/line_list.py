@@ -12,11 +12,12 @@ from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.functions import live, reporting_period
 from kintrace.operators.temporal import one_per_key
 from kintrace.plans.allocation import index_allocation, not_found_events, with_not_found_reasons
-from kintrace.plans.contacts import index_contacts
+from kintrace.plans.contacts import index_contacts, neighbours_of
 from kintrace.plans.demographics import DEMOGRAPHIC_COLUMNS, contact_demographics, eligibility_rule
 from kintrace.plans.index_cases import enrolled_index_patients, index_cases
 from kintrace.plans.person_facts import FACT_COLUMNS, person_facts
 from kintrace.schemas import INDEX_CASE
+from kintrace.session import reliable
 from kintrace.sources.extracts import Extracts
 from kintrace.sources.site_meta import default_location, site_district, sites, small
 
@@ -31,6 +32,10 @@ CONTACT_FACTS = ("baseline", "followup", "offered", "accepted", "identifier", "r
 INDEX_FACTS = ("art_start",)
 
 
+# People whose facts are sought by a filter on the scans; more of them would make a large broadcast.
+FEW_PEOPLE = 1_000_000
+
+
 @dataclass
 class ReportStages:
     """The intermediate frames of one report run, for reuse by the derived reports."""
@@ -41,8 +46,9 @@ class ReportStages:
     line_list: DataFrame
 
 
-def site_contact_line_list(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
-    return report_stages(t, params, codes).line_list
+def site_contact_line_list(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES,
+                           only: DataFrame | None = None) -> DataFrame:
+    return report_stages(t, params, codes, only).line_list
 
 
 def listed_first() -> list[Column]:
@@ -51,38 +57,72 @@ def listed_first() -> list[Column]:
             F.col("relacionamentoComIndice").asc()]
 
 
-def report_stages(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> ReportStages:
-    """Builds the line list: one row per eligible contact of an index patient enrolled
-    in the window, with every test, allocation and demographic fact.
+def listable_links(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES,
+                   only: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Index cases, their contacts, and the links that the list can hold: those of enrolled index patients.
 
-    All per-person observation facts come from one aggregate over `obs`
-    (see `person_facts`), joined once by contact and once by index patient.
+    `only` (site, conviventePersonId) narrows the search to some contacts, and to
+    the index patients they are linked to.
     """
-    cases = index_cases(t, params, codes)
+    near = t
+    if only is not None:
+        index = neighbours_of(only.select("site", F.col("conviventePersonId").alias("person_id")), t, codes)
+        near = t.using(encounter=t.encounter.join(index.withColumnRenamed("person_id", "patient_id"), ["site", "patient_id"], "left_semi"))
+    cases = index_cases(near, params, codes)
     contacts = index_contacts(cases, t, codes)
+    if only is not None:
+        contacts = contacts.join(only, ["site", "conviventePersonId"], "left_semi")
     enrolled = enrolled_index_patients(t, params, codes).select("site", "patient_id")
-    allocation = index_allocation(t, params, codes)
+    return cases, contacts, contacts.join(enrolled, ["site", "patient_id"], "left_semi")
+
+
+def about(t: Extracts, people: DataFrame, few: int = FEW_PEOPLE) -> Extracts:
+    """The extracts with only the rows about `people` (site, person_id), for facts about them.
+
+    The people go to every scan, so rows about others fall away before any
+    shuffle.  Beyond `few` people the extracts stay as they are: the facts are the
+    same, and partial aggregates keep their shuffle small.
+    """
+    if people.count() > few:
+        return t
+    tables = {"obs": "person_id", "person": "person_id", "person_name": "person_id", "person_address": "person_id",
+              "person_attribute": "person_id", "patient_identifier": "patient_id"}
+    return t.using(**{n: t.table(n).join(F.broadcast(people.withColumnRenamed("person_id", c)), ["site", c], "left_semi")
+                      for n, c in tables.items()})
+
 
-    facts = person_facts(t, [*CONTACT_FACTS, *INDEX_FACTS], params, codes)
+def report_stages(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES,
+                  only: DataFrame | None = None) -> ReportStages:
+    """Builds the line list: one row per eligible contact of an index patient enrolled
+    in the window, with every test, allocation and demographic fact.
+
+    First the links that can be listed are found and stored.  All other stages then
+    look only at the people in them: their facts come from one aggregate over
+    `obs` (see `person_facts`), joined once by contact and once by index patient.
+    `only` (site, conviventePersonId) gives the list of these contacts alone.
+    """
+    cases, contacts, listed = listable_links(t, params, codes, only)
+    listed = reliable(listed)
+    people = reliable(listed.select("site", F.explode(F.array("patient_id", "conviventePersonId")).alias("person_id")).distinct())
+    near = about(t, people)
+    facts = reliable(person_facts(near, [*CONTACT_FACTS, *INDEX_FACTS], params, codes))
     contact_cols = [c for n in CONTACT_FACTS for c in FACT_COLUMNS[n]]
-    by_contact = facts.filter(F.col("has_baseline") | F.col("has_followup") | F.col("has_offered")
-                              | F.col("has_accepted") | F.col("has_identifier") | F.col("has_referral")
-                              ).select("site", F.col("person_id").alias("conviventePersonId"), *contact_cols)
-    by_index = facts.filter(F.col("has_art_start")).select(
-        "site", F.col("person_id").alias("patient_id"), "artStartDate")
-
-    listed = contacts.join(enrolled, ["site", "patient_id"], "left_semi")
-    demo = contact_demographics(listed, t, params, codes, all_phones=False)
+    by_contact = facts.select("site", F.col("person_id").alias("conviventePersonId"), *contact_cols)
+    by_index = facts.select("site", F.col("person_id").alias("patient_id"), "artStartDate")
+
+    demo = contact_demographics(listed, near, params, codes, all_phones=False)
     rows = (demo.join(by_contact, ["site", "conviventePersonId"], "left")
             .filter(eligibility_rule(codes)))
     # One row per contact, chosen after filtering: the latest index form first.
     chosen = one_per_key(rows, ["site", "conviventePersonId"], listed_first())
+    # Allocations are matched with all observations, since any may be their child.
+    allocation = index_allocation(t, params, codes, near.obs)
     alloc = allocation.select("site", F.col("person_id").alias("patient_id"), "allocationDate",
                               "allocatedToUserName", "allocatedToPersonName")
     attached = (chosen
                 .join(alloc, ["site", "patient_id"], "left")
                 .join(by_index, ["site", "patient_id"], "left"))
-    line = (with_not_found_reasons(attached, not_found_events(t, params, codes))
+    line = (with_not_found_reasons(attached, not_found_events(near, params, codes))
             .withColumn("hivTestResultAfter", F.coalesce("hivTestResultAfter", F.lit("")))
             .select(*LINE_LIST_COLUMNS))
     return ReportStages(cases, contacts, allocation, line)
