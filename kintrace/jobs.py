@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
+from kintrace.plans import affected as af
 from kintrace.plans import allocation as al
 from kintrace.plans import contacts as ct
 from kintrace.plans import demographics as dm
@@ -26,8 +27,8 @@ from kintrace.schemas import INDEX_CASE, INDEX_CASE_JDBC_TYPES, ORG_UNITS, SOURC
 from kintrace.session import reliable, scratch_path
 from kintrace.sources.changes import OBS_CHANGE, apply_versions, latest_versions, site_fingerprints
 from kintrace.sources.extracts import Extracts, open_sites
-from kintrace.sources.sinks import (current_version, outdated_sites, read_changes, read_published, refresh, replace_table,
-                                    with_row_id, with_sync_date)
+from kintrace.sources.sinks import (last_run, outdated_sites, read_published, refresh, replace_table, runs, with_row_id,
+                                    with_sync_date)
 
 
 def _t(spark: SparkSession, root: str) -> Extracts:
@@ -398,48 +399,49 @@ def obs_stream_changes(spark: SparkSession, root: str, target: str | None = None
     return st.current_obs(obs, f"{base}/changes")
 
 
-def _refresh(t: Extracts, target: str, params: ReportParams, inputs: dict[str, str]) -> DataFrame:
-    """Merges the report of the sites whose `inputs` or report dates differ from the last run's."""
-    inputs = {site: f"{params} {what}" for site, what in inputs.items()}
-    sites = outdated_sites(current_version(t.spark, target), inputs)
-    rows = _report(t.only(sites), params).select(*[c for c in INDEX_CASE.fieldNames() if c not in ("id", "sync_date")])
-    table, _ = refresh(rows, target, ["us", "conviventePersonId"], "us", ["conviventePersonId"], sites=sites, inputs=inputs)
-    return table
+def _merge(rows: DataFrame, target: str, **what) -> DataFrame:
+    rows = rows.select(*[c for c in INDEX_CASE.fieldNames() if c not in ("id", "sync_date")])
+    return refresh(rows, target, ["us", "conviventePersonId"], "us", ["conviventePersonId"], **what)[0]
 
 
 def index_case_incremental_refresh(spark: SparkSession, root: str, target: str | None = None,
                                    params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    """Merges the current report into the versioned table `target` and returns the table.
+    """Merges the current report into the published table `target` and returns the table.
 
     Only sites whose extracts changed since the last run are computed again.
     """
-    t = _t(spark, root)
-    return ll.conform(_refresh(t, target or scratch_path(spark, "index_case"), params, site_fingerprints(t)))
+    t, target = _t(spark, root), target or scratch_path(spark, "index_case")
+    inputs = {site: f"{params} {what}" for site, what in site_fingerprints(t).items()}
+    sites = outdated_sites(spark, target, inputs)
+    return ll.conform(_merge(_report(t.only(sites), params), target, sites=sites, inputs=inputs))
 
 
 def index_case_changes(spark: SparkSession, root: str, target: str | None = None,
                        params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    """Refreshes the published list once for obs and once per later delivery of obs_change,
-    and returns how many rows each run inserted, updated and deleted per site.
+    """Publishes the list for obs, refreshes it once per later delivery of obs_change, and
+    returns how many rows each run inserted, updated and deleted per site.
 
-    A run counts once its version is committed, so a rerun over `target` goes on after
-    the last finished run.
+    A delivery's observations are followed through the relationship graph to the
+    contacts whose row they can reach; only these are computed again.  A run counts
+    once it is finished, so a rerun over `target` goes on after the last one.
     """
     target = target or scratch_path(spark, "index_case_changes")
     t = _t(spark, root)
     changes = spark.read.schema(OBS_CHANGE).parquet(f"{t.root}/obs_change.parquet")
-    touched = sorted(map(tuple, changes.select("delivery", "site").distinct().collect()))
-    nights = sorted({night for night, _ in touched})
-    done = current_version(spark, target)
-    for run in range(done.number if done else 0, len(nights) + 1):
-        # What a site's rows derive from: the extracts and the last delivery that had changes for it.
-        inputs = {r.site: "extracts" for r in sm.sites(t.site_meta).collect()}
-        if run:
-            inputs |= {site: f"delivery {night}" for night, site in touched if night <= nights[run - 1]}
-            versions = reliable(latest_versions(changes.filter(F.col("delivery") <= nights[run - 1])))
-            _refresh(t.using(obs=apply_versions(t.obs, versions)), target, params, inputs)
-        else:
-            _refresh(t, target, params, inputs)
+    nights = sorted(r[0] for r in changes.select("delivery").distinct().collect())
+    if not last_run(spark, target):
+        _merge(_report(t, params), target)
+
+    def upto(night: int | None) -> DataFrame:
+        return t.obs if night is None else apply_versions(t.obs, reliable(latest_versions(changes.filter(F.col("delivery") <= night))))
+
+    for run in range(last_run(spark, target), len(nights) + 1):
+        before, after = (upto(n) for n in ([None, *nights][run - 1], nights[run - 1]))
+        people = reliable(af.people_of(changes.filter(F.col("delivery") == nights[run - 1]), before, after, t))
+        reached = reliable(af.contacts_of(people, t))
+        now = t.using(obs=after)
+        rows = ll.report_rows(now, ll.site_contact_line_list(now, params, only=reached))
+        _merge(rows, target, scope=reached.withColumnRenamed("site", "us"))
     counts = {"insert": "inserted", "update": "updated", "delete": "deleted"}
-    return (read_changes(spark, target).filter(" + ".join(counts) + " > 0")
-            .select((F.col("version") - 1).alias("run"), "us", *[F.col(a).alias(b) for a, b in counts.items()]))
+    return (runs(spark, target).filter(" + ".join(counts) + " > 0")
+            .select((F.col("run") - 1).alias("run"), F.substring("part", 2, 1 << 30).alias("us"), *[F.col(a).alias(b) for a, b in counts.items()]))

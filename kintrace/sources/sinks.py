@@ -1,25 +1,22 @@
 """Writers of the published line list.
 
-`replace_table` materializes the result in the shared checkpoint folder, checks
-that it has rows, and only then replaces the target, so an empty or failed run
-leaves the previous table in place.  Parquet targets are kept as immutable
-versions plus an append-only log (`publish`, `refresh`): a version becomes
-current only once its log row is written, so a stop at any point leaves the last
-complete version current and a rerun starts from it.  Nothing is ever deleted;
-old versions stay until the operator removes them.
+A published table is a folder of plain Parquet files partitioned by site and load,
+and a small table of runs beside it.  Each site shows the rows of its last finished
+run (`read_published`): a load counts once the table of runs names it, which is one
+small write after the rows.  So a stop at any point leaves the last complete list in
+place, and an empty run does not replace it.  Nothing is ever deleted; old loads stay
+until the operator removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kintrace.session import checkpoint_dir, reliable
 
@@ -52,176 +49,143 @@ def with_sync_date(df: DataFrame, now: dt.datetime | None = None, out: str = "sy
 
 def replace_table(df: DataFrame, path: str | None = None, jdbc: Mapping[str, str] | None = None,
                   column_types: str | None = None, site: str | None = None) -> bool:
-    """Replaces the target with `df` in one write; returns False and writes nothing when
-    `df` has no rows.
-
-    A Parquet `path` gets the rows as its next version (see `publish`); readers
-    switch to it with `read_published` only once it is complete; with `site` it can
-    also be refreshed site by site.  `jdbc` holds
-    url, dbtable and connection options; the database table is dropped and
-    recreated with `column_types`, so a stop during that write leaves it empty
-    until the rerun.
+    """Replaces the target with `df` in one write; returns False and leaves the target as
+    it is when `df` has no rows.
+
+    A Parquet `path` gets the rows as its next run; with `site` it can also be
+    refreshed site by site.  `jdbc` holds url, dbtable and connection options; the
+    database table is dropped and recreated with `column_types`, so a stop during
+    that write leaves it empty until the rerun.
     """
+    if jdbc is None:
+        load = write_load(df, path, site)
+        rows = df.sparkSession.read.schema(LOADED).parquet(f"{path.rstrip('/')}/rows").filter(F.col("load") == load)
+        sites = [r[0] for r in rows.select("part").distinct().collect()]
+        if sites:
+            log_run(df.sparkSession, path, load, {s: {} for s in {*sites, *current_loads(df.sparkSession, path)}})
+        return bool(sites)
     staged = reliable(df)
     if staged.isEmpty():
         return False
-    if jdbc is not None:
-        w = staged.write.mode("overwrite").format("jdbc")
-        if column_types:
-            w = w.option("createTableColumnTypes", column_types)
-        for k, v in jdbc.items():
-            w = w.option(k, v)
-        w.save()
-    else:
-        publish(staged, path, site)
+    w = staged.write.mode("overwrite").format("jdbc")
+    if column_types:
+        w = w.option("createTableColumnTypes", column_types)
+    for k, v in jdbc.items():
+        w = w.option(k, v)
+    w.save()
     return True
 
 
-# -- versioned tables ---------------------------------------------------------------
-
-@dataclass(frozen=True)
-class Version:
-    """A committed version of a table.
-
-    `folders` names the data of each site (or of the whole table, under an empty
-    name); a version shares the folders of sites that did not change with the
-    one before.  `inputs` tells what each site's rows were computed from.
-    """
+# -- published tables ---------------------------------------------------------------
 
-    number: int
-    run_id: str
-    folders: dict[str, str]
-    schema: str
-    inputs: dict[str, str]
+COUNTS = ("insert", "update", "delete", "keep")
+LOADED = "part string, load string"
+# One row per run and site: the load that holds its rows (null if they did not change), what it did, and what it was made from.
+RUNS = "run int, part string, load string, insert long, update long, delete long, keep long, inputs string, finished_at timestamp"
 
-    def read(self, spark: SparkSession, sites: Collection[str] | None = None) -> DataFrame:
-        """The table, or only the rows of `sites`."""
-        schema = T.StructType.fromJson(json.loads(self.schema))
-        folders = [p for s, p in sorted(self.folders.items()) if sites is None or s in sites]
-        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
+def _part(site: str | None) -> Column:
+    """The folder name of a site; the sign keeps Spark from taking a number or date for one."""
+    return F.lit("=") if site is None else F.concat(F.lit("="), F.col(site))
 
-LOG = "version int, run_id string, folders map<string, string>, schema string, inputs map<string, string>, committed_at timestamp"
 
+def write_load(df: DataFrame, target: str, site: str | None = None) -> str:
+    """Adds the rows of `df` to the table's files and returns the load's name.  Readers don't see them before `log_run`."""
+    load = f"load-{uuid.uuid4().hex}"
+    df.withColumns({"part": _part(site), "load": F.lit(load)}).write.mode("append").partitionBy("part", "load").parquet(f"{target.rstrip('/')}/rows")
+    return load
 
-def _log_path(target: str) -> str:
-    return f"{target.rstrip('/')}/_log"
 
-
-def current_version(spark: SparkSession, target: str) -> Version | None:
-    """The last committed version, or None for a new table."""
+def runs(spark: SparkSession, target: str) -> DataFrame:
+    """What each finished run did, per site; no rows for a new table."""
     try:
-        log = spark.read.schema(LOG).parquet(_log_path(target))
-    except Exception as err:  # the log folder does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    row = log.orderBy(F.col("version").desc()).drop("committed_at").first()
-    return None if row is None else Version(*row)
+        return spark.read.schema(RUNS).parquet(f"{target.rstrip('/')}/runs")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RUNS)
 
 
-def read_published(spark: SparkSession, target: str) -> DataFrame | None:
-    cur = current_version(spark, target)
-    return None if cur is None else cur.read(spark)
+def last_run(spark: SparkSession, target: str) -> int:
+    return runs(spark, target).agg(F.max("run")).first()[0] or 0
 
 
-def read_changes(spark: SparkSession, target: str) -> DataFrame:
-    """Changes per site of every committed refresh; those of stopped refreshes are left out."""
-    return (spark.read.parquet(f"{target.rstrip('/')}/_changes")
-            .join(spark.read.schema(LOG).parquet(_log_path(target)).select("run_id"), "run_id", "left_semi").drop("run_id"))
+def log_run(spark: SparkSession, target: str, load: str, sites: Mapping[str, Mapping[str, object]]) -> None:
+    """Finishes a run: from now on its `sites` show the rows of `load`, or keep theirs where `kept` is set."""
+    number, now = last_run(spark, target) + 1, dt.datetime.now()
+    rows = [(number, part, None if r.get("kept") else load, *(int(r.get(c, 0)) for c in COUNTS), r.get("inputs"), now) for part, r in sites.items()]
+    spark.createDataFrame(rows, RUNS).coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/runs")
 
 
-def _write_sites(df: DataFrame, path: str, site: str) -> dict[str, str]:
-    """Writes `df` with one folder per site and returns the folders.
+def current_loads(spark: SparkSession, target: str) -> dict[str, str]:
+    """The load that each site shows; one entry per site."""
+    last = runs(spark, target).filter("load is not null").groupBy("part").agg(F.max_by("load", "run").alias("load"))
+    return {r.part: r.load for r in last.collect()}
 
-    The folders carry the sites' numbers, so a site may have any name.
-    """
-    names = [r[0] for r in df.select(site).distinct().orderBy(site).collect()]
-    if names:
-        (df.withColumn("site_part", F.array_position(F.lit(names), F.col(site))).write.mode("errorifexists")
-         .partitionBy("site_part").parquet(path))
-    return {name: f"{path}/site_part={i}" for i, name in enumerate(names, 1)}
 
+def read_published(spark: SparkSession, target: str, sites: Collection[str] | None = None) -> DataFrame | None:
+    """The published table, or the rows of some sites; None before the first run.  Only the files of current loads are read."""
+    loads = {p: x for p, x in current_loads(spark, target).items() if sites is None or p[1:] in sites}
+    if not loads and last_run(spark, target) == 0:
+        return None
+    rows = spark.read.parquet(f"{target.rstrip('/')}/rows")
+    by_load: dict[str, list[str]] = {}
+    for part, load in loads.items():
+        by_load.setdefault(load, []).append(part)
+    current = F.lit(False)
+    for load, parts in by_load.items():
+        current = current | ((F.col("load") == load) & F.col("part").isin(parts))
+    return rows.filter(current).drop("part", "load")
 
-def publish(df: DataFrame, target: str, site: str | None = None, run_id: str | None = None,
-            kept: Mapping[str, str] | None = None, inputs: Mapping[str, str] | None = None) -> Version:
-    """Writes `df` as the next version of `target` and commits it in the log.
 
-    With `site` every site gets a folder of its own, beside the `kept` folders of
-    other sites.
-    """
-    spark, run_id = df.sparkSession, run_id or uuid.uuid4().hex
-    cur = current_version(spark, target)
-    number = cur.number + 1 if cur else 1
-    path = f"{target.rstrip('/')}/data/v{number:06d}-{run_id}"
-    if site is None:
-        df.write.mode("errorifexists").parquet(path)
-        folders = {"": path}
-    else:
-        folders = {**(kept or {}), **_write_sites(df, path, site)}
-    version = Version(number, run_id, folders, df.schema.json(), dict(inputs or {}))
-    entry = (number, run_id, folders, version.schema, version.inputs, dt.datetime.now())
-    spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(_log_path(target))
-    return version
-
-
-def outdated_sites(cur: Version | None, inputs: Mapping[str, str]) -> list[str]:
-    """The sites whose rows in `cur` were not computed from `inputs`, those that `inputs` lacks included."""
-    known = {**cur.folders, **cur.inputs} if cur else {}
-    return sorted(s for s in {*known, *inputs} if s not in inputs or not cur or cur.inputs.get(s) != inputs[s])
+def outdated_sites(spark: SparkSession, target: str, inputs: Mapping[str, str]) -> list[str]:
+    """The sites whose rows were not made from `inputs`, those that `inputs` lacks included."""
+    last = runs(spark, target).filter("inputs is not null").groupBy("part").agg(F.max_by("inputs", "run").alias("inputs"))
+    known = {r.part[1:]: r.inputs for r in last.collect()}
+    return sorted(s for s in {*known, *inputs} if s not in inputs or known.get(s) != inputs[s])
 
 
 def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order: Sequence[str],
             now: dt.datetime | None = None, sites: Collection[str] | None = None,
-            inputs: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merges a fresh result into the versioned table `target`, keyed by `keys`.
-
-    `rows` is the whole result of `sites` (all sites unless given); other sites stay
-    as they are.  New keys are inserted with new ids after the current maximum,
-    changed rows are updated (same id, new sync_date), vanished keys are deleted, and
-    unchanged rows keep id and sync_date.  Only sites with a changed row are written
-    anew.  `inputs` is stored with the version, for `outdated_sites`.  Returns (table,
-    changes); `changes` counts the actions per `site`; `read_changes` returns those of
-    all refreshes with their version.
+            inputs: Mapping[str, str] | None = None, scope: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Merges a fresh result into the published table `target`, keyed by `keys`.
+
+    `rows` is the whole result of `sites` (all unless given), or with `scope` that of
+    the keys in `scope` alone; everything else stays as it is.  New keys are inserted
+    with new ids after the current maximum, changed rows are updated (same id, new
+    sync_date), vanished keys are deleted, and unchanged rows keep id and sync_date.
+    Only sites with a changed row are written anew.  `inputs` is kept per site, for
+    `outdated_sites`.  Returns (table, changes); `changes` counts the actions of this
+    run per `site`, `runs` has those of all runs.
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    cur = current_version(spark, target)
-    if cur and "" in cur.folders:
-        raise ValueError(f"{target} was published without site folders and can't be refreshed")
     values = [c for c in rows.columns if c not in keys]
-    if cur is None:
-        merged = with_row_id(rows, [site, *order]).withColumn("sync_date", stamp).withColumn("_action", F.lit("insert"))
-    else:
-        p = cur.read(spark, sites).select(*keys, *[F.col(c).alias(f"_p_{c}") for c in values], F.col("id").alias("_p_id"),
-                                          F.col("sync_date").alias("_p_sync"))
-        j = rows.withColumn("_new", F.lit(True)).join(p, list(keys), "full_outer")
-        same = F.lit(True)
-        for c in values:
-            same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
-        action = (F.when(F.col("_new").isNull(), F.lit("delete")).when(F.col("_p_id").isNull(), F.lit("insert"))
-                  .when(same, F.lit("keep")).otherwise(F.lit("update")))
-        j = reliable(j.withColumn("_action", action))
-        max_id = cur.read(spark).agg(F.max("id")).first()[0] or 0
-        kept = (j.filter(F.col("_action").isin("keep", "update"))
-                .withColumn("id", F.col("_p_id"))
-                .withColumn("sync_date", F.when(F.col("_action") == "keep", F.col("_p_sync")).otherwise(stamp)))
-        new = with_row_id(j.filter(F.col("_action") == "insert"), [site, *order], start=max_id + 1) \
-            .withColumn("sync_date", stamp)
-        gone = j.filter(F.col("_action") == "delete").select(*keys, "_action")
-        merged = kept.unionByName(new).select(*rows.columns, "id", "sync_date", "_action") \
-            .unionByName(gone, allowMissingColumns=True)
-    merged = reliable(merged)
-    actions = ["insert", "update", "delete", "keep"]
-    changes = reliable(merged.groupBy(site).pivot("_action", actions).count().na.fill(0)
-                       .withColumn("version", F.lit(cur.number + 1 if cur else 1)))
-    changed = [r[0] for r in changes.filter("insert + update + delete > 0").select(site).collect()]
-    run_id = uuid.uuid4().hex
-    # The record comes first and names the run: it counts once the run's version is committed.
-    changes.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{target.rstrip('/')}/_changes")
-    table = merged.filter((F.col("_action") != "delete") & F.col(site).isin(changed)).drop("_action")
-    unchanged = {s: p for s, p in cur.folders.items() if s not in changed} if cur else {}
+    table = read_published(spark, target)
+    if table is None:
+        table = rows.limit(0).withColumns({"id": F.lit(0).cast("bigint"), "sync_date": stamp})
+    old = table if sites is None else table.filter(F.col(site).isin(list(sites)))
+    if scope is not None:
+        old = old.join(scope, list(keys), "left_semi")
+    before = old.select(*keys, F.struct(*values).alias("_old"), F.col("id").alias("_id"), F.col("sync_date").alias("_sync"))
+    same = F.struct(*values).eqNullSafe(F.col("_old"))
+    action = (F.when(F.col("_new").isNull(), "delete").when(F.col("_id").isNull(), "insert").when(same, "keep").otherwise("update"))
+    merged = reliable(rows.withColumn("_new", F.lit(True)).join(before, list(keys), "full_outer").withColumn("_action", action).drop("_old"))
+    changes = reliable(merged.groupBy(site).pivot("_action", list(COUNTS)).count().na.fill(0))
+    done = {r[site]: r.asDict() for r in changes.collect()}
+    changed = [s for s, r in done.items() if r["insert"] + r["update"] + r["delete"]]
+
+    kept = (merged.filter(F.col("_action").isin("keep", "update"))
+            .withColumns({"id": F.col("_id"), "sync_date": F.when(F.col("_action") == "keep", F.col("_sync")).otherwise(stamp)}))
+    first = (table.agg(F.max("id")).first()[0] or 0) + 1
+    new = with_row_id(merged.filter(F.col("_action") == "insert"), [site, *order], start=first).withColumn("sync_date", stamp)
+    columns = [*rows.columns, "id", "sync_date"]
+    out = kept.select(*columns).unionByName(new.select(*columns)).filter(F.col(site).isin(changed))
+    if scope is not None:
+        out = out.unionByName(table.filter(F.col(site).isin(changed)).join(scope, list(keys), "left_anti").select(*columns))
     # Sorted by site, so that a task writes to few folders.
-    done = publish(table.repartitionByRange(site, *order), target, site, run_id, unchanged, inputs)
-    return done.read(spark), changes
+    load = write_load(out.repartitionByRange(site, *order), target, site)
+    known = {*done, *(inputs or {})} | {*(sites or [])}
+    log_run(spark, target, load, {f"={s}": {**done.get(s, {}), "kept": s not in changed, "inputs": (inputs or {}).get(s)} for s in known})
+    return read_published(spark, target), changes

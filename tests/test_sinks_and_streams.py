@@ -5,6 +5,7 @@ import tempfile
 from pathlib import Path
 
 import pyspark.sql.functions as F
+import pytest
 from builders import D, extracts, frame, obs
 from conftest import data_dir
 
@@ -241,40 +242,38 @@ def test_refresh_stopped_before_commit_leaves_previous_version(spark, monkeypatc
     first, _ = refresh(base, target, keys, "us", ["conviventePersonId"])
     ids = {r["conviventePersonId"]: r["id"] for r in first.collect()}
 
-    real = sinks.publish
+    real = sinks.log_run
 
-    def stop_after_data(df, tgt, *_):
-        cur = sinks.current_version(df.sparkSession, tgt)
-        df.write.parquet(f"{tgt.rstrip('/')}/data/v{cur.number + 1:06d}-stopped")
-        raise RuntimeError("stopped before the log entry")
+    def stop(*_):
+        raise RuntimeError("stopped before the run is logged")
 
-    monkeypatch.setattr(sinks, "publish", stop_after_data)
+    monkeypatch.setattr(sinks, "log_run", stop)
     changed = base.withColumn("v", F.lit("x"))
     try:
         refresh(changed, target, keys, "us", ["conviventePersonId"])
     except RuntimeError:
         pass
     assert rows(read_published(spark, target), "conviventePersonId", "v") == [(i, f"v{i}") for i in range(5)]
-    monkeypatch.setattr(sinks, "publish", real)
+    monkeypatch.setattr(sinks, "log_run", real)
     again, _ = refresh(changed, target, keys, "us", ["conviventePersonId"])
     got = again.collect()
     assert sorted((r["conviventePersonId"], r["v"]) for r in got) == [(i, "x") for i in range(5)]
     assert {r["conviventePersonId"]: r["id"] for r in got} == ids
-    # The stopped run's change record doesn't count; the rerun has one of its own.
-    assert rows(sinks.read_changes(spark, target), "version", "insert", "update") == [(1, 5, 0), (2, 0, 5)]
+    # The stopped run left no record; the rerun has one of its own.
+    assert rows(sinks.runs(spark, target), "run", "insert", "update") == [(1, 5, 0), (2, 0, 5)]
 
 
 def test_refresh_rewrites_only_sites_that_changed(spark):
-    from kintrace.sources.sinks import current_version
+    from kintrace.sources.sinks import current_loads
 
     source, root, target = data_dir() / "sf0.001", scratch(), f"{scratch()}/index_case"
     for table in EXTRACTS:
         Path(f"{root}/{table}.parquet").symlink_to(source / f"{table}.parquet")
     before = {tuple(r) for r in jobs.index_case_incremental_refresh(spark, root, target).collect()}
-    first = current_version(spark, target)
+    first = current_loads(spark, target)
     # Nothing changed: every folder stays.
     jobs.index_case_incremental_refresh(spark, root, target)
-    assert current_version(spark, target).folders == first.folders
+    assert current_loads(spark, target) == first
     # One listed contact gets another name.
     us, person = sorted((r[36], r[6]) for r in before)[0]
     names = spark.read.parquet(str(source / "person_name.parquet"))
@@ -283,8 +282,8 @@ def test_refresh_rewrites_only_sites_that_changed(spark):
     names.withColumn("given_name", given).write.parquet(f"{root}/person_name.parquet")
     after = {tuple(r) for r in jobs.index_case_incremental_refresh(spark, root, target).collect()}
     assert {(r[36], r[6]) for r in after - before} == {(us, person)} and len(after) == len(before)
-    last = current_version(spark, target)
-    assert {s for s in first.folders if last.folders[s] != first.folders[s]} == {us}
+    last = current_loads(spark, target)
+    assert {s for s in first if last[s] != first[s]} == {f"={us}"}
 
 
 def test_site_partitioned_layout_gives_the_same_report(spark):
@@ -322,11 +321,12 @@ def test_latest_version_counts_in_any_order(spark):
     assert found == [[(1, 7, 0), (2, 7, 0), (3, 8, 0)]] * 4
 
 
-def test_change_log_adds_up_to_the_report_of_the_current_observations(spark):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_change_log_adds_up_to_the_report_of_the_current_observations(spark, folder):
     from conftest import duck, rows_of_duck, rows_of_spark
 
     from kintrace import sqlspec
-    root, target = data_dir() / "sf0.001", f"{scratch()}/index_case"
+    root, target = data_dir() / folder, f"{scratch()}/index_case"
     log = rows_of_spark(jobs.index_case_changes(spark, str(root), target))
     con = duck(root)
     con.execute(f"CREATE TABLE now AS {sqlspec.statement('obs_stream_changes')}")
