@@ -22,11 +22,13 @@ from kintrace.plans import line_list as ll
 from kintrace.plans import listing as ls
 from kintrace.plans import monitoring as mo
 from kintrace.plans import person_facts as pf
+from kintrace.plans import rounds as ro
 from kintrace.sources import site_meta as sm
-from kintrace.schemas import INDEX_CASE, INDEX_CASE_JDBC_TYPES, ORG_UNITS, SOURCE_TABLES
+from kintrace.schemas import EXTRACTS, INDEX_CASE, INDEX_CASE_JDBC_TYPES, ORG_UNITS, SOURCE_TABLES
 from kintrace.session import reliable, scratch_path
 from kintrace.sources.changes import OBS_CHANGE, apply_versions, latest_versions, site_fingerprints
 from kintrace.sources.extracts import Extracts, open_sites
+from kintrace.sources.ranges import source_read_ranges as read_ranges
 from kintrace.sources.sinks import (last_run, outdated_sites, read_published, refresh, replace_table, runs, with_row_id,
                                     with_sync_date)
 
@@ -73,6 +75,10 @@ def index_cases_by_origin(spark: SparkSession, root: str, params: ReportParams =
     return mo.index_cases_by_origin(ic.index_cases(_t(spark, root), params))
 
 
+def index_testing_rounds(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    return ro.index_testing_rounds(_t(spark, root), params)
+
+
 # -- relationship graph -------------------------------------------------------------
 
 def relationship_neighbours(spark: SparkSession, root: str) -> DataFrame:
@@ -344,6 +350,11 @@ def extract_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return mo.extract_row_counts(_t(spark, root))
 
 
+def source_read_ranges(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return read_ranges({name: t.table(name) for name in EXTRACTS})
+
+
 # -- loads and streams --------------------------------------------------------------
 
 def _obs_path(root: str) -> str:

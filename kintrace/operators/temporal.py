@@ -198,3 +198,17 @@ def labels_since(events: Column, lo: Column, sep: str = ",") -> Column:
     hits = F.array_sort(F.array_distinct(F.transform(F.filter(events, lambda e: e["day"] >= lo),
                                                      lambda e: e["label"])))
     return F.when(F.size(hits) > 0, F.array_join(hits, sep))
+
+
+def events_between(ranges: DataFrame, events: DataFrame, keys: Sequence[str], lo: str, hi: str, day: str, width: int = 90) -> DataFrame:
+    """Every row of `ranges` with every event of its key from day `lo` to day `hi`, both included.
+
+    Both bounds may differ from row to row.  Days fall into bins of `width` days: a
+    range goes to each bin it touches and an event to its own, so the two meet at
+    most once, in an equi join on key and bin, and the exact days are checked there.
+    A null bound or day matches nothing.
+    """
+    number = lambda c: F.floor(F.unix_date(c) / width)
+    binned = ranges.filter(F.col(lo) <= F.col(hi)).withColumn("_bin", F.explode(F.sequence(number(lo), number(hi))))
+    return (binned.join(events.withColumn("_bin", number(day)), [*keys, "_bin"])
+            .filter(F.col(day).between(F.col(lo), F.col(hi))).drop("_bin"))

@@ -1,5 +1,5 @@
 """Readers of site extracts and site settings, and writers of published tables."""
 
-from kintrace.sources.extracts import Extracts, read_extract, read_jdbc, read_sites
+from kintrace.sources.extracts import Database, Extracts, read_extract, read_sites
 
-__all__ = ["Extracts", "read_extract", "read_jdbc", "read_sites"]
+__all__ = ["Database", "Extracts", "read_extract", "read_sites"]

@@ -9,12 +9,14 @@ rows are tagged with the site as they are read.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kintrace.schemas import EXTRACTS, KEYS, MAY_REPEAT
+from kintrace.sources.ranges import predicates
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -44,21 +46,22 @@ def read_sites(spark: SparkSession, sources: Mapping[str, str], table: str) -> D
     return out.select(*EXTRACTS[table].fieldNames())
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, site: str, properties: Mapping[str, str],
-              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
-              num_partitions: int = 1) -> DataFrame:
-    """Reads one site's table over JDBC, split on a numeric id column when bounds are given.
+@dataclass(frozen=True)
+class Database:
+    """A site's source database: where it is, connection options, and the id ranges to read its tables by (see `kintrace.sources.ranges`)."""
 
-    Flags are cast to INT because some drivers return them as booleans.
-    """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in properties.items():
-        reader = reader.option(k, v)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
-                  .option("upperBound", upper).option("numPartitions", num_partitions))
-    df = reader.load().withColumn("site", F.lit(site))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACTS[table].fields])
+    url: str
+    properties: Mapping[str, str] = field(default_factory=dict)
+    ranges: DataFrame | None = None
+
+    def read(self, spark: SparkSession, table: str, site: str) -> DataFrame:
+        """One table, without its site column; every id range is a partition of its own.
+
+        Flags are cast to INT because some drivers return them as booleans.
+        """
+        parts = ["1 = 1"] if self.ranges is None or table == "site_meta" else predicates(self.ranges, table, site)
+        df = spark.read.jdbc(self.url, table, predicates=parts, properties=dict(self.properties))
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in _without_site(table)])
 
 
 def drop_copies(df: DataFrame, table: str) -> DataFrame:
