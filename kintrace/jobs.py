@@ -27,10 +27,11 @@ from kintrace.sources import site_meta as sm
 from kintrace.schemas import EXTRACTS, INDEX_CASE, INDEX_CASE_JDBC_TYPES, ORG_UNITS, SOURCE_TABLES
 from kintrace.session import reliable, scratch_path
 from kintrace.sources.changes import OBS_CHANGE, apply_versions, latest_versions, site_fingerprints
-from kintrace.sources.extracts import Extracts, open_sites
+from kintrace.sources.extracts import Extracts
 from kintrace.sources.ranges import source_read_ranges as read_ranges
 from kintrace.sources.sinks import (last_run, outdated_sites, read_published, refresh, replace_table, runs, with_row_id,
                                     with_sync_date)
+from kintrace.sources.staging import Source, stage_sites
 
 
 def _t(spark: SparkSession, root: str) -> Extracts:
@@ -268,17 +269,18 @@ def index_case_report(spark: SparkSession, root: str, params: ReportParams = DEF
     return table if table is not None else spark.createDataFrame([], INDEX_CASE)
 
 
-def publish_index_case(spark: SparkSession, sources: dict[str, str], target: str | None = None,
+def publish_index_case(spark: SparkSession, sources: dict[str, Source], target: str | None = None,
                        jdbc: dict[str, str] | None = None, params: ReportParams = DEFAULT_PARAMS,
                        now=None) -> tuple[DataFrame, bool]:
-    """The whole run: open every site's extracts (skipping unreadable ones), build the
-    report over the good sites, and replace the published table in one write when
-    it has rows.  Returns the per-site run status and whether the table was written.
+    """The whole run: stage every site's source on its own (folders, paths or databases),
+    build the report over the sites that could be read, and replace the published
+    table in one write when it has rows.  Returns the log of all sites (see
+    `site_run_status`) and whether the table was written.
     """
-    t, unreadable = open_sites(spark, sources)
+    t, failed = stage_sites(spark, sources)
     line = reliable(ll.site_contact_line_list(t, params))
     written = _publish(ll.report_rows(t, line), now, **({"path": target} if jdbc is None else {"jdbc": jdbc}))
-    return ll.site_run_status(t, line, unreadable=unreadable), written
+    return ll.site_run_status(t, line, failed=failed), written
 
 
 def followup_positive_not_on_treatment(spark: SparkSession, root: str,

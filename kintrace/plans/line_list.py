@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.functions import live, reporting_period
+from kintrace.operators.relations import union_distinct
 from kintrace.operators.temporal import one_per_key
 from kintrace.plans.allocation import index_allocation, not_found_events, with_not_found_reasons
 from kintrace.plans.contacts import index_contacts, neighbours_of
@@ -129,29 +130,22 @@ def report_stages(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Cod
 
 
 def site_run_status(t: Extracts, line_list: DataFrame, codes: Codes = CODES,
-                    unreadable: dict[str, str] | None = None) -> DataFrame:
-    """Per site: 'ok', or 'skipped' / 'empty' with the first failing check.  Counts only.
+                    failed: dict[str, str] | None = None) -> DataFrame:
+    """Per site: 'ok', or 'failed', 'skipped' or 'empty' with the first failing check.  Counts only.
 
-    `unreadable` names sites whose extracts could not be opened (see `open_sites`);
-    they are skipped with reason 'unreadable extract'.
+    `failed` names sites whose source could not be read, and why (see `stage_sites`).
     """
     counts = line_list.groupBy("site").agg(F.count(F.lit(1)).alias("_n"))
     loc = default_location(t.site_meta, codes).select("site", F.lit(True).alias("_loc"))
     dist = site_district(t.site_meta).select("site", F.lit(True).alias("_dist"))
-    known = sites(t.site_meta)
-    spark = t.site_meta.sparkSession
-    bad = spark.createDataFrame([(k, True) for k in (unreadable or {})], "site string, _bad boolean")
-    s = (known.unionByName(bad.select("site")).distinct()
+    bad = t.site_meta.sparkSession.createDataFrame(list((failed or {}).items()), "site string, _bad string")
+    s = (union_distinct(sites(t.site_meta), bad.select("site"))
          .join(small(bad), "site", "left").join(small(loc), "site", "left").join(small(dist), "site", "left")
          .join(counts, "site", "left"))
-    reason = (F.when(F.col("_bad").isNotNull(), F.lit("unreadable extract"))
-              .when(F.col("_loc").isNull(), F.lit("no default location"))
-              .when(F.col("_dist").isNull(), F.lit("no district"))
-              .when(F.coalesce("_n", F.lit(0)) == 0, F.lit("no rows")))
-    status = (F.when(reason.isNull(), F.lit("ok"))
-              .when(reason == "no rows", F.lit("empty")).otherwise(F.lit("skipped")))
-    skipped = F.col("_bad").isNotNull() | F.col("_loc").isNull() | F.col("_dist").isNull()
-    n = F.when(skipped, F.lit(0)).otherwise(F.coalesce("_n", F.lit(0)))
+    skipped = F.when(F.col("_loc").isNull(), "no default location").when(F.col("_dist").isNull(), "no district")
+    n = F.when(F.col("_bad").isNull() & skipped.isNull(), F.coalesce("_n", F.lit(0))).otherwise(0)
+    status = F.when(F.col("_bad").isNotNull(), "failed").when(skipped.isNotNull(), "skipped").when(n == 0, "empty").otherwise("ok")
+    reason = F.coalesce("_bad", skipped, F.when(n == 0, "no rows"))
     return s.select("site", status.alias("status"), reason.alias("reason"), n.cast("bigint").alias("n_rows"))
 
 

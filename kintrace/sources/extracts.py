@@ -73,35 +73,6 @@ def drop_copies(df: DataFrame, table: str) -> DataFrame:
     return df.dropDuplicates(list(KEYS[table]))
 
 
-def open_sites(spark: SparkSession, sources: Mapping[str, str], tables: tuple[str, ...] = tuple(EXTRACTS),
-               layout: str = "{root}/{table}.parquet") -> tuple["Extracts", dict[str, str]]:
-    """Opens each site's own extract folder and keeps the sites whose tables all open
-    with the declared schema.
-
-    Each site is checked on its own (file footers only), so one unreachable or
-    malformed source is recorded and skipped instead of failing the union of all
-    sites.  Returns the extracts of the good sites and {site: reason} for the rest.
-    """
-    from kintrace.sources.ingest import check_files
-    good: dict[str, str] = {}
-    failures: dict[str, str] = {}
-    for site, root in sources.items():
-        for table in tables:
-            path = layout.format(root=root.rstrip("/"), table=table)
-            _, rejected = check_files(spark, [path], table, with_site=False)
-            if rejected:
-                failures[site] = f"{table}: {rejected[path]}"
-                break
-        else:
-            good[site] = root
-    frames = {}
-    if good:
-        for table in tables:
-            frames[table] = read_sites(spark, {s: layout.format(root=r.rstrip("/"), table=table)
-                                               for s, r in good.items()}, table)
-    return Extracts.from_frames(spark, frames), failures
-
-
 class Extracts:
     """The twelve extracts of all sites under one folder, read lazily.
 

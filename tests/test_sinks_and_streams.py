@@ -221,7 +221,7 @@ def test_publish_skips_unreadable_sites_and_keeps_table_when_empty(spark):
     target = f"{base}/index_case"
     status, written = jobs.publish_index_case(spark, folders, target=target)
     st_rows = {r["site"]: (r["status"], r["reason"]) for r in status.collect()}
-    assert st_rows[sites[2]] == ("skipped", "unreadable extract")
+    assert st_rows[sites[2]] == ("failed", "wrong columns")
     published = read_published(spark, target)
     assert set(r["us"] for r in published.select("us").distinct().collect()) <= set(sites[:2])
     assert written == (published.count() > 0)
@@ -229,7 +229,7 @@ def test_publish_skips_unreadable_sites_and_keeps_table_when_empty(spark):
     # A run in which no site yields rows (here: its extract folder is missing) keeps the table.
     status2, written2 = jobs.publish_index_case(spark, {sites[0]: f"{base}/missing"}, target=target)
     assert not written2
-    assert [r["reason"] for r in status2.collect()] == ["unreadable extract"]
+    assert [r["reason"] for r in status2.collect()] == ["missing table"]
     assert read_published(spark, target).count() == before
 
 
