@@ -9,8 +9,12 @@ Report dates default to the 2024 reporting year (window 2024-01-01 to
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.plans import affected as af
@@ -21,6 +25,7 @@ from kintrace.plans import index_cases as ic
 from kintrace.plans import line_list as ll
 from kintrace.plans import listing as ls
 from kintrace.plans import monitoring as mo
+from kintrace.plans import month_ends as me
 from kintrace.plans import person_facts as pf
 from kintrace.plans import rounds as ro
 from kintrace.sources import site_meta as sm
@@ -29,8 +34,8 @@ from kintrace.session import reliable, scratch_path
 from kintrace.sources.changes import OBS_CHANGE, apply_versions, latest_versions, site_fingerprints
 from kintrace.sources.extracts import Extracts
 from kintrace.sources.ranges import source_read_ranges as read_ranges
-from kintrace.sources.sinks import (last_run, outdated_sites, read_published, refresh, replace_table, runs, with_row_id,
-                                    with_sync_date)
+from kintrace.sources.sinks import (last_run, log_run, outdated_sites, read_published, refresh, replace_table, runs, with_row_id,
+                                    with_sync_date, write_load)
 from kintrace.sources.staging import Source, stage_sites
 
 
@@ -283,6 +288,22 @@ def publish_index_case(spark: SparkSession, sources: dict[str, Source], target:
     return ll.site_run_status(t, line, failed=failed), written
 
 
+def index_case_month_ends(spark: SparkSession, root: str, target: str | None = None,
+                          dates: Sequence[dt.date] = tuple(me.month_ends(DEFAULT_PARAMS.monitoring.year))) -> DataFrame:
+    """The report's rows for each report date, published by date and read back.
+
+    A run over an existing `target` replaces its own `dates` and leaves the others as they are.
+    """
+    target = target or scratch_path(spark, "index_case_month_ends")
+    load = write_load(me.index_cases_on_dates(_t(spark, root), dates).withColumn("_date", F.col("report_date").cast("string")), target, "_date")
+    log_run(spark, target, load, {f"={d}": {} for d in dates})
+    rows = read_published(spark, target)
+    columns = [f for f in INDEX_CASE.fields if f.name not in ("id", "sync_date")]
+    if rows is None:
+        return spark.createDataFrame([], StructType([StructField("report_date", DateType()), *columns]))
+    return rows.select("report_date", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in columns])
+
+
 def followup_positive_not_on_treatment(spark: SparkSession, root: str,
                                        params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     t = _t(spark, root)

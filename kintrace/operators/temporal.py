@@ -212,3 +212,23 @@ def events_between(ranges: DataFrame, events: DataFrame, keys: Sequence[str], lo
     binned = ranges.filter(F.col(lo) <= F.col(hi)).withColumn("_bin", F.explode(F.sequence(number(lo), number(hi))))
     return (binned.join(events.withColumn("_bin", number(day)), [*keys, "_bin"])
             .filter(F.col(day).between(F.col(lo), F.col(hi))).drop("_bin"))
+
+
+def latest_facts_by_date(df: DataFrame, keys: Sequence[str], specs: Sequence[LatestSpec], dates: Sequence[dt.date],
+                         ts: str = "obs_datetime", out: str = "report_date") -> DataFrame:
+    """`latest_facts` as of each of several dates, from one pass over `df`.
+
+    Rows are reduced per key and interval between two dates; a running maximum then
+    merges at most one row per interval.  A key has a row for each date from its
+    first row on.
+    """
+    ends = sorted(dates)
+    interval = sum((F.to_date(ts) > F.lit(d)).cast("int") for d in ends)
+    parts = df.withColumn("_i", interval).filter(F.col("_i") < len(ends)).groupBy(*keys, "_i").agg(*[a for s in specs for a in s.aggregates()])
+    order = Window.partitionBy(*keys).orderBy("_i")
+    sofar = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    facts = [c for c in parts.columns if c not in keys and c != "_i"]
+    until = F.coalesce(F.lead("_i").over(order), F.lit(len(ends))) - 1
+    merged = parts.select(*keys, "_i", until.alias("_until"), *[F.max(c).over(sofar).alias(c) for c in facts])
+    date = F.explode(F.slice(F.array(*[F.lit(d) for d in ends]), F.col("_i") + 1, F.col("_until") - F.col("_i") + 1))
+    return merged.select(*keys, date.alias(out), *facts)

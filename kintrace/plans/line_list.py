@@ -3,6 +3,7 @@ and the lists and summaries drawn from it."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,20 +94,23 @@ def about(t: Extracts, people: DataFrame, few: int = FEW_PEOPLE) -> Extracts:
 
 
 def report_stages(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES,
-                  only: DataFrame | None = None) -> ReportStages:
+                  only: DataFrame | None = None,
+                  facts_of: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None) -> ReportStages:
     """Builds the line list: one row per eligible contact of an index patient enrolled
     in the window, with every test, allocation and demographic fact.
 
     First the links that can be listed are found and stored.  All other stages then
     look only at the people in them: their facts come from one aggregate over
     `obs` (see `person_facts`), joined once by contact and once by index patient.
-    `only` (site, conviventePersonId) gives the list of these contacts alone.
+    `only` (site, conviventePersonId) gives the list of these contacts alone;
+    `facts_of` may find the facts of people in another way.
     """
     cases, contacts, listed = listable_links(t, params, codes, only)
     listed = reliable(listed)
     people = reliable(listed.select("site", F.explode(F.array("patient_id", "conviventePersonId")).alias("person_id")).distinct())
     near = about(t, people)
-    facts = reliable(person_facts(near, [*CONTACT_FACTS, *INDEX_FACTS], params, codes))
+    names = [*CONTACT_FACTS, *INDEX_FACTS]
+    facts = reliable(person_facts(near, names, params, codes) if facts_of is None else facts_of(people, names))
     contact_cols = [c for n in CONTACT_FACTS for c in FACT_COLUMNS[n]]
     by_contact = facts.select("site", F.col("person_id").alias("conviventePersonId"), *contact_cols)
     by_index = facts.select("site", F.col("person_id").alias("patient_id"), "artStartDate")

@@ -8,6 +8,7 @@ of the facts' questions, which Parquet receives as a pushed-down `IN` filter.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.functions import decode, in_days, live, yes_no
-from kintrace.operators.temporal import LatestSpec, latest_facts
+from kintrace.operators.temporal import LatestSpec, latest_facts, latest_facts_by_date
 from kintrace.sources.extracts import Extracts
 
 KEY = ("site", "person_id")
@@ -82,18 +83,19 @@ def fact_columns(name: str, spec: LatestSpec, codes: Codes = CODES) -> list[Colu
 
 
 def person_facts(t: Extracts, names: Sequence[str], params: ReportParams = DEFAULT_PARAMS,
-                 codes: Codes = CODES) -> DataFrame:
+                 codes: Codes = CODES, dates: Sequence[dt.date] | None = None) -> DataFrame:
     """One row per (site, person_id) having any of the named facts, with their report columns.
 
     A follow-up result on or before the baseline day is dropped, as the report does.
     Besides the report columns, `has_<fact>` tells whether the person has the fact.
+    With `dates` there is such a row for each of them, as `report_date`.
     """
     specs = fact_specs(params, codes)
     chosen = [specs[n] for n in names]
     # Each fact's own questions and dates, so that the scan skips other years too.
     wanted = reduce(lambda a, b: a | b, [s.where for s in chosen])
     obs = t.obs.filter(live() & F.col("concept_id").isin(*_questions(names, codes)) & wanted)
-    wide = latest_facts(obs, KEY, chosen)
+    wide = latest_facts(obs, KEY, chosen) if dates is None else latest_facts_by_date(obs, KEY, chosen, dates)
     flags = {n: F.coalesce(specs[n].present(), F.lit(False)) for n in names}
     if "followup" in names and "baseline" in names:
         fu, base = specs["followup"], specs["baseline"]
@@ -102,7 +104,7 @@ def person_facts(t: Extracts, names: Sequence[str], params: ReportParams = DEFAU
     for n in names:
         cols += [F.when(flags[n], c) for c in fact_columns(n, specs[n], codes)]
     named = [c.alias(name) for c, name in zip(cols, [c for n in names for c in FACT_COLUMNS[n]])]
-    out = wide.select(*KEY, *[f.alias(f"has_{n}") for n, f in flags.items()], *named)
+    out = wide.select(*KEY, *([] if dates is None else ["report_date"]), *[f.alias(f"has_{n}") for n, f in flags.items()], *named)
     return out.filter(reduce(lambda a, b: a | b, [F.col(f"has_{n}") for n in names]))
 
 

@@ -124,11 +124,16 @@ def current_loads(spark: SparkSession, target: str) -> dict[str, str]:
 
 
 def read_published(spark: SparkSession, target: str, sites: Collection[str] | None = None) -> DataFrame | None:
-    """The published table, or the rows of some sites; None before the first run.  Only the files of current loads are read."""
+    """The published table, or the rows of some sites; None before the first row.  Only the files of current loads are read."""
     loads = {p: x for p, x in current_loads(spark, target).items() if sites is None or p[1:] in sites}
-    if not loads and last_run(spark, target) == 0:
+    if not loads:
         return None
-    rows = spark.read.parquet(f"{target.rstrip('/')}/rows")
+    try:
+        rows = spark.read.parquet(f"{target.rstrip('/')}/rows")
+    except AnalysisException as err:
+        if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None  # no run had any rows
     by_load: dict[str, list[str]] = {}
     for part, load in loads.items():
         by_load.setdefault(load, []).append(part)
@@ -188,4 +193,5 @@ def refresh(rows: DataFrame, target: str, keys: Sequence[str], site: str, order:
     load = write_load(out.repartitionByRange(site, *order), target, site)
     known = {*done, *(inputs or {})} | {*(sites or [])}
     log_run(spark, target, load, {f"={s}": {**done.get(s, {}), "kept": s not in changed, "inputs": (inputs or {}).get(s)} for s in known})
-    return read_published(spark, target), changes
+    now_there = read_published(spark, target)
+    return (out.limit(0) if now_there is None else now_there), changes
