@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -10,90 +11,115 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kintrace.llm.common import stored
+from kintrace.llm.common import stored, text_blocks
 
 # Characters of benchmark text that one pass over the documents looks for; larger benchmarks take several passes.
 BLOCK_CHARS = 32 << 20
-# An n-gram in more documents than this is common, and leads to an alignment only where that can reach the score.
-COMMON = 1000
-# Alignments computed at a time.
-ALIGN = 512
+# Table cells of alignments computed at a time, and stretches that wait for theirs.
+CELLS, ALIGN = 1 << 22, 512
 MATCH, MISMATCH, GAP = 2, -1, -1
+# Items of fewer words are sought whole.
+SHORT = 4
+# A word is a run of letters and digits; scripts that are written without spaces have one word per character.
+UNSPACED = "฀-๿぀-ヿ㐀-鿿豈-﫿"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 
 
 def _words(text: str | None) -> list[str]:
-    return re.findall(r"\w+", (text or "").lower())
+    return WORD.findall((text or "").lower())
 
 
 class Seeds:
-    """The word n-grams of a block of test items, found in texts by word numbers.
+    """The seeds of a block of test items, found in texts by word numbers.
 
-    Words are numbered by the items' vocabulary, so a text costs one dictionary
-    lookup per word, and its n-grams are compared as 64-bit numbers.
+    A seed is a pair of neighbouring words of an item; in a text one other word may
+    stand between them.  An alignment that reaches `score` leaves at most two thirds
+    of (1 - score) of an item's words unmatched, and any other break between two
+    pairs costs two gaps.  So it holds at least (4 * score - 1) / 3 of the item's
+    words in such pairs, less one (`need`), and no copy is lost by asking for them.
     """
 
-    def __init__(self, items: list[tuple[int, str]], n: int) -> None:
-        self.ids = [i for i, _ in items]
-        split = [_words(t) for _, t in items]
-        self.number = {w: i + 1 for i, w in enumerate(sorted({w for ws in split for w in ws}))}
-        self.words = [np.array([self.number[w] for w in ws], np.int64) for ws in split]
-        self.sizes = sorted({min(n, len(ws)) for ws in self.words if len(ws)})  # items below n words are sought whole
-        grams = [self.grams(ws, min(n, len(ws))) for ws in self.words]
-        flat = np.concatenate([np.zeros(0, np.uint64), *grams])
-        item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
-        at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
-        self.gram, self.which = np.unique(flat, return_inverse=True)
+    def __init__(self, items: list[tuple[int | None, str]], score: float) -> None:
+        split = [(i, _words(t)) for i, t in items]
+        split = [(i, ws) for i, ws in split if ws]
+        self.ids, self.score = [i for i, _ in split], score
+        self.number = {w: i + 1 for i, w in enumerate(sorted({w for _, ws in split for w in ws}))}
+        self.words = [np.array([self.number[w] for w in ws], np.int64) for _, ws in split]
+        self.size = np.array([len(ws) for ws in self.words], np.int64)
+        self.need = np.maximum(1, np.ceil((4 * score - 1) / 3 * self.size - 1 - 1e-9)).astype(int)
+        self.whole = {n: {ws.tobytes(): i for i, ws in enumerate(self.words) if len(ws) == n} for n in range(1, SHORT)}
+        self.twins = [[j for j in range(len(split)) if self.size[j] < SHORT and np.array_equal(self.words[j], ws)] if len(ws) < SHORT else [] for ws in self.words]
+        pairs = [ws[:-1] << 32 | ws[1:] if len(ws) >= SHORT else np.zeros(0, np.int64) for ws in self.words]
+        flat, item = np.concatenate([np.zeros(0, np.int64), *pairs]), np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
+        self.pair, self.which = np.unique(flat, return_inverse=True)
         order = np.argsort(self.which, kind="stable")
-        self.item, self.at, self.place = item[order], at[order], np.searchsorted(self.which[order], np.arange(len(self.gram) + 1))
+        self.item, self.place = item[order], np.searchsorted(self.which[order], np.arange(len(self.pair) + 1))
         self.rare = np.ones(len(flat), bool)
 
-    def grams(self, words: np.ndarray, n: int) -> np.ndarray:
-        """Keys of the `n`-grams; those of different lengths differ."""
-        key = np.full(max(0, len(words) - n + 1) if n else 0, n, np.uint64)
-        for i in range(n):
-            key = key * np.uint64(0x9E3779B97F4A7C15) + words[i:len(key) + i].astype(np.uint64)
-        return key
+    def mark_rare(self, docs: np.ndarray) -> None:
+        """Given how many documents hold each pair, leaves out each item's most common ones, all but one of those it needs.
 
-    def mark_common(self, docs: np.ndarray) -> None:
-        """Tells rare seeds from common ones by the number of documents that have them."""
-        self.rare = np.repeat(docs <= COMMON, np.diff(self.place))
+        A copy then still holds a rare pair, and texts with common ones alone are passed over.
+        """
+        often = np.repeat(docs, np.diff(self.place))
+        order = np.lexsort((-often, self.item))
+        rank = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
+        self.rare[order] = rank >= self.need[self.item[order]] - 1
 
     def find(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word numbers of a text, and where its n-grams match: text position and seed number."""
+        """Word numbers of a text, where pairs begin in it, and which."""
         number = self.number.get
         words = np.array([number(w, 0) for w in _words(text)], np.int64)
         hits, slots = [np.zeros(0, int)], [np.zeros(0, int)]
-        for n in self.sizes:
-            key = self.grams(words, n)
-            slot = np.minimum(np.searchsorted(self.gram, key), len(self.gram) - 1)
-            hits.append(np.flatnonzero(self.gram[slot] == key))
-            slots.append(slot[hits[-1]])
+        for apart in (1, 2):
+            at = np.flatnonzero((words[:-apart] > 0) & (words[apart:] > 0))
+            if len(at) and len(self.pair):
+                key = words[at] << 32 | words[at + apart]
+                slot = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
+                same = self.pair[slot] == key
+                hits.append(at[same])
+                slots.append(slot[same])
         return words, np.concatenate(hits), np.concatenate(slots)
 
-    def regions(self, text: str | None, score: float) -> list[tuple[int, int, np.ndarray]]:
-        """(item, start, words): stretches of the text that may hold a copy of the item.
-
-        A rare seed is enough for a stretch.  Around a common one, the share of the
-        item's words that occur there at all must reach `score`, as no alignment
-        scores higher than that.
-        """
+    def regions(self, text: str | None) -> list[tuple[int, int, np.ndarray]]:
+        """(item, start, words): stretches of the text that may hold a copy of the item."""
         words, hit, slot = self.find(text)
+        found = []
+        for n, known in self.whole.items():
+            if known:
+                for a in np.flatnonzero(np.isin(words, [np.frombuffer(k, np.int64)[0] for k in known])).tolist():
+                    i = known.get(words[a:a + n].tobytes())
+                    found += [(j, a, words[a:a + n]) for j in (self.twins[i] if i is not None else [])]
         n = self.place[slot + 1] - self.place[slot]
         seed = np.repeat(self.place[slot], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        found = []
-        start = np.repeat(hit, n) - self.at[seed]
-        order = np.lexsort((start, self.item[seed]))
-        last = (-1, 0)
-        for item, first, rare in zip(*(x[order].tolist() for x in (self.item[seed], start, self.rare[seed]))):
-            size = len(self.words[item])
-            if item != last[0] or first > last[1] + size // 4:  # else the stretch before covers it
-                a = max(0, first - size // 4)
-                near = words[a:first + size + size // 2 + 1]
-                if rare or np.isin(self.words[item], near).mean() >= score:
-                    found.append((item, a, near))
-                    last = (item, first)
+        item, at = self.item[seed], np.repeat(hit, n)
+        likely = (np.bincount(item, minlength=len(self.words)) >= self.need) & (np.bincount(item, self.rare[seed], len(self.words)) > 0)
+        for i in np.flatnonzero(likely).tolist():
+            own, need = np.sort(at[item == i]), self.need[i]
+            span = math.ceil(self.size[i] * (3 - 2 * self.score))  # an alignment covers no more words of the text
+            first = np.flatnonzero(own[need - 1:] - own[:len(own) - need + 1] <= span)
+            if len(first):
+                a, z = np.maximum(0, own[first + need - 1] - span), own[first] + span + 2
+                new = np.flatnonzero(np.r_[True, a[1:] > z[:-1]])
+                found += [(i, b, words[b:e]) for b, e in zip(a[new].tolist(), z[np.r_[new[1:] - 1, -1]].tolist())]
         return found
 
+    def scored(self, todo: list[tuple[int, int, int, np.ndarray]]) -> Iterator[tuple[int, int, float, int]]:
+        """(row, item, score, end word) of the stretches (row, item, start, words) that reach the score.
+
+        Stretches of similar size are aligned together, so a long one delays no short one.
+        """
+        todo = sorted(todo, key=lambda x: (len(x[3]), self.size[x[1]]))
+        while todo:
+            n = max(1, min(len(todo), CELLS // max(1, int(max(self.size[x[1]] for x in todo[:ALIGN])) * 8), ALIGN))
+            while n > 1 and len(todo[n - 1][3]) > 2 * len(todo[0][3]) + 16:
+                n //= 2
+            some, todo = todo[:n], todo[n:]
+            best, end = align([x[3] for x in some], [self.words[x[1]] for x in some])
+            for (row, item, start, _), b, e in zip(some, best.tolist(), end.tolist()):
+                if b >= self.score * MATCH * self.size[item]:
+                    yield row, item, float(b / (MATCH * self.size[item])), start + e
+
 
 def align(texts: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Best Smith-Waterman score of each text against its item, and where in the text it ends.
@@ -118,74 +144,60 @@ def align(texts: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarray,
     return best, end
 
 
-def _blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[int, str]]]:
-    block, held = [], 0
-    for r in benchmark.select("item_id", "text").filter("item_id is not null and text is not null").toLocalIterator():
-        block.append((r.item_id, r.text))
-        held += len(r.text)
-        if held > size:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
-
-
-def leaks(docs: DataFrame, benchmark: DataFrame, n: int = 4, score: float = 0.5, block: int = BLOCK_CHARS) -> DataFrame:
-    """Which documents hold a copy, exact or edited, of which test items.
-
-    A first pass counts in how many documents each n-gram of the items occurs.  A
-    second pass looks for them in every document and aligns the stretch around
-    rare ones with the item; around common ones only if its words can reach the
-    score, which loses no copy.  So a copy is found if it shares `n` words in a row
-    with the item.  The score is that of the alignment over that of a perfect copy.
-
-    The benchmark is taken in blocks of bounded size, each sent to all tasks, so
-    documents are never shuffled.  Returns doc_id, item_id, score and end_word of
-    the best alignment, where it reaches `score`.  Null and empty texts and items
-    match nothing; items shorter than `n` words are sought whole.
-    """
-    text = docs.select(F.col("doc_id").cast("long"), "text")
-    found = []
-    for items in _blocks(benchmark, block):
-        seeds = Seeds(items, n)
+def _seeds(docs: DataFrame, benchmark: DataFrame, score: float, block: int) -> Iterator[Seeds]:
+    """The seeds of all items, block by block, with their rare pairs marked."""
+    for items in text_blocks(benchmark.filter("item_id is not null"), "item_id", block):
+        seeds = Seeds(items, score)
 
         def count(batches: Iterator[pa.RecordBatch], s=seeds) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(s.gram), np.int64)
+            total = np.zeros(len(s.pair), np.int64)
             for b in batches:
                 for t in b["text"]:
                     total[np.unique(s.find(t.as_py())[2])] += 1
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "docs"])
 
-        total = np.zeros(len(seeds.gram), np.int64)
-        for r in text.select("text").mapInArrow(count, "seed long, docs long").groupBy("seed").agg(F.sum("docs")).toLocalIterator():
+        total = np.zeros(len(seeds.pair), np.int64)
+        for r in docs.select("text").mapInArrow(count, "seed long, docs long").groupBy("seed").agg(F.sum("docs")).toLocalIterator():
             total[r[0]] = r[1]
-        seeds.mark_common(total)
+        seeds.mark_rare(total)
+        yield seeds
 
-        def search(batches: Iterator[pa.RecordBatch], s=seeds) -> Iterator[pa.RecordBatch]:
-            todo = []
 
-            def scored() -> pa.RecordBatch:
-                best, end = align([x[3] for x in todo], [s.words[x[1]] for x in todo])
-                part = best / np.array([MATCH * len(s.words[x[1]]) for x in todo])
-                good = np.flatnonzero(part >= score)
-                return pa.RecordBatch.from_arrays([
-                    pa.array([todo[i][0] for i in good], pa.int64()), pa.array([s.ids[todo[i][1]] for i in good], pa.int64()),
-                    pa.array(part[good]), pa.array([int(todo[i][2] + end[i]) for i in good], pa.int64())],
-                    ["doc_id", "item_id", "score", "end_word"])
+def leaks(docs: DataFrame, benchmark: DataFrame, score: float = 0.5, block: int = BLOCK_CHARS) -> DataFrame:
+    """Which documents hold a copy, exact or edited, of which test items.
+
+    A first pass counts in how many documents each pair of neighbouring item words
+    occurs.  A second one looks for texts with a rare pair of an item and enough
+    others near it, and aligns that stretch with the item.  The score is that of the
+    alignment over that of a perfect copy; every alignment that reaches `score` is
+    found (see `Seeds`).
 
+    The benchmark is taken in blocks of bounded size, each sent to all tasks, so
+    documents are never shuffled.  Returns doc_id, item_id, score and end_word of
+    the best alignment, where it reaches `score`; documents with one doc_id count as
+    one.  Null and empty texts and items match nothing; items shorter than SHORT
+    words are sought whole.
+    """
+    text, found = docs.select(F.col("doc_id").cast("long"), "text"), []
+    for seeds in _seeds(docs, benchmark, score, block):
+        def search(batches: Iterator[pa.RecordBatch], s=seeds) -> Iterator[pa.RecordBatch]:
+            def hits(todo: list) -> pa.RecordBatch:
+                rows = [(doc, s.ids[item], part, end) for doc, item, part, end in s.scored(todo)]
+                return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
+
+            todo = []
             for b in batches:
                 for doc, t in zip(b["doc_id"], b["text"]):
-                    todo += [(doc.as_py(), *r) for r in s.regions(t.as_py(), score)]
+                    todo += [(doc.as_py(), *r) for r in s.regions(t.as_py())]
                     if len(todo) >= ALIGN:
-                        yield scored()
+                        yield hits(todo)
                         todo = []
-            if todo:
-                yield scored()
+            yield hits(todo)
 
-        hits = text.mapInArrow(search, "doc_id long, item_id long, score double, end_word long")
+        names, kinds = ["doc_id", "item_id", "score", "end_word"], [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
         best = F.max(F.struct("score", -F.col("end_word"))).alias("b")
-        found.append(stored(hits.groupBy("doc_id", "item_id").agg(best).select(
+        found.append(stored(text.mapInArrow(search, "doc_id long, item_id long, score double, end_word long").groupBy("doc_id", "item_id").agg(best).select(
             "doc_id", "item_id", "b.score", (-F.col("b.col2")).alias("end_word")), "leaks"))
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, end_word long")
@@ -195,7 +207,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, n: int = 4, score: float = 0.5,
     return out
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The documents that hold no copy of a test item, with all their columns."""
-    leaked = leaks(docs, benchmark, **options).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("_leaked"), "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, score: float = 0.5, block: int = BLOCK_CHARS) -> DataFrame:
+    """The documents that hold no copy of a test item, with all their columns.
+
+    Each row is judged by its own text where it is read, so null and repeated ids make no difference.
+    """
+    out = docs
+    for seeds in _seeds(docs, benchmark, score, block):
+        def clean(batches: Iterator[pa.RecordBatch], s=seeds) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                todo = [(row, *r) for row, t in enumerate(b[place]) for r in s.regions(t.as_py())]
+                keep = np.ones(len(b), bool)
+                keep[[row for row, *_ in s.scored(todo)]] = False
+                yield b.filter(pa.array(keep))
+
+        place = docs.columns.index("text")
+        out = out.mapInArrow(clean, docs.schema)
+    return out

@@ -191,9 +191,43 @@ def test_leaks_are_found_also_when_edited(spark):
     assert {r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()} == {3, 4, 5, 6}
 
 
-@pytest.mark.parametrize("common", [0, 1000])
-def test_heavily_edited_copies_are_found(spark, monkeypatch, common):
-    monkeypatch.setattr(decontaminate, "COMMON", common, raising=False)
+def test_every_alignment_that_reaches_the_score_is_found(spark):
+    rnd = random.Random(9)
+    say = lambda n, k=400: [f"w{rnd.randrange(k)}" for _ in range(n)]
+    items = [say(rnd.choice([4, 5, 9, 20, 40, 41])) for _ in range(24)] + [["天", "地", "玄", "黄", "宇", "宙"]]
+    docs = []
+    for words in items:
+        for every in (2, 3, 4, 5, 6, 7):
+            for edit in ("change", "drop", "add"):
+                new = []
+                for k, w in enumerate(words):
+                    hit = k % every == every - 1
+                    new += [] if hit and edit == "drop" else ["x"] if hit and edit == "change" else [w, "y"] if hit else [w]
+                docs.append(say(rnd.randrange(30)) + new + say(rnd.randrange(30)))
+        docs.append(sorted(words) + say(5, 5))
+    docs += [[w for w in words for w in (w, "z")] for words in items]
+    want = set()
+    number = {w: i for i, w in enumerate(sorted({w for x in docs + items for w in x}))}
+    code = lambda x: np.array([number[w] for w in x])
+    for i, words in enumerate(items):
+        best = decontaminate.align([code(d) for d in docs], [code(words)] * len(docs))[0]
+        want |= {(d, i) for d in np.flatnonzero(best >= len(words)).tolist()}
+    text = spark.createDataFrame([(d, ("" if "天" in x else " ").join(x)) for d, x in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, ("" if "天" in x else " ").join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.leaks(text, bench).collect()}
+    chinese = {(d, i) for d, i in want if "天" in docs[d]}  # without spaces, made-up words beside it run together
+    assert got - chinese == want - chinese and len(want) > 300 and len(got & chinese) > 5
+
+
+def test_leaking_rows_go_whatever_their_ids_and_columns(spark):
+    item = "the quick brown fox jumps over a lazy dog"
+    docs = spark.createDataFrame([(None, item, 1), (None, "clean", 2), (7, item + " again", 3), (7, "clean too", 4), (8, None, 5)],
+                                 "doc_id long, text string, _leaked int")
+    kept = decontaminate.drop_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns and sorted(r._leaked for r in kept.collect()) == [2, 4, 5]
+
+
+def test_heavily_edited_copies_are_found(spark):
     rnd = random.Random(8)
 
     def say(n):
