@@ -51,10 +51,13 @@ def fair_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     Returns doc_id, source, size (words), source_size, target, copies (times
     taken) and taken (words).  A null text has size 0, and documents without words
     are taken 0 words; a null source is a source of its own; an empty table gives
-    an empty result.  Running totals are split by range, so a source that holds
-    most documents is summed by many tasks.
+    an empty result.  Rows that share a doc_id are one document, under the first of
+    their sources; rows without one stay out of the mix and its targets.  Running
+    totals are split by range, so a source that holds most documents is summed by
+    many tasks.
     """
-    d = stored(docs.select("doc_id", "source", F.size(word_array(F.col("text"))).cast("long").alias("size")), "sizes")
+    sizes = docs.filter("doc_id is not null").select("doc_id", "source", F.size(word_array(F.col("text"))).cast("long").alias("size"))
+    d = stored(sizes.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("size").alias("size")), "sizes")
     targets = source_targets(d.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_epochs)
     targets = stored(targets.withColumn("_start", F.coalesce(F.sum("source_size").over(
         Window.orderBy(F.col("source").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))), "targets")
@@ -81,6 +84,6 @@ def mixed(docs: DataFrame, **options: float) -> DataFrame:
 
     A column of that name in `docs` is replaced.
     """
-    taken = fair_mix(docs, **options).filter("copies > 0").select(F.col("doc_id").alias("_taken"), F.col("copies").alias("_copies"))
-    return (docs.drop("copies").join(taken, F.col("doc_id") == F.col("_taken")).drop("_taken")
-            .withColumnRenamed("_copies", "copies"))
+    taken = fair_mix(docs, **options).filter("copies > 0").select("doc_id", "copies")
+    own = [F.col("d")[c].alias(c) for c in docs.columns if c != "copies"]
+    return docs.select(F.struct(*docs.columns).alias("d")).join(taken.alias("t"), F.col("d.doc_id") == F.col("t.doc_id")).select(*own, F.col("t.copies"))

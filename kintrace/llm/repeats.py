@@ -1,4 +1,4 @@
-"""Removal of long byte strings that occur earlier in the corpus, by merging sorted suffixes."""
+"""Removal of long byte strings that occur earlier in the corpus, by sorting the suffixes of the stretches that can hold them."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kintrace.llm.common import numbered
+
 # Bytes of the strings by which suffixes from different texts are brought together.
 GRAM = 24
 # Bytes of text whose anchors are sought at a time, and stretches merged at a time (more where one anchor has more).
@@ -148,8 +150,11 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     the first goes on, both before and after they are dealt by anchor, so a passage
     with very many copies is a few rows in the task that merges it.  Likewise an
     anchor that a task has sent from two texts is known to recur: from then on its
-    rows are dealt by document, and a very common one fills no task.
+    rows are dealt by document, and a very common one fills no task.  No two rows
+    may share a doc_id.
     """
+    if not GRAM <= length <= GRAM + 254:
+        raise ValueError(f"strings of {GRAM} to {GRAM + 254} bytes can be sought, not of {length}")
     text = _texts(docs)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,18 +265,31 @@ def _kept(text: Column, spans: Column) -> Column:
     return F.when(spans.isNull(), text).otherwise(F.aggregate(pieces, F.lit(b""), lambda a, b: F.concat(a, b)))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows as struct `row`, with `text` and a `doc_id` that no two rows share, in the order of their own ids.
+
+    Only if ids repeat are the rows put in order and numbered: those of one id by text.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return rows
+    ordered = numbered(rows.withColumn("_any", F.monotonically_increasing_id()), ["doc_id", "text", "_any"], "_at").drop("_any")
+    return ordered.select("row", F.when(F.col("doc_id").isNotNull(), F.col("_at")).alias("doc_id"), "text")
+
+
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Every document's bytes without those in `length`-byte strings that start earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id, or before in the same one;
     strings may overlap, and all are judged on the texts as given.  Returns doc_id,
     n_bytes, spans (removed, sorted; null if none) and kept (binary).  A null text
-    is empty.  Rows with one doc_id and text count as one document.  Documents
-    without a doc_id keep their text and make no other text a repeat.
+    is empty.  Every row is a document; those that share a doc_id follow each other
+    by text.  Documents without a doc_id keep their text and make no other text a repeat.
     """
-    found = _texts(docs).join(repeated_spans(docs, length), "doc_id", "left")
-    others = docs.filter(f"not coalesce({COMPARED}, false)").select(
-        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    rows = _numbered(docs.select("doc_id", "text"))
+    found = rows.filter(COMPARED).select(F.col("row.doc_id").alias("_own"), "doc_id", F.col("text").cast("binary").alias("text"))
+    found = found.join(repeated_spans(rows, length), "doc_id", "left").drop("doc_id").withColumnRenamed("_own", "doc_id")
+    others = rows.filter(f"not coalesce({COMPARED}, false)").select("row.doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return found.unionByName(others, allowMissingColumns=True).select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", _kept(F.col("text"), F.col("spans")).alias("kept"))
 
@@ -282,9 +300,8 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Characters of which a repeat covers only some bytes go as a whole; texts that
     repeat nothing stay as they are.
     """
-    spans = repeated_spans(docs, length).select(F.col("doc_id").alias("_doc"), "spans")
-    d = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_id")).join(
-        spans.withColumnRenamed("spans", "_spans"), F.col("_id") == F.col("_doc"), "left")
-    valid = F.replace(F.make_valid_utf8(_kept(F.col("_row.text").cast("binary"), F.col("_spans")).cast("string")), F.lit("\ufffd"))
-    text = F.when(F.col("_spans").isNull(), F.col("_row.text")).otherwise(valid)
-    return d.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+    rows = _numbered(docs)
+    d = rows.select("row", "doc_id").join(repeated_spans(rows, length).withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
+    valid = F.replace(F.make_valid_utf8(_kept(F.col("row.text").cast("binary"), F.col("spans")).cast("string")), F.lit("\ufffd"))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(valid)
+    return d.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

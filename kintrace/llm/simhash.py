@@ -190,6 +190,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFra
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
-    """The documents with the smallest doc_id of each group of near duplicates, with all their columns."""
-    later = near_duplicates(docs, shingle, bits).filter("doc_id != component_id").select(F.col("doc_id").alias("_later"))
-    return docs.join(later, F.col("doc_id") == F.col("_later"), "left_anti")
+    """The documents with the smallest doc_id of each group of near duplicates, with all their columns.
+
+    Rows that share a doc_id are one document and stay or go together; rows without one stay.
+    """
+    later = near_duplicates(docs, shingle, bits).filter("doc_id != component_id").select("doc_id")
+    return docs.alias("d").join(later.alias("later"), F.col("d.doc_id") == F.col("later.doc_id"), "left_anti")

@@ -176,6 +176,34 @@ def test_repeats_match_brute_force(spark, docs):
     assert kept.columns == docs.columns and {r.doc_id: r.text for r in kept.collect()}[4] is None
 
 
+def test_rows_that_share_an_id_are_judged_each(spark):
+    line = "the same passage in several rows, long enough to be found again by the hundred bytes that it must have at least. "
+    texts = [(2, line + "a"), (1, "x" * 20 + line), (2, line + line), (None, line), (1, None), (2, line + "a")]
+    df = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(texts)], "doc_id long, text string, row int")
+    order = sorted((i, t or "", k) for k, (i, t) in enumerate(texts) if i)
+    want = plain_repeats({n: t.encode() for n, (_, t, _) in enumerate(order)}, 100)
+    got = [(r.doc_id, r.n_bytes, bytes(r.kept)) for r in repeats.without_repeats(df).collect() if r.doc_id]
+    assert sorted(got) == sorted((i, len(t.encode()), want[n]) for n, (i, t, _) in enumerate(order))
+    assert {r.text for r in repeats.drop_repeats(df).collect() if r.doc_id is None} == {line}
+    with pytest.raises(ValueError):
+        repeats.without_repeats(df, 400)
+
+
+def test_odd_ids_and_columns_pass_through_every_stage(spark):
+    say = lambda i, n=60: " ".join(f"w{i * 31 + k * k % 97}" for k in range(n))
+    rows = [(1, say(1)), (1, say(1)), (2, say(1)), (3, say(3)), (None, say(4)), (None, say(5)), (6, None), (7, say(7)), (8, say(8))]
+    df = spark.createDataFrame([(i, t, "s", 1, 2, 3, 4, 5) for i, t in rows],
+                               "doc_id long, text string, source string, _later int, _taken int, _copies int, row int, spans int")
+    kept = simhash.keep_first(df)
+    assert kept.columns == df.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["1", "1", "3", "6", "7", "8", "None", "None"]
+    cut = repeats.drop_repeats(df)
+    assert cut.columns == df.columns and cut.count() == len(rows)
+    mix = mixing.fair_mix(df).collect()
+    assert len(mix) == 6 and all(r.copies <= 2 for r in mix) and next(r.size for r in mix if r.doc_id == 1) == 120
+    mixed = mixing.mixed(df)
+    assert mixed.columns == [*df.columns, "copies"] and mixed.count() == sum((r.copies > 0) * (2 if r.doc_id == 1 else 1) for r in mix)
+
+
 def test_leaks_are_found_also_when_edited(spark):
     rnd = random.Random(5)
     vocabulary = [f"word{i}" for i in range(3000)]
