@@ -266,15 +266,15 @@ def _kept(text: Column, spans: Column) -> Column:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows as struct `row`, with `text` and a `doc_id` that no two rows share, in the order of their own ids.
+    """`docs` with a doc_id that no two rows share, in the order of their own ids.
 
-    Only if ids repeat are the rows put in order and numbered: those of one id by text.
+    Only if ids repeat are the rows put in order and numbered, those of one id by
+    text; their own ids are then in `_own`.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     if docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
-        return rows
-    ordered = numbered(rows.withColumn("_any", F.monotonically_increasing_id()), ["doc_id", "text", "_any"], "_at").drop("_any")
-    return ordered.select("row", F.when(F.col("doc_id").isNotNull(), F.col("_at")).alias("doc_id"), "text")
+        return docs
+    ordered = numbered(docs.withColumn("_any", F.monotonically_increasing_id()), ["doc_id", "text", "_any"], "_at").drop("_any")
+    return ordered.withColumnRenamed("doc_id", "_own").withColumn("doc_id", F.when(F.col("_own").isNotNull(), F.col("_at"))).drop("_at")
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -287,9 +287,11 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     by text.  Documents without a doc_id keep their text and make no other text a repeat.
     """
     rows = _numbered(docs.select("doc_id", "text"))
-    found = rows.filter(COMPARED).select(F.col("row.doc_id").alias("_own"), "doc_id", F.col("text").cast("binary").alias("text"))
-    found = found.join(repeated_spans(rows, length), "doc_id", "left").drop("doc_id").withColumnRenamed("_own", "doc_id")
-    others = rows.filter(f"not coalesce({COMPARED}, false)").select("row.doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    found = _texts(rows).join(repeated_spans(rows, length), "doc_id", "left")
+    if "_own" in rows.columns:
+        found = found.join(rows.select("doc_id", "_own"), "doc_id").drop("doc_id").withColumnRenamed("_own", "doc_id")
+    others = docs.filter(f"not coalesce({COMPARED}, false)").select(
+        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return found.unionByName(others, allowMissingColumns=True).select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", _kept(F.col("text"), F.col("spans")).alias("kept"))
 
@@ -300,7 +302,7 @@ def drop_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Characters of which a repeat covers only some bytes go as a whole; texts that
     repeat nothing stay as they are.
     """
-    rows = _numbered(docs)
+    rows = _numbered(docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text"))
     d = rows.select("row", "doc_id").join(repeated_spans(rows, length).withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
     valid = F.replace(F.make_valid_utf8(_kept(F.col("row.text").cast("binary"), F.col("spans")).cast("string")), F.lit("\ufffd"))
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(valid)
