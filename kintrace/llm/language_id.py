@@ -118,7 +118,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for at in range(0, b.num_rows, 512):
                 part = b.slice(at, 512)
                 texts = part["text"].to_pylist()
-                lettered = np.array([bool(re.search(r"[^\W\d_]", t or "")) for t in texts]) & bool(model.languages)
+                lettered = np.array([any(map(str.isalpha, t or "")) for t in texts]) & bool(model.languages)
                 cosine = _vectors(texts, model.idf) @ model.centroids.T if model.languages else np.zeros((len(texts), 1))
                 best = cosine.argmax(1)
                 score = np.where(lettered, np.clip(cosine[np.arange(len(texts)), best], 0, 1), 0.0)

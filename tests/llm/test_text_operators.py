@@ -295,12 +295,12 @@ def test_languages_of_held_out_texts(spark):
     make = lambda letters, i: " ".join("".join(random.Random(f"{i}{k}").choices(letters, k=5)) for k in range(40))
     rows = [(3 * i + k, make(letters, 3 * i + k), lang) for i in range(40) for k, (lang, letters) in enumerate(
         {"aa": "abcdefgh", "bb": "efghijkl", "cc": "éèàôabij"}.items())]
-    odd = [(900, None, "aa"), (901, "12 34 !", "bb"), (902, "", None)]
+    odd = [(900, None, "aa"), (901, "12 34 !", "bb"), (902, "", None), (903, "½ ² ① _", None)]
     df = spark.createDataFrame([(i, t, None if i % 4 == 2 else x) for i, t, x in rows] + odd, "doc_id long, text string, lang string")
     model = language_id.fit_languages(df)
     got = {r.doc_id: r for r in language_id.identify(df, model).collect()}
     assert np.mean([got[i].lang_pred == x for i, _, x in rows if i % 4 == 2]) > 0.95
-    assert {got[i].lang_pred for i in (900, 901, 902)} == {"und"} and all(0 <= r.score <= 1 for r in got.values())
+    assert {got[i].lang_pred for i in (900, 901, 902, 903)} == {"und"} and all(0 <= r.score <= 1 for r in got.values())
     nothing = language_id.fit_languages(df.filter("lang is null"))
     assert {r.lang_pred for r in language_id.identify(df, nothing).collect()} == {"und"}
 
