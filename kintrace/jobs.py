@@ -336,7 +336,7 @@ def contact_testing_delay(spark: SparkSession, root: str, params: ReportParams =
 
 def index_yield_by_origin(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     t = _t(spark, root)
-    return ll.index_yield_by_origin(_report(t, params), ic.index_cases(t, params))
+    return ll.index_yield_by_origin(_report(t, params), ic.index_cases(t, params), sm.site_district(t.site_meta))
 
 
 # -- load checks and monitoring -----------------------------------------------------

@@ -7,5 +7,5 @@ SELECT i.site AS us, indexOrigemCi, local_teste, count(*) AS n_index, sum(coales
        sum(coalesce(f, 0))::BIGINT AS n_followup, sum(coalesce(p, 0))::BIGINT AS n_positive,
        CASE WHEN sum(coalesce(f, 0)) > 0 THEN sum(coalesce(p, 0)) / sum(coalesce(f, 0)) END AS positive_share
 FROM i LEFT JOIN c USING (site, patient_id)
-WHERE i.site IN (SELECT site FROM c)
+WHERE i.site IN (SELECT site FROM {{site_district}})
 GROUP BY ALL

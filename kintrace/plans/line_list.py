@@ -258,17 +258,16 @@ def contact_testing_delay(report: DataFrame, within_days: int = 30) -> DataFrame
         F.count(F.when(F.col("d").between(0, within_days), 1)).alias("n_within_30_days"))
 
 
-def index_yield_by_origin(report: DataFrame, cases: DataFrame, codes: Codes = CODES) -> DataFrame:
-    """Yield of contact testing per site, originating service and test place of the index
+def index_yield_by_origin(report: DataFrame, cases: DataFrame, districts: DataFrame, codes: Codes = CODES) -> DataFrame:
+    """Yield of contact testing per site with a district, originating service and test place of the index
     case: index patients (also those without a listed contact), listed contacts, those
     with a follow-up result, those positive, and the positive share of those followed
     up (NULL when none was)."""
     after = F.col("hivTestResultIdAfter")
     contacts = report.groupBy(F.col("us").alias("site"), "patient_id").agg(
         F.count(F.lit(1)).alias("c"), F.count(after).alias("f"), F.count(F.when(after == codes.positive, 1)).alias("p"))
-    sites = report.select(F.col("us").alias("site")).distinct()
     origins = cases.groupBy("site", "patient_id").agg(F.max(F.struct("indexOrigemCi", "local_teste")).alias("o"))
-    out = (origins.join(sites, "site", "left_semi").join(contacts, ["site", "patient_id"], "left").fillna(0, ["c", "f", "p"])
+    out = (origins.join(small(districts), "site", "left_semi").join(contacts, ["site", "patient_id"], "left").fillna(0, ["c", "f", "p"])
            .groupBy(F.col("site").alias("us"), "o.indexOrigemCi", "o.local_teste")
            .agg(F.count(F.lit(1)).alias("n_index"), F.sum("c").alias("n_contacts"), F.sum("f").alias("n_followup"),
                 F.sum("p").alias("n_positive")))
