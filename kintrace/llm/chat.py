@@ -105,7 +105,7 @@ def read_back(formatted: DataFrame, control: str = "<|endoftext|>") -> DataFrame
     tasks hold the parts of a conversation in order.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fresh = lambda: [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+        fresh = lambda: [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
         state = fresh()
         for b in batches:
             out = []

@@ -25,7 +25,7 @@ TOXIC, FADE = 1.0, 0.05
 def _grams(words: Column) -> Column:
     """Buckets of the single words and word pairs of a text."""
     n = F.greatest(F.size(words) - 1, F.lit(0))
-    bucket = lambda *w: F.pmod(F.xxhash64(*w), F.lit(BUCKETS)).cast("int")
+    bucket = lambda *w: F.pmod(F.xxhash64(*w), F.lit(BUCKETS)).cast("int")
     return F.concat(F.transform(words, lambda w: bucket(w)),
                     F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: bucket(a, b)))
 
@@ -166,12 +166,12 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
     d = d.select(*keep, "_words", F.size("_words").cast("long").alias("n_words"),
                  F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
                  F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"), lines.alias("_lines"))
-    window = lambda w, i: F.struct(
+    window = lambda w, i: F.struct(
         F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i"))
     d = d.select(*keep, "_words", "n_words", "word_chars", "n_symbols",
                  (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
                  F.sort_array(F.transform(F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))), window)).alias("_s"))
-    twin = lambda s, i: (s.h == F.get("_s", i - 1).h) | (s.h == F.get("_s", i + 1).h)
+    twin = lambda s, i: (s.h == F.get("_s", i - 1).h) | (s.h == F.get("_s", i + 1).h)
     found = F.filter(F.transform("_s", lambda s, i: F.when(twin(s, i), s.i)), lambda i: i.isNotNull())
     base = (*keep, "_words", "n_words", "word_chars", "n_symbols", "n_dup_lines")
     d = d.select(*base, F.sort_array(found).alias("_at"))

@@ -25,7 +25,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archives all pages, then lists the archived records: page_id, payload size and digest, and what they refer to."""
     packages = archive.write_packages(table(spark, root, "pages"), scratch_path(spark, "archive"))
-    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
     return archive.read_records(packages).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"), "url", "intact")

@@ -45,7 +45,7 @@ def matched_rule(rules: Sequence[tuple[str, str]]) -> Column:
 def _with_features(pages: DataFrame) -> DataFrame:
     url = F.coalesce("url", F.lit(""))
     size = F.greatest(F.char_length(url), F.lit(1))
-    share = lambda ch: (F.char_length(url) - F.char_length(F.replace(url, ch))) / size
+    share = lambda ch: (F.char_length(url) - F.char_length(F.replace(url, ch))) / size
     entropy = F.aggregate(F.array_distinct(F.split(url, "")), F.lit(0.0), lambda acc, ch: F.when(ch == "", acc).otherwise(
         acc - share(ch) * F.log2(share(ch))))
     return pages.withColumns({

@@ -16,7 +16,7 @@ TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def plain_ranking(docs, items, k):
-    fold = lambda t: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in TERM.findall(t or "")]
+    fold = lambda t: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in TERM.findall(t or "")]
     having = [(i, collections.Counter(fold(t))) for i, t in docs if fold(t)]
     n, words = len(having), sum(c.total() for _, c in having)
     df = collections.Counter(w for _, c in having for w in c)

@@ -20,7 +20,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 def docs(spark):
     """Documents made up for the tests: copies, near copies, blank, null and long ones."""
     words = [f"w{i * 7919 % 997}" for i in range(4000)]
-    say = lambda a, n: " ".join(words[a:a + n])
+    say = lambda a, n: " ".join(words[a:a + n])
     rows = [(1, say(0, 80), "s1"), (2, say(0, 80), "s1"), (3, say(0, 79) + " other", None), (4, None, "s2"), (5, "", "s2"),
             (6, " \t\n ", "s1"), (7, say(100, 3000), "s1"), (8, "one", "s3"), (9, say(500, 60) + "\n" + say(500, 60), "s3"),
             (10, "É " + say(40, 70) + "\n\nÉ", "s1")]
@@ -162,7 +162,7 @@ def plain_repeats(texts, length):
 def test_repeats_match_brute_force(spark, docs):
     rnd = random.Random(4)
     base = ["".join(rnd.choices("ab c", k=rnd.choice([90, 150, 400]))) for _ in range(6)]
-    piece = lambda: rnd.choice([rnd.choice(base)[rnd.randrange(60):], "é" * rnd.randrange(150), "xyz" * rnd.randrange(80)])
+    piece = lambda: rnd.choice([rnd.choice(base)[rnd.randrange(60):], "é" * rnd.randrange(150), "xyz" * rnd.randrange(80)])
     made = spark.createDataFrame([(i, "".join(piece() for _ in range(rnd.randrange(8)))) for i in range(50)], "doc_id long, text string")
     # One passage with many copies, whole and between other words, in documents out of order.
     line = "the same line again and again, " * 9
@@ -190,7 +190,7 @@ def test_rows_that_share_an_id_are_judged_each(spark):
 
 
 def test_odd_ids_and_columns_pass_through_every_stage(spark):
-    say = lambda i, n=60: " ".join(f"w{i * 31 + k * k % 97}" for k in range(n))
+    say = lambda i, n=60: " ".join(f"w{i * 31 + k * k % 97}" for k in range(n))
     rows = [(1, say(1)), (1, say(1)), (2, say(1)), (3, say(3)), (None, say(4)), (None, say(5)), (6, None), (7, say(7)), (8, say(8))]
     df = spark.createDataFrame([(i, t, "s", 1, 2, 3, 4, 5) for i, t in rows],
                                "doc_id long, text string, source string, _later int, _taken int, _copies int, row int, spans int")
@@ -207,7 +207,7 @@ def test_odd_ids_and_columns_pass_through_every_stage(spark):
 def test_leaks_are_found_also_when_edited(spark):
     rnd = random.Random(5)
     vocabulary = [f"word{i}" for i in range(3000)]
-    say = lambda n: rnd.choices(vocabulary, k=n)
+    say = lambda n: rnd.choices(vocabulary, k=n)
     items = {i: say(40) for i in range(10)}
     edited = [w if k % 9 else "changed" for k, w in enumerate(items[3])]
     docs = [(1, say(200) + items[1] + say(50)), (2, edited), (3, say(500)), (4, items[2][:12] + say(90)), (5, [])]
@@ -221,7 +221,7 @@ def test_leaks_are_found_also_when_edited(spark):
 
 def test_every_alignment_that_reaches_the_score_is_found(spark):
     rnd = random.Random(9)
-    say = lambda n, k=400: [f"w{rnd.randrange(k)}" for _ in range(n)]
+    say = lambda n, k=400: [f"w{rnd.randrange(k)}" for _ in range(n)]
     items = [say(rnd.choice([4, 5, 9, 20, 40, 41])) for _ in range(24)] + [["天", "地", "玄", "黄", "宇", "宙"]]
     docs = []
     for words in items:
@@ -236,7 +236,7 @@ def test_every_alignment_that_reaches_the_score_is_found(spark):
     docs += [[w for w in words for w in (w, "z")] for words in items]
     want = set()
     number = {w: i for i, w in enumerate(sorted({w for x in docs + items for w in x}))}
-    code = lambda x: np.array([number[w] for w in x])
+    code = lambda x: np.array([number[w] for w in x])
     for i, words in enumerate(items):
         best = decontaminate.align([code(d) for d in docs], [code(words)] * len(docs))[0]
         want |= {(d, i) for d in np.flatnonzero(best >= len(words)).tolist()}
@@ -292,7 +292,7 @@ def test_alignment_matches_the_textbook_recurrence():
 
 def test_languages_of_held_out_texts(spark):
     # Three made-up languages with letters of their own liking.
-    make = lambda letters, i: " ".join("".join(random.Random(f"{i}{k}").choices(letters, k=5)) for k in range(40))
+    make = lambda letters, i: " ".join("".join(random.Random(f"{i}{k}").choices(letters, k=5)) for k in range(40))
     rows = [(3 * i + k, make(letters, 3 * i + k), lang) for i in range(40) for k, (lang, letters) in enumerate(
         {"aa": "abcdefgh", "bb": "efghijkl", "cc": "éèàôabij"}.items())]
     odd = [(900, None, "aa"), (901, "12 34 !", "bb"), (902, "", None), (903, "½ ² ① _", None)]
