@@ -40,6 +40,7 @@ class Codes:
     valid_results: tuple[int, ...] = (703, 664, 1067)
     # Test place answers that make an index form count.
     index_places: tuple[int, ...] = (21154, 6403)
+    community: int = 6403
     # Baseline answers that count as untested (a null baseline is untested too).
     untested: tuple[int, ...] = (1067, 1066)
 

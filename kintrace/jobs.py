@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
 from kintrace.plans import affected as af
 from kintrace.plans import allocation as al
+from kintrace.plans import chances as ch
 from kintrace.plans import contacts as ct
 from kintrace.plans import demographics as dm
 from kintrace.plans import index_cases as ic
@@ -26,7 +27,9 @@ from kintrace.plans import line_list as ll
 from kintrace.plans import listing as ls
 from kintrace.plans import monitoring as mo
 from kintrace.plans import month_ends as me
+from kintrace.plans import nowcast as nc
 from kintrace.plans import person_facts as pf
+from kintrace.plans import release as rl
 from kintrace.plans import rounds as ro
 from kintrace.sources import site_meta as sm
 from kintrace.schemas import EXTRACTS, INDEX_CASE, INDEX_CASE_JDBC_TYPES, ORG_UNITS, SOURCE_TABLES
@@ -339,6 +342,14 @@ def index_yield_by_origin(spark: SparkSession, root: str, params: ReportParams =
     return ll.index_yield_by_origin(_report(t, params), ic.index_cases(t, params), sm.site_district(t.site_meta))
 
 
+def contact_positive_chance(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    return ch.contact_positive_chance(_report(_t(spark, root), params))
+
+
+def index_case_deidentified(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    return rl.index_case_deidentified(_report(_t(spark, root), params))
+
+
 # -- load checks and monitoring -----------------------------------------------------
 
 def last_visit_per_patient(spark: SparkSession, root: str) -> DataFrame:
@@ -353,6 +364,10 @@ def obs_entry_lag(spark: SparkSession, root: str) -> DataFrame:
     return mo.obs_entry_lag(_t(spark, root))
 
 
+def test_count_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    return nc.test_count_nowcast(_t(spark, root))
+
+
 def obs_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     return mo.obs_monthly_volume(_t(spark, root))
 

@@ -208,7 +208,7 @@ def events_between(ranges: DataFrame, events: DataFrame, keys: Sequence[str], lo
     most once, in an equi join on key and bin, and the exact days are checked there.
     A null bound or day matches nothing.
     """
-    number = lambda c: F.floor(F.unix_date(c) / width)
+    number = lambda c: F.floor(F.unix_date(c) / width)
     binned = ranges.filter(F.col(lo) <= F.col(hi)).withColumn("_bin", F.explode(F.sequence(number(lo), number(hi))))
     return (binned.join(events.withColumn("_bin", number(day)), [*keys, "_bin"])
             .filter(F.col(day).between(F.col(lo), F.col(hi))).drop("_bin"))

@@ -12,7 +12,7 @@ from kintrace.sources.ranges import id_ranges, predicates
 
 def test_events_meet_ranges_with_bounds_of_their_own(spark):
     rnd = random.Random(3)
-    day = lambda: rnd.choice([None, *[dt.date(1969, 11, 1) + dt.timedelta(rnd.randrange(400)) for _ in range(12)]])
+    day = lambda: rnd.choice([None, *[dt.date(1969, 11, 1) + dt.timedelta(rnd.randrange(400)) for _ in range(12)]])
     ranges = [(i, rnd.randrange(5), day(), day()) for i in range(120)]
     events = [(i, rnd.choice([None, *range(5)]), day()) for i in range(150)]
     r = spark.createDataFrame(ranges, "r long, k long, lo date, hi date")
