@@ -448,6 +448,18 @@ def obs_stream_changes(spark: SparkSession, root: str, target: str | None = None
     return st.current_obs(obs, f"{base}/changes")
 
 
+def positive_test_alerts(spark: SparkSession, root: str, target: str | None = None,
+                         params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Streams the delivered changes until caught up and returns all alerts sent so far:
+    one per index patient and contact whose first positive test came with the changes."""
+    from kintrace.streaming import alerts, obs_stream as st
+    base, t = target or scratch_path(spark, "positive_test_alerts"), _t(spark, root)
+    watched = alerts.watched_contacts(ct.index_contacts(ic.index_cases(t, params), t), al.index_allocation(t, params), t.obs)
+    stream = st.obs_table_stream(spark, f"{t.root}/obs_change.parquet", OBS_CHANGE)
+    alerts.start_positive_alerts(stream, watched, f"{base}/alerts", f"{base}/_checkpoint").awaitTermination()
+    return alerts.read_alerts(spark, f"{base}/alerts")
+
+
 def _merge(rows: DataFrame, target: str, **what) -> DataFrame:
     rows = rows.select(*[c for c in INDEX_CASE.fieldNames() if c not in ("id", "sync_date")])
     return refresh(rows, target, ["us", "conviventePersonId"], "us", ["conviventePersonId"], **what)[0]

@@ -52,7 +52,7 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
-def _trigger(writer, once: bool):
+def trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
 
 
@@ -66,7 +66,7 @@ def start_obs_ingest(stream: DataFrame, target: str, checkpoint: str, once: bool
     use_rocksdb(stream.sparkSession)
     w = (dedup.writeStream.format("parquet").outputMode("append").partitionBy("site")
          .option("checkpointLocation", checkpoint).option("path", target))
-    return _trigger(w, once).start()
+    return trigger(w, once).start()
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
@@ -111,7 +111,7 @@ def start_latest_test(stream: DataFrame, changelog: str, checkpoint: str, params
     use_rocksdb(stream.sparkSession)
     w = (state.writeStream.outputMode("update").foreachBatch(_append_batches(changelog))
          .option("checkpointLocation", checkpoint))
-    return _trigger(w, once).start()
+    return trigger(w, once).start()
 
 
 def latest_test_view(spark: SparkSession, changelog: str) -> DataFrame:
@@ -132,7 +132,7 @@ def start_allocation_counts(stream: DataFrame, changelog: str, checkpoint: str,
     use_rocksdb(stream.sparkSession)
     w = (counts.writeStream.outputMode("update").foreachBatch(_append_batches(changelog))
          .option("checkpointLocation", checkpoint))
-    return _trigger(w, once).start()
+    return trigger(w, once).start()
 
 
 def allocation_counts_view(spark: SparkSession, changelog: str) -> DataFrame:
@@ -149,7 +149,7 @@ def start_obs_changes(stream: DataFrame, changelog: str, checkpoint: str, once:
     state is kept, so a version may arrive however late.
     """
     w = stream.writeStream.foreachBatch(_append_batches(changelog)).option("checkpointLocation", checkpoint)
-    return _trigger(w, once).start()
+    return trigger(w, once).start()
 
 
 def current_obs(obs: DataFrame, changelog: str) -> DataFrame:
