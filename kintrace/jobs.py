@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from kintrace.config import CODES, DEFAULT_PARAMS, Codes, ReportParams
+from kintrace.operators.matching import match_people
 from kintrace.plans import affected as af
 from kintrace.plans import allocation as al
 from kintrace.plans import chances as ch
@@ -243,6 +244,11 @@ def contact_listing_reasons(spark: SparkSession, root: str, params: ReportParams
     return ls.contact_listing_reasons(_t(spark, root), params)
 
 
+def person_register_match(spark: SparkSession, root: str, register: DataFrame) -> DataFrame:
+    """Finds the people of an outside register (given, family, birthdate) in the records of all sites."""
+    return match_people(register, dm.named_people(_t(spark, root)))
+
+
 # -- line list and report -----------------------------------------------------------
 
 def site_contact_line_list(spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:

@@ -21,6 +21,13 @@ def current_person_name(t: Extracts) -> DataFrame:
                       full_name("given_name", "middle_name", "family_name").alias("full_name"))
 
 
+def named_people(t: Extracts) -> DataFrame:
+    """Given and family name of the current name, and birthdate, of everyone who has a person row and a name."""
+    names = current_row(t.person_name.filter(live()), ["site", "person_id"], "person_name_id", ["given_name", "family_name"])
+    return t.person.select("site", "person_id", "birthdate").join(names, ["site", "person_id"]).select(
+        "site", "person_id", F.col("given_name").alias("given"), F.col("family_name").alias("family"), "birthdate")
+
+
 def current_patient_identifier(t: Extracts) -> DataFrame:
     ids = t.patient_identifier.filter(live())
     return current_row(ids, ["site", "patient_id"], "patient_identifier_id", ["identifier"])
