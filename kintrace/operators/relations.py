@@ -84,3 +84,20 @@ def pivot_rows(rows: DataFrame, facts: DataFrame, keys: Sequence[str], pivots: d
     """
     wide = facts.groupBy(*keys).agg(*[agg.alias(name) for name, agg in pivots.items()])
     return rows.join(wide, list(keys), "left")
+
+
+# A key with more rows than this is joined by broadcast.
+HEAVY_ROWS = 1_000_000
+
+
+def join_per_key(df: DataFrame, per_key: DataFrame, keys: Sequence[str], n: str, heavy: int = HEAVY_ROWS) -> DataFrame:
+    """Inner join with a table of one row per key, whose column `n` counts the key's rows in `df`.
+
+    Rows of a key with more than `heavy` rows stay where they are and get its partner
+    by broadcast; only the other rows are shuffled, so no key fills a task.  Of R rows
+    at most R / `heavy` partners are broadcast.  `df` is read twice: store it first.
+    `n` is dropped.
+    """
+    partners = F.broadcast(per_key.filter(F.col(n) > heavy).drop(n))
+    rest = df.join(partners.select(*keys), list(keys), "left_anti")
+    return df.join(partners, list(keys)).unionByName(rest.join(per_key.filter(F.col(n) <= heavy).drop(n), list(keys)))

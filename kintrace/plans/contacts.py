@@ -9,7 +9,8 @@ from kintrace.functions import live
 
 from kintrace.config import CODES, Codes
 from kintrace.operators.graph import connected_components, two_step_reach
-from kintrace.operators.relations import oriented_edges
+from kintrace.operators.relations import join_per_key, oriented_edges
+from kintrace.session import reliable
 from kintrace.sources.extracts import Extracts
 from kintrace.sources.site_meta import relationship_labels, small
 
@@ -101,10 +102,14 @@ def second_degree_contacts(cases: DataFrame, contacts: DataFrame, t: Extracts, c
 
 
 def contact_network_clusters(t: Extracts) -> DataFrame:
-    """Connected components of the live relationship graph, per site."""
+    """Connected components of the live relationship graph, per site.
+
+    A component may hold most people of a site, so its size is joined apart from the others'.
+    """
     links = t.relationship.filter(live()).select("site", "person_a", "person_b")
-    labels = connected_components(links, ["site"], "person_a", "person_b")
-    sizes = labels.groupBy("site", "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, ["site", "label"])
+    labels = reliable(connected_components(links, ["site"], "person_a", "person_b"))
+    size = F.count(F.lit(1))
+    sizes = labels.groupBy("site", "label").agg(size.alias("component_size"), size.alias("n"))
+    return (join_per_key(labels, sizes, ["site", "label"], "n")
             .select("site", F.col("node").alias("person_id"), F.col("label").alias("component_id"),
                     "component_size"))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyspark.sql.functions as F
 
 from kintrace.operators.graph import connected_components, two_step_reach
-from kintrace.operators.relations import leaf_rows, members_between, pivot_rows, union_distinct, union_fill
+from kintrace.operators.relations import join_per_key, leaf_rows, members_between, pivot_rows, union_distinct, union_fill
 from kintrace.operators.temporal import (current_row, distinct_list, join_if_later, one_per_key, rows_at_latest,
                                          rows_on_latest_day)
 from kintrace.sources.site_meta import read_org_units
@@ -91,3 +91,13 @@ def test_org_units_from_csv(spark):
     path = Path(tempfile.mkdtemp(prefix="kintrace-test-", dir="/tmp")) / "units.csv"
     path.write_text("us_names,orgunit_parent\ncs_a,D1\ncs_b,D2\ncs_b,D3\ncs_c,D4\ncs_c,D4\n", encoding="utf-8")
     assert rows(read_org_units(spark, str(path), "csv"), "site", "distrito") == [("cs_a", "D1"), ("cs_c", "D4")]
+
+
+def test_heavy_keys_stay_spread_when_joined(spark):
+    # Key 0 holds half of all rows.
+    df = spark.range(0, 20_000, 1, 10).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 500).alias("k"), "id")
+    sizes = df.groupBy("k").agg(F.count(F.lit(1)).alias("size"), F.count(F.lit(1)).alias("n"))
+    got = join_per_key(df, sizes, ["k"], "n", heavy=1000)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.join(sizes.drop("n"), "k").collect()))
+    per_task = [r["count"] for r in got.filter("k = 0").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == 10 and max(per_task) == 1000
