@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.llm.common import running_total, stored, word_array
-from kintrace.llm.quality import LABELLED, fit_text_model
+from kintrace.llm.quality import LABELLED, fit_text_model, word_hashes
 
 
 def resample(docs: DataFrame, labels: DataFrame, share: float = 0.85, length: float = 200.0, seed: int = 11,
@@ -25,8 +25,8 @@ def resample(docs: DataFrame, labels: DataFrame, share: float = 0.85, length: fl
     count, not by collecting the sample.
     """
     model = fit_text_model(docs, labels, limit)
-    scored = (docs.select("doc_id", word_array(F.col("text")).alias("_words"))
-              .select("doc_id", F.when(F.size("_words") > 0, length * model.score("_words")).otherwise(-length)
+    scored = (docs.select("doc_id", word_hashes(word_array(F.col("text"))).alias("_hashes"))
+              .select("doc_id", F.when(F.size("_hashes") > 0, length * model.score("_hashes")).otherwise(-length)
                       .alias("log_weight")))
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
     keyed = stored(scored.withColumn("draw_key", F.col("log_weight") - F.log(-F.log(uniform))), "draw")

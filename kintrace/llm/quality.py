@@ -16,18 +16,33 @@ BUCKETS = 1 << 17
 PRIOR = 5.0
 # At most so many labelled documents train the trusted-text model and set the threshold.
 LABELLED = 20_000
+# Bits that hold a word's place in its text; no text has more words.
+PLACE_BITS = 30
+PLACES = (1 << PLACE_BITS) - 1
 # Words count as toxic by their first letters, so that inflected forms and compounds count together.
 STEM = 5
 # Log ratio from which a word beginning counts as toxic, and what every word takes off the sum of a stretch.
 TOXIC, FADE = 1.0, 0.05
 
 
-def _grams(words: Column) -> Column:
+def word_hashes(words: Column) -> Column:
+    """One hash per word; pairs and windows of words are hashed from these, so each word's letters are read once."""
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _bucket(h: Column) -> Column:
+    return h.bitwiseAND(BUCKETS - 1).cast("int")
+
+
+def _pair(hashes: Column, h: Column, i: Column) -> Column:
+    """Bucket of the word pair that begins with the word `i`, whose hash is `h`."""
+    return _bucket(F.xxhash64(h, F.get(hashes, i + 1)))
+
+
+def _grams(hashes: Column) -> Column:
     """Buckets of the single words and word pairs of a text."""
-    n = F.greatest(F.size(words) - 1, F.lit(0))
-    bucket = lambda *w: F.pmod(F.xxhash64(*w), F.lit(BUCKETS)).cast("int")
-    return F.concat(F.transform(words, lambda w: bucket(w)),
-                    F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: bucket(a, b)))
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0)))
+    return F.concat(F.transform(hashes, _bucket), F.transform(firsts, lambda h, i: _pair(hashes, h, i)))
 
 
 def labelled_sample(labels: DataFrame, limit: int = LABELLED) -> DataFrame:
@@ -52,11 +67,12 @@ class TextModel:
     weights: str
     sample: DataFrame
 
-    def score(self, words: str) -> Column:
-        """Mean log-likelihood ratio per n-gram of the word array column `words`; 0 without words."""
-        w = F.expr(self.weights)
-        total = F.aggregate(_grams(F.col(words)), F.lit(0.0), lambda acc, g: acc + F.get(w, g))
-        return F.coalesce(F.try_divide(total, F.greatest(2 * F.size(words) - 1, F.lit(0))), F.lit(0.0))
+    def score(self, hashes: str) -> Column:
+        """Mean log-likelihood ratio per n-gram of the column `hashes` (one per word); 0 without words."""
+        w, h = F.expr(self.weights), F.col(hashes)
+        pair = lambda x, i: F.when(i + 1 < F.size(h), F.get(w, _pair(h, x, i))).otherwise(0.0)
+        total = F.aggregate(F.transform(h, lambda x, i: F.get(w, _bucket(x)) + pair(x, i)), F.lit(0.0), lambda acc, x: acc + x)
+        return F.coalesce(F.try_divide(total, F.greatest(2 * F.size(h) - 1, F.lit(0))), F.lit(0.0))
 
 
 def _variable(model: DataFrame) -> str:
@@ -75,9 +91,9 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, limit: int = LABELLED) ->
     weight is 0.
     """
     sample = stored(labelled_sample(labels, limit), "labelled")
-    counted = (docs.select("doc_id", word_array(F.col("text")).alias("_words"))
+    counted = (docs.select("doc_id", word_hashes(word_array(F.col("text"))).alias("_hashes"))
                .join(F.broadcast(sample), "doc_id", "left")
-               .select(F.coalesce("trusted", F.lit(False)).cast("int").alias("t"), F.explode(_grams(F.col("_words"))).alias("g"))
+               .select(F.coalesce("trusted", F.lit(False)).cast("int").alias("t"), F.explode(_grams(F.col("_hashes"))).alias("g"))
                .groupBy("g").agg(F.count(F.lit(1)).alias("raw"), F.sum("t").alias("trusted")))
     counts = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("g")).join(counted, "g", "left").fillna(0)
     rows = F.array_sort(F.collect_list(F.struct("g", "raw", "trusted")))
@@ -95,15 +111,15 @@ def fit_threshold(docs: DataFrame, model: TextModel) -> float:
     0.2 % of trusted ones.  Without examples of both kinds nothing is rejected.
     """
     scored = (docs.select("doc_id", "text").join(F.broadcast(model.sample), "doc_id")
-              .select("trusted", word_array(F.col("text")).alias("_words")).filter(F.size("_words") >= 50)
-              .select("trusted", model.score("_words").alias("score")))
+              .select("trusted", word_hashes(word_array(F.col("text"))).alias("_hashes")).filter(F.size("_hashes") >= 50)
+              .select("trusted", model.score("_hashes").alias("score")))
     low, high = scored.agg(F.percentile(F.when(F.col("trusted"), F.col("score")), 0.002),
                            F.percentile(F.when(~F.col("trusted"), F.col("score")), 0.99)).first()
     return float("-inf") if low is None or high is None else min(low, (low + high) / 2)
 
 
 def _stem(word: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lower(F.substring(word, 1, STEM))), F.lit(BUCKETS)).cast("int")
+    return _bucket(F.xxhash64(F.lower(F.substring(word, 1, STEM))))
 
 
 @dataclass(frozen=True)
@@ -121,14 +137,16 @@ class ToxicModel:
 
         A few toxic words count in full, however long the text around them is.
         """
-        w = F.expr(self.weights)
-        zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("top"))
+        w, text = F.expr(self.weights), F.col(words)
+        weight = lambda x: F.get(w, _stem(x))
+        hits = F.filter(F.transform(text, lambda x, i: F.when(weight(x) > 0, i)), lambda i: i.isNotNull())
+        zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("top"), F.lit(-1).alias("at"))
 
-        def add(acc: Column, weight: Column) -> Column:
-            total = F.greatest(acc["sum"] + weight - FADE, F.lit(0.0))
-            return F.struct(total.alias("sum"), F.greatest(acc["top"], total).alias("top"))
+        def add(acc: Column, i: Column) -> Column:
+            total = F.greatest(acc["sum"] - FADE * (i - acc["at"] - 1), F.lit(0.0)) + weight(F.get(text, i)) - FADE
+            return F.struct(total.alias("sum"), F.greatest(acc["top"], total).alias("top"), i.alias("at"))
 
-        return F.aggregate(F.transform(words, lambda x: F.get(w, _stem(x))), zero, add, lambda acc: acc["top"])
+        return F.aggregate(hits, zero, add, lambda acc: acc["top"])
 
 
 def fit_toxic_model(docs: DataFrame, labels: DataFrame, limit: int = LABELLED) -> ToxicModel:
@@ -158,22 +176,31 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
 
     A line counts as repeated if it has a word and equals an earlier line.  A word
     counts if any three-word window over it occurs twice or more in the text.
-    Columns `keep`, then _words and the counts; a null text counts as empty.
+    Columns `keep`, then _words, _hashes and the counts; a null text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
     d = docs.select(*keep, text.alias("_text"), word_array(text).alias("_words"))
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     d = d.select(*keep, "_words", F.size("_words").cast("long").alias("n_words"),
                  F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-                 F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"), lines.alias("_lines"))
-    window = lambda w, i: F.struct(
-        F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i"))
-    d = d.select(*keep, "_words", "n_words", "word_chars", "n_symbols",
-                 (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-                 F.sort_array(F.transform(F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))), window)).alias("_s"))
+                 F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"), lines.alias("_lines"),
+                 word_hashes(F.col("_words")).alias("_hashes"))
+    base = (*keep, "_words", "_hashes", "n_words", "word_chars", "n_symbols")
+    window = lambda h, i: F.xxhash64(h, F.get("_hashes", i + 1), F.get("_hashes", i + 2))
+    d = d.select(*base, (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+                 F.transform(F.slice("_hashes", 1, F.greatest(F.size("_hashes") - 2, F.lit(0))), window).alias("_windows"))
+    base = (*base, "n_dup_lines")
+    # Plain numbers sort fast: the first bits of each window's hash, then its place.  Only windows
+    # whose first bits recur are compared by their whole hash.
+    d = d.select(*base, "_windows", F.sort_array(F.transform(
+        "_windows", lambda h, i: h.bitwiseAND(~PLACES).bitwiseOR(i.cast("long")))).alias("_sorted"))
+    near = lambda s, i: F.shiftright(s, PLACE_BITS) == F.shiftright(F.get("_sorted", i), PLACE_BITS)
+    likely = F.filter("_sorted", lambda s, i: near(s, i - 1) | near(s, i + 1))
+    place = lambda s: s.bitwiseAND(PLACES).cast("int")
+    d = d.select(*base, F.sort_array(F.transform(
+        likely, lambda s: F.struct(F.get("_windows", place(s)).alias("h"), place(s).alias("i")))).alias("_s"))
     twin = lambda s, i: (s.h == F.get("_s", i - 1).h) | (s.h == F.get("_s", i + 1).h)
     found = F.filter(F.transform("_s", lambda s, i: F.when(twin(s, i), s.i)), lambda i: i.isNotNull())
-    base = (*keep, "_words", "n_words", "word_chars", "n_symbols", "n_dup_lines")
     d = d.select(*base, F.sort_array(found).alias("_at"))
     covered = F.aggregate(F.transform("_at", lambda p, i: F.least(F.lit(3), F.get("_at", i + 1) - p)), F.lit(0),
                           lambda a, b: a + b)
@@ -186,8 +213,8 @@ def _judged(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id
     threshold = fit_threshold(docs, model)
     toxic = fit_toxic_model(docs, labels, limit)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (text_statistics(docs, keep).withColumn("score", model.score("_words"))
-            .withColumn("_toxic", toxic.score("_words") > toxic.threshold).drop("_words")
+    return (text_statistics(docs, keep).withColumn("score", model.score("_hashes"))
+            .withColumn("_toxic", toxic.score("_words") > toxic.threshold).drop("_words", "_hashes")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold) & ~F.col("_toxic")).drop("_toxic"))
 
