@@ -95,7 +95,7 @@ def about(t: Extracts, people: DataFrame, few: int = FEW_PEOPLE) -> Extracts:
 
 def report_stages(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES,
                   only: DataFrame | None = None,
-                  facts_of: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None) -> ReportStages:
+                  facts_of: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None, few: int = FEW_PEOPLE) -> ReportStages:
     """Builds the line list: one row per eligible contact of an index patient enrolled
     in the window, with every test, allocation and demographic fact.
 
@@ -103,12 +103,12 @@ def report_stages(t: Extracts, params: ReportParams = DEFAULT_PARAMS, codes: Cod
     look only at the people in them: their facts come from one aggregate over
     `obs` (see `person_facts`), joined once by contact and once by index patient.
     `only` (site, conviventePersonId) gives the list of these contacts alone;
-    `facts_of` may find the facts of people in another way.
+    `facts_of` may find the facts of people in another way; `few` is as in `about`.
     """
     cases, contacts, listed = listable_links(t, params, codes, only)
     listed = reliable(listed)
     people = reliable(listed.select("site", F.explode(F.array("patient_id", "conviventePersonId")).alias("person_id")).distinct())
-    near = about(t, people)
+    near = about(t, people, few)
     names = [*CONTACT_FACTS, *INDEX_FACTS]
     facts = reliable(person_facts(near, names, params, codes) if facts_of is None else facts_of(people, names))
     contact_cols = [c for n in CONTACT_FACTS for c in FACT_COLUMNS[n]]

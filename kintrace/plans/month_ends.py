@@ -17,6 +17,10 @@ from kintrace.session import reliable
 from kintrace.sources.extracts import Extracts
 
 
+# People, counted once per date, whose copies are sought by a filter on the scans; what is found of them is broadcast in turn.
+FEW_COPIES = 250_000
+
+
 def month_ends(year: int) -> list[dt.date]:
     return [dt.date(year + m // 12, m % 12 + 1, 1) - dt.timedelta(1) for m in range(1, 13)]
 
@@ -37,6 +41,9 @@ def on_each_date(t: Extracts, dates: Sequence[dt.date], codes: Codes = CODES) ->
     the reports of all dates, each apart from the others.  Only what the report
     looks up per date is copied: index forms, and of the observations their answers,
     allocations with what is part of them, and not-found reasons.
+
+    The planner takes the copies for as small as one copy, compressed, and would
+    broadcast millions of rows through the driver; the hint has them shuffled.
     """
     wanted = (F.col("concept_id").isin(codes.test_place, codes.index_test_date, codes.origin, codes.allocation)
               | F.col("value_coded").isin(*codes.not_found_labels))
@@ -46,7 +53,8 @@ def on_each_date(t: Extracts, dates: Sequence[dt.date], codes: Codes = CODES) ->
     tables = ("obs", "encounter", "person", "patient", "person_name", "patient_identifier", "person_address", "person_attribute",
               "relationship", "cohort_member", "users", "site_meta")
     date = F.explode(F.array(*[F.lit(d) for d in dates])).alias("_date")
-    return t.using(**{n: frames.get(n, t.table(n)).select("*", date).withColumn("site", _on(F.col("_date"))).drop("_date") for n in tables})
+    copies = {n: frames.get(n, t.table(n)).select("*", date).withColumn("site", _on(F.col("_date"))).drop("_date") for n in tables}
+    return t.using(**{n: df if n in ("users", "site_meta") else df.hint("merge") for n, df in copies.items()})
 
 
 def index_cases_on_dates(t: Extracts, dates: Sequence[dt.date], params: ReportParams = DEFAULT_PARAMS, codes: Codes = CODES) -> DataFrame:
@@ -63,5 +71,5 @@ def index_cases_on_dates(t: Extracts, dates: Sequence[dt.date], params: ReportPa
         found = person_facts(about(t, reliable(known)), names, ReportParams.until(max(dates), params.start), codes, dates)
         return found.withColumn("site", _on(F.col("report_date"))).drop("report_date")
 
-    rows = report_rows(copies, report_stages(copies, each, codes, facts_of=facts).line_list)
+    rows = report_rows(copies, report_stages(copies, each, codes, facts_of=facts, few=FEW_COPIES).line_list)
     return rows.select(_date().alias("report_date"), F.expr("left(us, length(us) - 11)").alias("us"), *[c for c in rows.columns if c not in ("site", "us")])

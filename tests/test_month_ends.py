@@ -7,7 +7,8 @@ import pytest
 from conftest import data_dir, rows_of_spark
 
 from kintrace import ReportParams, jobs
-from kintrace.plans.month_ends import month_ends
+from kintrace.plans.month_ends import month_ends, on_each_date
+from kintrace.sources.extracts import Extracts
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -26,3 +27,9 @@ def test_each_date_equals_a_run_of_its_own(spark, folder):
 
 def test_month_ends():
     assert month_ends(2024)[:2] == [dt.date(2024, 1, 31), dt.date(2024, 2, 29)] and month_ends(2024)[-1] == dt.date(2024, 12, 31)
+
+
+def test_copies_for_each_date_are_not_broadcast(spark):
+    copies = on_each_date(Extracts(spark, str(data_dir() / "sf0.01")), month_ends(2024))
+    joined = copies.person.join(copies.patient.select("site", "patient_id"), ["site"], "left_semi")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
