@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kintrace.functions import in_days, live
 
 from kintrace.config import CODES, Codes
-from kintrace.schemas import EXTRACTS, KEYS
+from kintrace.schemas import EXTRACTS, KEYS, MAY_REPEAT
+from kintrace.session import spread
 from kintrace.sources.extracts import Extracts, drop_copies
 
 MICROS_PER_DAY = 86_400_000_000
@@ -126,22 +127,27 @@ def referential_check(t: Extracts) -> DataFrame:
     one count and one join.  References are counted per value before they meet the
     target ids, so a value referenced by a large share of the rows (one busy
     person) is one row in the join; rows without a reference keep their site in
-    the result.
+    the result.  Records and target ids are spread over tasks by their number, and
+    references and targets go by number instead of name, so a task's memory stays
+    the same on larger extracts.
     """
+    targets = list(dict.fromkeys(r[2:] for r in REFERENCES))
     refs = []
     for table in dict.fromkeys(r[0] for r in REFERENCES):
-        own = [(col, target) for name, col, target, _ in REFERENCES if name == table]
-        rows = drop_copies(t.table(table).select(*dict.fromkeys([*KEYS[table], *[c for c, _ in own]])), table)
-        each = [F.struct(F.lit(c).alias("column_name"), F.lit(target).alias("_target"), F.col(c).cast("bigint").alias("_ref"))
-                for c, target in own]
-        refs.append(rows.select("site", F.lit(table).alias("table_name"), F.inline(F.array(*each))))
-    per_value = (reduce(DataFrame.unionByName, refs).groupBy("table_name", "column_name", "site", "_target", "_ref")
-                 .agg(F.count("_ref").alias("_n")))
-    ids = [t.table(target).select(F.lit(target).alias("_target"), "site", F.col(col).alias("_ref"))
-           for target, col in dict.fromkeys(r[2:] for r in REFERENCES)]
-    known = reduce(DataFrame.unionByName, ids).distinct().withColumn("_hit", F.lit(True))
-    return (per_value.join(known, ["_target", "site", "_ref"], "left").groupBy("table_name", "column_name", "site")
-            .agg(F.sum("_n").alias("n_checked"), F.sum(F.when(F.col("_hit").isNull(), F.col("_n")).otherwise(0)).alias("n_dangling")))
+        own = [(i, r[1], targets.index(r[2:])) for i, r in enumerate(REFERENCES) if r[0] == table]
+        rows = t.table(table).select(*dict.fromkeys([*KEYS[table], *[c for _, c, _ in own]]))
+        if table in MAY_REPEAT:
+            rows = drop_copies(spread(rows, *KEYS[table]), table)
+        each = [F.struct(F.lit(i).alias("_i"), F.lit(target).alias("_target"), F.col(c).cast("bigint").alias("_ref")) for i, c, target in own]
+        refs.append(rows.select("site", F.inline(F.array(*each))))
+    per_value = reduce(DataFrame.unionByName, refs).groupBy("_i", "site", "_target", "_ref").agg(F.count("_ref").alias("_n"))
+    ids = [t.table(name).select(F.lit(i).alias("_target"), "site", F.col(col).alias("_ref")) for i, (name, col) in enumerate(targets)]
+    key = ["_target", "site", "_ref"]
+    known = spread(reduce(DataFrame.unionByName, ids), *key).distinct().withColumn("_hit", F.lit(True))
+    found = (per_value.join(known, key, "left").groupBy("_i", "site")
+             .agg(F.sum("_n").alias("n_checked"), F.sum(F.when(F.col("_hit").isNull(), F.col("_n")).otherwise(0)).alias("n_dangling")))
+    name = F.array(*[F.struct(F.lit(r[0]).alias("table"), F.lit(r[1]).alias("column")) for r in REFERENCES])[F.col("_i")]
+    return found.select(name["table"].alias("table_name"), name["column"].alias("column_name"), "site", "n_checked", "n_dangling")
 
 
 def extract_row_counts(t: Extracts) -> DataFrame:

@@ -75,6 +75,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Rows that one task holds at once after `spread`.
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deals `df` out by `keys` to tasks of about `ROWS_PER_TASK` rows.
+
+    More rows make more tasks, not larger ones, whatever number of shuffle
+    partitions the session has.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
+
+
 def reliable(df: DataFrame) -> DataFrame:
     """Checkpoints `df` to the shared checkpoint folder, computing it once.
 
